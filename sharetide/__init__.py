@@ -1,8 +1,53 @@
-"""Market-panel analytics on Spark: growth, concentration, attribution and segments for any number of markets."""
+"""Market-panel analytics on Spark: growth, concentration, attribution and segments for any number of markets.
+
+The most used functions are gathered here. The rest are in `sharetide.operators` (analyses), `sharetide.sources`
+(input and output), `sharetide.plans` (batch jobs) and `sharetide.streaming`.
+"""
 
 import sys
 
 from pyspark import cloudpickle
 
+from sharetide.conventions import Anchors, DataQualityError
+from sharetide.operators.clustering import cluster_actors
+from sharetide.operators.features import actor_features
+from sharetide.operators.kmeans import Search
+from sharetide.operators.ledgers import net_adds, share_shift
+from sharetide.operators.quality import qc_report
+from sharetide.operators.structure import concentration
+from sharetide.operators.surrogate import explain_segments, shap_summary
+from sharetide.operators.trend import market_summary, momentum
+from sharetide.plans.ingest import load_panel, load_workbook_panels
+from sharetide.plans.report import Analysis, analyze_workbooks, build_report
+from sharetide.session import build_session
+from sharetide.sources.store import current_run
+from sharetide.sources.workbooks import read_workbook_folder
+
+__version__ = "0.1.0"
+
+__all__ = [
+    "Analysis",
+    "Anchors",
+    "DataQualityError",
+    "Search",
+    "actor_features",
+    "analyze_workbooks",
+    "build_report",
+    "build_session",
+    "cluster_actors",
+    "concentration",
+    "current_run",
+    "explain_segments",
+    "load_panel",
+    "load_workbook_panels",
+    "market_summary",
+    "momentum",
+    "net_adds",
+    "qc_report",
+    "read_workbook_folder",
+    "shap_summary",
+    "share_shift",
+]
+
 # Functions that run in tasks travel with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -19,6 +19,11 @@ def add_up(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
+def uniform_hash(*columns: str) -> Column:
+    """A number from 0 to 1 that looks random but depends only on ``columns``, so it is the same in every attempt."""
+    return F.xxhash64(*columns) / 2.0**64 + 0.5
+
+
 def moments(columns: Sequence[str]) -> Column:
     """Aggregate: a struct of the row count ``n`` and arrays of each column's ``mean`` and population ``deviation``."""
     return F.struct(

@@ -141,7 +141,7 @@ def _numbered(entries: DataFrame, by: Keys) -> DataFrame:
 
 
 def document_fragments(entries: DataFrame, *, by: Keys = MARKET) -> DataFrame:
-    """Pieces of ``text`` that, in `FRAGMENT_ORDER`, give an object of the market's keys and its ``metrics`` document."""
+    """Pieces of ``text`` that, in `FRAGMENT_ORDER`, give an object of a market's keys and its ``metrics``."""
 
     def fragment(slot: Column | int, segment: Column | None, position: Column | int, text: Column | str) -> Column:
         place = zip(FRAGMENT_ORDER, (slot, segment, position), strict=True)

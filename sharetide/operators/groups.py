@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from sharetide.conventions import Keys
 from sharetide.functions.arithmetic import or_zero
-from sharetide.runtime import broadcast_rows, checkpoint, rows_per_task, task_count
+from sharetide.runtime import broadcast_rows, checkpoint, rows_per_task, scratch_folder, task_count
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
@@ -35,15 +35,19 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Keys, how: str = "inner") -
     return rows.join(lookup.withColumnsRenamed(renamed), [*same_group, same_hash], how).drop(*renamed.values())
 
 
-def broadcast_if_few(lookup: DataFrame, n_rows: int) -> DataFrame:
-    """Broadcast a lookup whose rows have been counted, if they are few; the rows it is joined to then stay in place."""
-    return F.broadcast(lookup) if n_rows <= broadcast_rows(lookup.sparkSession) else lookup
-
-
 def measured(lookup: DataFrame) -> DataFrame:
-    """Compute and count a lookup ahead of a join, so that a small one spares the other side its shuffle."""
-    lookup = checkpoint(lookup)
-    return broadcast_if_few(lookup, lookup.count())
+    """Compute a lookup ahead of its joins, so that a small one is broadcast and spares the other side its shuffle.
+
+    One of more than `broadcast_rows` rows is written to the shared folder instead. Both cut the lineage. Unlike a
+    checkpoint they also replace Spark's size estimate, which otherwise squares with every pass of an iterative join.
+    """
+    spark = lookup.sparkSession
+    first_rows = lookup.limit(broadcast_rows(spark) + 1).toArrow()
+    if first_rows.num_rows <= broadcast_rows(spark):
+        return F.broadcast(spark.createDataFrame(first_rows, lookup.schema))
+    folder = scratch_folder(spark, "lookup")
+    lookup.write.parquet(folder)
+    return spark.read.schema(lookup.schema).parquet(folder)
 
 
 def split_by_size(
@@ -54,10 +58,9 @@ def split_by_size(
     This runs a counting job. ``sized_by`` is a frame to count instead, cheaper and with at least as many rows per key.
     """
     counted = rows if sized_by is None else sized_by
-    large = counted.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    large = measured(counted.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
     if large.isEmpty():
         return rows, None
-    large = measured(large)
     return attach(rows, large, keys, "anti"), attach(rows, large, keys, "semi")
 
 

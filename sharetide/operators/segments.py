@@ -84,7 +84,7 @@ def leader_regimes(
 ) -> DataFrame:
     """Whether each market's ``top`` largest fully observed actors shrink, speed up or slow down, and their segments."""
     features = with_features(growth_rates(panel, by=by, anchors=anchors), anchors=anchors)
-    leaders = top_rows(features, by, [F.desc("end_value"), "actor"], top)
+    leaders = top_rows(features, by, [F.desc("end_value"), "actor"], top).withColumnRenamed("position", "size_rank")
     net_adds = F.col("end_value") - F.col("start_value")
     regime = (
         F.when(net_adds < 0, "shrinking")
@@ -93,7 +93,7 @@ def leader_regimes(
         .otherwise("steady")
     )
     return with_segments(leaders, labels, by=by, how="left").select(
-        *by, F.col("position").alias("size_rank"), "actor", net_adds.alias("net_adds"), regime.alias("regime"), "segment"
+        *by, "size_rank", "actor", net_adds.alias("net_adds"), regime.alias("regime"), "segment"
     )
 
 

@@ -42,7 +42,7 @@ def market_calendars(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
 
 
 def quarter_bitmaps(panel: DataFrame, by: Keys, *further: Column) -> DataFrame:
-    """Per actor and ``span`` of 64 quarters: ``n_rows``, ``null_values``, and a bit in ``seen`` for each quarter present.
+    """Per actor and ``span`` of 64 quarters: ``n_rows``, ``null_values``, and in ``seen`` a bit per quarter present.
 
     Counting bits gives distinct quarters from about one shuffled row per actor, where ``count_distinct`` would
     shuffle the whole panel. Also works on a stream.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharetide.conventions import EXPORT_MARKET, MARKET, WORKBOOK_MARKET, Keys
-from sharetide.operators.quality import duplicate_keys
+from sharetide.operators.quality import duplicate_keys, require_none
 from sharetide.operators.reshape import period_slice
 from sharetide.runtime import checkpoint
 from sharetide.sources import workbooks
@@ -45,19 +45,23 @@ def scan_workbooks(deliveries: DataFrame, out_dir: str) -> DataFrame:
     return workbooks.sheet_rows(sheets)
 
 
-def load_workbook_panels(deliveries: DataFrame, out_dir: str) -> DataFrame:
-    """Store the rows of all sound workbooks as ``panel`` and list the others in ``refused``. Returns the panel."""
+def load_workbook_panels(deliveries: DataFrame, out_dir: str, *, strict: bool = False) -> DataFrame:
+    """Store the rows of all sound workbooks as ``panel`` and list the others, with their faults, in ``refused``.
+
+    With ``strict``, any refused workbook fails the job before it writes. Returns the stored panel.
+    """
     sheets = checkpoint(workbooks.extract_sheets(deliveries))
-    refused = workbooks.refused_workbooks(workbooks.validate_workbooks(sheets))
+    refused = workbooks.with_file_names(workbooks.refused_workbooks(workbooks.validate_workbooks(sheets)), deliveries)
+    if strict:
+        require_none(refused.drop("received_at"), "Workbooks are unreadable or lack columns, keys or a Kpi_value")
     with publishing(deliveries.sparkSession, out_dir) as run:
-        refused = run.write("refused", workbooks.with_file_names(refused, deliveries))
-        panel = workbooks.workbook_panels(sheets, refused)
+        panel = workbooks.workbook_panels(sheets, run.write("refused", refused))
         return run.write("panel", panel.orderBy(*WORKBOOK_MARKET, "actor", "quarter"))
 
 
 def quarantine_repeated_keys(
     panel: DataFrame, out_dir: str, *, by: Keys = MARKET, quarters: Sequence[str] | None = None
 ) -> DataFrame:
-    """Store as ``repeated_keys`` the keys that an analysis of ``quarters`` (or of all) leaves out, for someone to fix."""
+    """Store as ``repeated_keys`` the keys that an analysis of ``quarters`` (or of all) has to leave out."""
     with publishing(panel.sparkSession, out_dir) as run:
         return run.write("repeated_keys", duplicate_keys(period_slice(panel, quarters) if quarters else panel, by=by))

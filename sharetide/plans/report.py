@@ -33,7 +33,6 @@ from sharetide.sources.store import Run, publishing
 Tables = dict[str, DataFrame]
 
 _CONCENTRATION = ("hhi", "cr4", "cr8")
-_WORKBOOK_FIGURES = ("n_actors", "n_quarters", "total_subscribers", "hhi", "cohort_net_adds", "n_features", "k", "silhouette")
 
 
 @dataclass(frozen=True)
@@ -88,7 +87,9 @@ def analyze_workbooks(
         refused = published.write("refused", workbooks.refused_workbooks(_statuses(verdicts, series, analysis)))
 
         def with_refused(headlines: DataFrame) -> DataFrame:
-            analysed = verdicts.select(*by, "file_name", "status").join(headlines.select(*by, *_WORKBOOK_FIGURES), list(by))
+            figures = ["n_actors", "n_quarters", "total_subscribers", "hhi", "cohort_net_adds", "n_features"]
+            headlines = headlines.select(*by, *figures, "k", "silhouette")
+            analysed = verdicts.select(*by, "file_name", "status").join(headlines, list(by))
             return analysed.unionByName(refused.select(*by, "file_name", "status"), allowMissingColumns=True)
 
         panel, series = (attach(rows, refused.select(*by), by, "anti") for rows in (panel, series))
@@ -110,7 +111,8 @@ def _statuses(verdicts: DataFrame, series: DataFrame, analysis: Analysis) -> Dat
         .when(F.col("clusterable"), "ok")
         .otherwise("too_few_actors")
     )
-    findings = verdicts.join(quality.readiness_from_series(series, by, anchors), by, "left").join(clusterable, by, "left")
+    readiness = quality.readiness_from_series(series, by, anchors)
+    findings = verdicts.join(readiness, by, "left").join(clusterable, by, "left")
     return findings.withColumn("status", status).select(verdicts.columns)
 
 

@@ -29,7 +29,7 @@ def points_per_task(spark: SparkSession) -> int:
 
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows of a model or lookup table that may be sent to every executor."""
-    return int(spark.conf.get(BROADCAST_ROWS, "200000"))
+    return int(spark.conf.get(BROADCAST_ROWS, "100000"))
 
 
 def task_count(spark: SparkSession) -> int:

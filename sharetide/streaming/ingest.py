@@ -38,7 +38,7 @@ def ingest_workbooks(deliveries: DataFrame, folder: str, *, every: str | None =
 
 
 def keep_market_summary(export: DataFrame, folder: str, *, every: str | None = None) -> StreamingJob:
-    """Keep the table ``summary`` of totals and growth current, and put invalid rows in the Parquet folder ``quarantine``.
+    """Keep the table ``summary`` of totals and growth current; invalid rows go to the Parquet folder ``quarantine``.
 
     The state is one total per market and quarter. A changed total also moves the growth of later quarters, so the
     whole series of each touched market is replaced.
