@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sharetide.conventions import MARKET
+from sharetide.conventions import MARKET, Keys
 from sharetide.functions.arithmetic import growth
 from sharetide.functions.quarters import QUARTERS_PER_YEAR, calendar_lag
 from sharetide.operators.groups import attach
+from sharetide.operators.series import per_quarter_seen, quarter_bitmaps
 from sharetide.operators.structure import concentration_with_totals
 from sharetide.operators.trend import period_totals
 
@@ -27,34 +28,33 @@ def _with_country(panel: DataFrame, markets: DataFrame) -> DataFrame:
     return attach(panel, markets.select(*MARKET, "country_label").where(F.isnotnull("country_label")), MARKET)
 
 
-def _at_every_level(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    level = (
-        F.when(F.grouping("region_label") == 1, "world").when(F.grouping("country_label") == 1, "region")
-    ).otherwise("country")
-    finest = ["quarter", "region_label", "country_label"]
-    return rows.groupingSets([finest, finest[:2], finest[:1]], *finest).agg(level.alias("level"), *aggregates)
+def _at_every_level(rows: DataFrame, markets: DataFrame, keys: Keys, *aggregates: Column) -> DataFrame:
+    """Aggregate rows about markets by ``keys`` within each country, each region and the world."""
+    placed = attach(rows, markets.select(*MARKET, "region_label", "country_label"), MARKET, "left")
+    level = F.lit(["country", "region", "world"])[F.grouping("region_label") + F.grouping("country_label")]
+    finest = [*keys, "region_label", "country_label"]
+    return placed.groupingSets([finest, finest[:-1], finest[:-2]], *finest).agg(level.alias("level"), *aggregates)
 
 
 def region_rollup(panel: DataFrame, markets: DataFrame) -> DataFrame:
     """Totals, markets, distinct actors and yearly growth per quarter for each country, each region and the world.
 
-    Unlisted markets fall under a null region and country. A market lies in one place, so totals and market counts
-    add up from one row per market and quarter; only actors need a distinct count.
+    Unlisted markets fall under a null region and country. The panel itself is never joined or expanded: totals add
+    up from one row per market and quarter, and distinct actors from one bitmap of quarters per market and actor.
     """
-    places = markets.select(*MARKET, "region_label", "country_label")
-    totals = _at_every_level(
-        attach(period_totals(panel), places, MARKET, "left"),
-        F.sum("total_subscribers").alias("total_subscribers"),
-        F.count("*").alias("n_markets"),
+    place, measures = ["level", "region_label", "country_label"], ["total_subscribers", "n_markets", "n_actors"]
+    sums = F.sum("total_subscribers").alias("total_subscribers"), F.count("*").alias("n_markets")
+    totals = _at_every_level(period_totals(panel), markets, ["quarter"], *sums)
+    actors = (
+        _at_every_level(quarter_bitmaps(panel, MARKET), markets, ["actor", "span"], F.bit_or("seen").alias("seen"))
+        .groupBy(*place, "span", "seen")
+        .agg(F.count("*").alias("n_actors"))
     )
-    actors = _at_every_level(attach(panel, places, MARKET, "left"), F.count_distinct("actor").alias("n_actors"))
-    place = ["level", "region_label", "country_label"]
-    measures = ["total_subscribers", "n_markets", "n_actors"]
     a_year_ago = calendar_lag("total_subscribers", QUARTERS_PER_YEAR, place)
     return (
-        totals.unionByName(actors, allowMissingColumns=True)
+        totals.unionByName(per_quarter_seen(actors), allowMissingColumns=True)
         .groupBy(*place, "quarter")
-        .agg(*[F.max(measure).alias(measure) for measure in measures])
+        .agg(*[F.sum(measure).alias(measure) for measure in measures])
         .withColumn("yoy_growth", growth("total_subscribers", a_year_ago))
     )
 

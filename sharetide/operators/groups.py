@@ -118,11 +118,11 @@ def _sliced_running_sums(
     rows: DataFrame, keys: Keys, order: Sequence[Column | str], steps: dict[str, Column]
 ) -> DataFrame:
     """Sum within range slices of each group, then add the totals of the group's earlier slices."""
-    # The id lets a run of identical rows span slices. Neither ids nor range bounds can be recomputed after the loss
-    # of an executor, so each is checkpointed before anything depends on it.
-    rows = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
-    ranged = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order, "_row")
-    sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()).drop("_row"))
+    # A run of identical rows can span slices, because their partition of origin tells them apart.
+    traced = rows.withColumn("_slice", F.spark_partition_id())
+    ranged = traced.repartitionByRange(task_count(rows.sparkSession), *keys, *order, "_slice")
+    # The range bounds come from a sample, so the slices are pinned before the sums and the offsets both read them.
+    sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
 
     slice_keys = [*keys, "_slice"]
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

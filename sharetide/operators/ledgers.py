@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sharetide.conventions import ANCHORS, MARKET, RESIDUAL_NAME, TOP, Keys
 from sharetide.functions.arithmetic import or_zero
-from sharetide.functions.quarters import row_lag
+from sharetide.functions.quarters import quarter_index, row_lag
 from sharetide.operators.cohort import cohort_members, cohort_shares, cohort_totals, compared_actors, largest_gainers
 from sharetide.operators.groups import attach, number_rows, top_rows
 from sharetide.operators.reshape import keyed_figures, period_slice
@@ -87,15 +87,12 @@ def net_adds(
 
 def rolling_net_adds(panel: DataFrame, *, by: Keys = MARKET, top: int = TOP) -> DataFrame:
     """A `net_adds` ledger for each quarter against ``start_quarter``, the market's latest earlier one with rows."""
-    period, series = [*by, "quarter"], [*by, "actor"]
+    period, pair = [*by, "quarter"], [*by, "quarter", "start_quarter"]
     pairs = panel.select(*period).distinct().withColumn("start_quarter", row_lag("quarter", 1, by))
-    pairs = pairs.where(F.isnotnull("start_quarter"))
-    steps = keyed_figures(panel, by=by).withColumns(
-        {"_seen_before": row_lag("quarter", 1, series), "_before": row_lag("subscribers", 1, series)}
-    )
-    change = F.when(F.col("_seen_before") == F.col("start_quarter"), F.col("subscribers") - F.col("_before"))
-    pair = [*period, "start_quarter"]
-    changes = checkpoint(attach(steps, pairs, period).select(*pair, "actor", change.alias("net_adds")))
+    figures = attach(keyed_figures(panel, by=by), pairs.where(F.isnotnull("start_quarter")), period)
+    is_step = F.col("gap") == quarter_index() - quarter_index("start_quarter")
+    change = F.when(is_step, F.col("subscribers") - F.col("previous_figure"))
+    changes = checkpoint(figures.select(*pair, "actor", change.alias("net_adds")))
     totals = changes.groupBy(*pair).agg(or_zero(F.sum("net_adds")).alias("net_adds"))
     return _ledger_with_levels(changes, totals, pair, top, changes).select(
         *period, "position", "start_quarter", "actor", "net_adds", "is_residual"

@@ -2,31 +2,96 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharetide.conventions import MARKET, Keys
+from sharetide.functions.quarters import QUARTERS_PER_YEAR
 from sharetide.operators.groups import attach
 from sharetide.operators.quality import actor_coverage, require_unique_keys
 from sharetide.operators.series import figure_in, rows_in
 
+_QUARTERS = range(1, QUARTERS_PER_YEAR + 1)
+
 
 def period_slice(panel: DataFrame, quarters: Sequence[str]) -> DataFrame:
     """The rows of ``quarters``. The filter reaches the scan."""
     return panel.where(F.col("quarter").isin(*quarters))
 
 
+def _actor_years(panel: DataFrame, by: Keys) -> DataFrame:
+    """One row per actor and ``year``, with the rows and the sum of each quarter as ``copies1``, ``total1`` and so on.
+
+    This combines copies of a key as a grouping by key would, but leaves a quarter as many rows to shuffle.
+    """
+    there = {n: F.col("quarter").endswith(str(n)) for n in _QUARTERS}
+    return panel.groupBy(*by, "actor", F.substring_index("quarter", "Q", 1).alias("year")).agg(
+        *[F.count_if(there[n]).alias(f"copies{n}") for n in _QUARTERS],
+        *[F.sum(F.when(there[n], F.col("subscribers"))).alias(f"total{n}") for n in _QUARTERS],
+    )
+
+
+def _per_key(years: DataFrame, by: Keys, columns_of: Callable[[int], dict[str, Column]]) -> DataFrame:
+    """Unfold `_actor_years` into one row per key, with its ``copies`` and the columns for its quarter's number."""
+    fields = [{"_n": F.lit(f"Q{n}"), "copies": F.col(f"copies{n}"), **columns_of(n)} for n in _QUARTERS]
+    keys = F.array(*[F.struct(*[value.alias(name) for name, value in key.items()]) for key in fields])
+    return (
+        years.select(*by, "actor", "year", F.inline(keys))
+        .where(F.col("copies") > 0)
+        .select(*by, "actor", F.concat("year", "_n").alias("quarter"), *list(fields[0])[1:])
+    )
+
+
+def repeated_keys(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
+    """The keys with several rows and their ``copies``: a cheaper `duplicate_keys` that reads no figures."""
+    years = _actor_years(panel, by).where(F.greatest(*[f"copies{n}" for n in _QUARTERS]) > 1)
+    return _per_key(years, by, lambda n: {}).where(F.col("copies") > 1)
+
+
 def keyed_figures(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
-    """One row per key. ``subscribers`` is null unless the key has exactly one row; ``key_total`` sums all its rows.
+    """One row per key, with what came before it in the actor's series.
 
-    After this step an actor has at most one row per quarter, so a window over its series is bounded.
+    ``subscribers`` is null unless the key has exactly one row, and ``key_total`` sums all its rows. ``gap`` counts
+    the calendar quarters since the actor's last row and ``previous_figure`` is its figure then. ``year_ago`` is its
+    figure four quarters earlier, and ``is_last`` marks the end of the series.
     """
-    return panel.groupBy(*by, "actor", "quarter").agg(
-        F.when(F.count("*") == 1, F.max("subscribers")).alias("subscribers"),
-        F.sum("subscribers").alias("key_total"),
+    year = F.col("year").cast("int")
+    along_series = Window.partitionBy(*by, "actor").orderBy(year)
+    present = {n: F.col(f"copies{n}") > 0 for n in _QUARTERS}
+    figure = {n: F.when(F.col(f"copies{n}") == 1, F.col(f"total{n}")) for n in _QUARTERS}
+    number = {n: F.lit(n) for n in _QUARTERS}
+
+    def latest(values: dict[int, Column], up_to: int, otherwise: Column | None = None) -> Column:
+        return reduce(lambda earlier, n: F.when(present[n], values[n]).otherwise(earlier), _QUARTERS[:up_to], otherwise)
+
+    def in_prior_year(value: Column) -> Column:
+        return F.lag(value).over(along_series)
+
+    years = _actor_years(panel, by).withColumns(
+        {
+            "_years_since": year - in_prior_year(year),
+            "_prior_number": in_prior_year(latest(number, QUARTERS_PER_YEAR)),
+            "_prior_figure": in_prior_year(latest(figure, QUARTERS_PER_YEAR)),
+            **{f"_prior{n}": in_prior_year(figure[n]) for n in _QUARTERS},
+            "_is_last_year": F.lead(year).over(along_series).isNull(),
+        }
     )
+    prior_number = F.col("_prior_number") - QUARTERS_PER_YEAR * F.col("_years_since")
+
+    def columns_of(n: int) -> dict[str, Column]:
+        return {
+            "subscribers": figure[n],
+            "key_total": F.col(f"total{n}"),
+            "gap": n - latest(number, n - 1, prior_number),
+            "previous_figure": latest(figure, n - 1, F.col("_prior_figure")),
+            "year_ago": F.when(F.col("_years_since") == 1, F.col(f"_prior{n}")),
+            "is_last": F.col("_is_last_year") & (latest(number, QUARTERS_PER_YEAR) == n),
+        }
+
+    return _per_key(years, by, columns_of)
 
 
 def balanced_panel(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:

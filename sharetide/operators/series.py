@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharetide.conventions import ANCHORS, MARKET, Anchors, Keys
-from sharetide.functions.quarters import quarter_index
+from sharetide.functions.quarters import quarter_index, quarter_label
 from sharetide.operators.groups import attach
 
 
@@ -59,6 +59,17 @@ def quarter_bitmaps(panel: DataFrame, by: Keys, *further: Column) -> DataFrame:
     )
 
 
+def per_quarter_seen(bitmaps: DataFrame) -> DataFrame:
+    """Turn each row's ``span`` and ``seen`` back into one row per ``quarter``."""
+    return (
+        bitmaps.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.bit_get("seen", "_bit") == 1)
+        .withColumn("_bit", F.shiftleft("span", 6) + F.col("_bit"))
+        .withColumn("quarter", quarter_label("_bit"))
+        .drop("span", "seen", "_bit")
+    )
+
+
 def actor_series(panel: DataFrame, *, by: Keys = MARKET, anchors: Anchors = ANCHORS) -> DataFrame:
     """One row per market and actor, beside the `market_calendars` columns of its market.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sharetide.conventions import MARKET, Keys
 from sharetide.functions.arithmetic import growth, sum_where
-from sharetide.functions.quarters import QUARTERS_PER_YEAR, calendar_lag, row_lag
+from sharetide.functions.quarters import QUARTERS_PER_YEAR, calendar_lag, quarter_index, row_lag
 from sharetide.operators.reshape import keyed_figures
 
 GROWTH_TOLERANCE = 1e-9
@@ -89,38 +89,32 @@ def slowdown_streaks(summary: DataFrame, *, by: Keys = MARKET) -> DataFrame:
 
 def actor_growth(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """Each actor's net adds and growth by quarter. Repeated keys count as unobserved, and gaps are never bridged."""
-    series = [*by, "actor"]
+    quarter_ago = F.when(F.col("gap") == 1, F.col("previous_figure"))
     return (
         keyed_figures(panel, by=by)
         .where(F.isnotnull("subscribers"))
-        .withColumns(
-            {
-                "_quarter_ago": calendar_lag("subscribers", 1, series),
-                "_year_ago": calendar_lag("subscribers", QUARTERS_PER_YEAR, series),
-            }
-        )
         .select(
-            *series,
+            *by,
+            "actor",
             "quarter",
             "subscribers",
-            (F.col("subscribers") - F.col("_quarter_ago")).alias("net_adds"),
-            growth("subscribers", "_quarter_ago").alias("qoq_growth"),
-            growth("subscribers", "_year_ago").alias("yoy_growth"),
+            (F.col("subscribers") - quarter_ago).alias("net_adds"),
+            growth("subscribers", quarter_ago).alias("qoq_growth"),
+            growth("subscribers", "year_ago").alias("yoy_growth"),
         )
     )
 
 
 def like_for_like_growth(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """A market's yearly growth beside that of the actors seen in both years, which is free of launches and exits."""
-    in_cohort = F.isnotnull("subscribers") & F.isnotnull("_year_ago")
+    in_cohort = F.isnotnull("subscribers") & F.isnotnull("year_ago")
     quarters = (
         keyed_figures(panel, by=by)
-        .withColumn("_year_ago", calendar_lag("subscribers", QUARTERS_PER_YEAR, [*by, "actor"]))
         .groupBy(*by, "quarter")
         .agg(
             F.sum("key_total").alias("total"),
             F.count_if(in_cohort).alias("cohort_actors"),
-            sum_where(in_cohort, "_year_ago").alias("cohort_before"),
+            sum_where(in_cohort, "year_ago").alias("cohort_before"),
             sum_where(in_cohort, "subscribers").alias("cohort_now"),
         )
     )
@@ -142,24 +136,23 @@ def like_for_like_growth(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
 
 def entries_exits(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """Count the actors that launch, return, pause or exit in each of a market's quarters after its first."""
-    along_series = Window.partitionBy(*by, "actor").orderBy("quarter")
-    arrivals = (
-        panel.select(*by, "actor", "quarter")
-        .distinct()
-        .withColumns({"seen_before": F.lag("quarter").over(along_series), "next": F.lead("quarter").over(along_series)})
-        .groupBy(*by, "quarter", "seen_before")
-        .agg(F.count("*").alias("actors"), F.count_if(F.isnull("next")).alias("final"))
-    )
-    quarters = arrivals.groupBy(*by, "quarter").agg(
-        F.sum("actors").alias("n_actors"),
-        sum_where(F.isnull("seen_before"), "actors").alias("launched"),
-        F.sum("final").alias("final"),
-        F.max(F.struct("seen_before", "actors")).alias("most_recent"),
+    quarters = (
+        keyed_figures(panel, by=by)
+        .groupBy(*by, "quarter", "gap")
+        .agg(F.count("*").alias("actors"), F.count_if("is_last").alias("final"))
+        .groupBy(*by, "quarter")
+        .agg(
+            F.sum("actors").alias("n_actors"),
+            sum_where(F.isnull("gap"), "actors").alias("launched"),
+            F.sum("final").alias("final"),
+            (quarter_index() - F.min("gap")).alias("latest_sighting"),
+            F.min_by("actors", "gap").alias("seen_then"),
+        )
     )
     previous = F.col("previous")
-    stayed = F.when(F.col("most_recent.seen_before") == previous["quarter"], F.col("most_recent.actors")).otherwise(0)
+    stayed = F.when(F.col("latest_sighting") == previous["index"], F.col("seen_then")).otherwise(0)
     return (
-        quarters.withColumn("previous", row_lag(F.struct("quarter", "n_actors", "final"), 1, by))
+        quarters.withColumn("previous", row_lag(F.struct(quarter_index().alias("index"), "n_actors", "final"), 1, by))
         .where(previous.isNotNull())
         .select(
             *by,

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharetide.conventions import EXPORT_MARKET, MARKET, WORKBOOK_MARKET, Keys
-from sharetide.operators.quality import duplicate_keys, require_none
-from sharetide.operators.reshape import period_slice
+from sharetide.operators.quality import require_none
+from sharetide.operators.reshape import period_slice, repeated_keys
 from sharetide.runtime import checkpoint
 from sharetide.sources import workbooks
 from sharetide.sources.export import invalid_rows, require_valid, tidy_panel
@@ -19,10 +19,10 @@ from sharetide.sources.store import publishing
 def _in_order(panel: DataFrame, by: Keys) -> DataFrame:
     """Sort by market, actor and quarter across the output files.
 
-    Ranges split a large market. Copies of one key are told apart by a row id, so that they can be split as well.
+    Ranges split a large market. Copies of one key are told apart by the partition they come from, so they split too.
     """
-    numbered = checkpoint(panel.withColumn("_row", F.monotonically_increasing_id()))
-    return numbered.orderBy(*by, "actor", "quarter", "_row").drop("_row")
+    traced = panel.withColumn("_origin", F.spark_partition_id())
+    return traced.orderBy(*by, "actor", "quarter", "_origin").drop("_origin")
 
 
 def load_panel(export: DataFrame, out_dir: str, *, strict: bool = False) -> DataFrame:
@@ -56,7 +56,7 @@ def load_workbook_panels(deliveries: DataFrame, out_dir: str, *, strict: bool =
         require_none(refused.drop("received_at"), "Workbooks are unreadable or lack columns, keys or a Kpi_value")
     with publishing(deliveries.sparkSession, out_dir) as run:
         panel = workbooks.workbook_panels(sheets, run.write("refused", refused))
-        return run.write("panel", panel.orderBy(*WORKBOOK_MARKET, "actor", "quarter"))
+        return run.write("panel", _in_order(panel, WORKBOOK_MARKET))
 
 
 def quarantine_repeated_keys(
@@ -64,4 +64,4 @@ def quarantine_repeated_keys(
 ) -> DataFrame:
     """Store as ``repeated_keys`` the keys that an analysis of ``quarters`` (or of all) has to leave out."""
     with publishing(panel.sparkSession, out_dir) as run:
-        return run.write("repeated_keys", duplicate_keys(period_slice(panel, quarters) if quarters else panel, by=by))
+        return run.write("repeated_keys", repeated_keys(period_slice(panel, quarters) if quarters else panel, by=by))

@@ -158,7 +158,7 @@ def test_repeated_keys_are_quarantined(spark, six_actors, tmp_path):
     panel = six_actors.unionByName(six_actors.where("actor = 'Partial'"))
     quarantine_repeated_keys(panel, tmp_path, quarters=COMPARED)
     stored = current_run(spark, tmp_path).read("repeated_keys")
-    assert_same_rows(stored, [(1, "Partial", "2022Q4", 2, 1, 40_000, 40_000, False)])
+    assert_same_rows(stored, [(1, "Partial", "2022Q4", 2)])
 
 
 @hypothesis_settings(max_examples=8, deadline=None, database=None)
