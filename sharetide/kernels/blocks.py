@@ -1,12 +1,41 @@
-"""Moving a block of rows between Arrow and NumPy."""
+"""Cutting Arrow batches into blocks, one per group, and moving a block between Arrow and NumPy."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 
+_ROWS_PER_BATCH = 10_000
+
+
+def into_blocks(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by ``keys`` into one table per key."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        codes = [batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy() for key in keys]
+        starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+        return (batch.slice(start, end - start) for start, end in pairwise([*starts, batch.num_rows]))
+
+    pieces = (piece for batch in batches for piece in runs(batch))
+    for _, of_one_key in groupby(pieces, lambda piece: [piece[key][0] for key in keys]):
+        yield pa.Table.from_batches(of_one_key)
+
+
+def into_batches(blocks: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Combine many small tables of one schema into batches of a useful size."""
+    waiting, n_rows = [], 0
+    for block in blocks:
+        waiting.append(block)
+        n_rows += block.num_rows
+        if n_rows >= _ROWS_PER_BATCH or len(waiting) >= _ROWS_PER_BATCH:
+            yield from pa.concat_tables(waiting).combine_chunks().to_batches()
+            waiting, n_rows = [], 0
+    if waiting:
+        yield from pa.concat_tables(waiting).combine_chunks().to_batches()
+
 
 def matrix(block: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """The ``columns`` of a block as a matrix of doubles, one row per row."""

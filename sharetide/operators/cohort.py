@@ -111,7 +111,13 @@ def largest_gainers(changes: DataFrame, *, by: Keys = MARKET, top: int = TOP) ->
 def top_gainers(members: DataFrame, *, top: int = TOP) -> DataFrame:
     """The actors of a `cohort` that added the most subscribers over all markets together."""
     overall = members.groupBy("actor").agg(F.sum("net_adds").alias("net_adds"), F.count("*").alias("n_markets"))
-    return largest_gainers(overall, by=[], top=top).select("position", *overall.columns)
+    largest = overall.where(F.col("net_adds") > 0).orderBy(F.desc("net_adds"), "actor").limit(top)
+    ranking = F.sort_array(F.collect_list(F.struct(-F.col("net_adds"), *overall.columns)))
+    return (
+        largest.agg(ranking.alias("ranking"))
+        .select(F.posexplode("ranking").alias("place", "gainer"))
+        .select((F.col("place") + 1).cast("long").alias("position"), *[f"gainer.{name}" for name in overall.columns])
+    )
 
 
 def volume_vs_share(

@@ -90,7 +90,7 @@ def _members(pointer: str, **columns: str) -> list[Column]:
 
 
 def document_entries(results: MarketResults, *, by: Keys = MARKET, columns: Sequence[str] = FEATURES) -> DataFrame:
-    """The entries of all markets' documents, checkpointed and not yet numbered."""
+    """The entries of all markets' documents, each with its ``position`` in its container."""
 
     def entries(rows: DataFrame, *made: Column) -> DataFrame:
         return rows.select(*by, F.inline(F.array(*made)))
@@ -133,11 +133,7 @@ def document_entries(results: MarketResults, *, by: Keys = MARKET, columns: Sequ
         ),
         entries(results.actor_coverage.where(F.col("coverage") != "over"), coverage),
     ]
-    return checkpoint(reduce(DataFrame.unionByName, parts))
-
-
-def _numbered(entries: DataFrame, by: Keys) -> DataFrame:
-    return number_rows(entries, [*by, "slot", "segment"], ["rank", "label"])
+    return number_rows(checkpoint(reduce(DataFrame.unionByName, parts)), [*by, "slot", "segment"], ["rank", "label"])
 
 
 def document_fragments(entries: DataFrame, *, by: Keys = MARKET) -> DataFrame:
@@ -166,7 +162,7 @@ def document_fragments(entries: DataFrame, *, by: Keys = MARKET) -> DataFrame:
         .when((F.col("slot") == _SLOTS["/qc"]) & (F.col("position") == 1), F.array(own, *frame))
         .otherwise(F.array(own))
     )
-    return _numbered(entries, by).select(*by, F.inline(fragments))
+    return entries.select(*by, F.inline(fragments))
 
 
 def document_values(entries: DataFrame, *, by: Keys = MARKET) -> DataFrame:
@@ -176,8 +172,7 @@ def document_values(entries: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     value = F.coalesce("field_value", "parsed")
     is_text = F.schema_of_variant(value) == "STRING"
     return (
-        _numbered(entries, by)
-        .select(
+        entries.select(
             *by,
             F.concat_ws("/", F.lit(list(_LAYOUT))[F.col("slot")], "segment", step).alias("entry"),
             F.parse_json("json").alias("parsed"),

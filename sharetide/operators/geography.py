@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sharetide.conventions import MARKET, Keys
 from sharetide.functions.arithmetic import growth
 from sharetide.functions.quarters import QUARTERS_PER_YEAR, calendar_lag
-from sharetide.operators.groups import attach
+from sharetide.operators.groups import attach, attach_salted
 from sharetide.operators.series import per_quarter_seen, quarter_bitmaps
 from sharetide.operators.structure import concentration_with_totals
 from sharetide.operators.trend import period_totals
@@ -25,7 +25,7 @@ _RANK_ACCURACY = 2_000
 
 def _with_country(panel: DataFrame, markets: DataFrame) -> DataFrame:
     """The panel rows of the markets whose country is known."""
-    return attach(panel, markets.select(*MARKET, "country_label").where(F.isnotnull("country_label")), MARKET)
+    return attach_salted(panel, markets.select(*MARKET, "country_label").where(F.isnotnull("country_label")), MARKET)
 
 
 def _at_every_level(rows: DataFrame, markets: DataFrame, keys: Keys, *aggregates: Column) -> DataFrame:

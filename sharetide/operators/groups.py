@@ -7,7 +7,7 @@ over rows that are already bounded (one per quarter, or a top list) and these fu
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -16,8 +16,11 @@ from pyspark.sql.types import StructType
 
 from sharetide.conventions import Keys
 from sharetide.functions.arithmetic import or_zero
+from sharetide.kernels.blocks import into_batches, into_blocks
 from sharetide.runtime import broadcast_rows, checkpoint, rows_per_task, scratch_folder, task_count
 
+_SAMPLED_ROWS_PER_TASK = 100
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key. Null is a key of its own, as in ``groupBy``.
@@ -35,6 +38,36 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Keys, how: str = "inner") -
     return rows.join(lookup.withColumnsRenamed(renamed), [*same_group, same_hash], how).drop(*renamed.values())
 
 
+def hot_keys(rows: DataFrame, keys: Keys) -> DataFrame:
+    """The keys that have more than `rows_per_task` rows, as estimated from a sample, for `attach_salted`."""
+    spark = rows.sparkSession
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task(spark))
+    tasks_needed = F.least(F.ceil(F.count("*") / (fraction * rows_per_task(spark))), F.lit(task_count(spark)))
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(tasks_needed.alias("_salts"))
+    return measured(sizes.where(F.col("_salts") > 1))
+
+
+def attach_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Keys, how: str = "inner", *, hot: DataFrame | None = None
+) -> DataFrame:
+    """`attach` for raw rows, among which a hot key may be a mass of identical copies.
+
+    Copies compress to almost nothing, and adaptive execution goes by compressed size. So the `hot_keys` are salted,
+    and their lookup rows repeated for each salt. They decide only where rows are joined, never the result. Unless
+    they are passed as ``hot``, ``rows`` is read twice.
+    """
+    hot = hot_keys(rows, keys) if hot is None else hot
+    if hot.isEmpty():
+        return attach(rows, lookup, keys, how)
+
+    salts = F.coalesce("_salts", F.lit(1))
+    # Unlike a random number, a row's content and partition of origin are the same when a lost task is run again.
+    salt = F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), salts)
+    salted = attach(rows, hot, keys, "left").withColumn("_salts", salt)
+    repeated = attach(lookup, hot, keys, "left").withColumn("_salts", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return attach(salted, repeated, [*keys, "_salts"], how).drop("_salts")
+
+
 def measured(lookup: DataFrame) -> DataFrame:
     """Compute a lookup ahead of its joins, so that a small one is broadcast and spares the other side its shuffle.
 
@@ -65,8 +98,17 @@ def split_by_size(
 
 
 def in_tasks(rows: DataFrame, keys: Keys, compute: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
-    """Run ``compute`` on each group as one Arrow table. The caller must have bounded the size of the groups."""
-    return rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys).applyInArrow(compute, schema)
+    """Run ``compute`` on each group as one Arrow table. The caller must have bounded the size of the groups.
+
+    This is ``applyInArrow``, except that many groups share a batch on their way to Python and back. A typical market
+    has so few actors that a stream of its own would cost more than its model.
+    """
+
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return into_batches(map(compute, into_blocks(batches, keys)))
+
+    grouped = rows.repartition(task_count(rows.sparkSession), *keys).sortWithinPartitions(*keys)
+    return grouped.mapInArrow(per_partition, schema)
 
 
 def schema_with(rows: DataFrame, columns: Sequence[str], further: str) -> StructType:
@@ -118,9 +160,10 @@ def _sliced_running_sums(
     rows: DataFrame, keys: Keys, order: Sequence[Column | str], steps: dict[str, Column]
 ) -> DataFrame:
     """Sum within range slices of each group, then add the totals of the group's earlier slices."""
+    n_slices = task_count(rows.sparkSession)
     # A run of identical rows can span slices, because their partition of origin tells them apart.
     traced = rows.withColumn("_slice", F.spark_partition_id())
-    ranged = traced.repartitionByRange(task_count(rows.sparkSession), *keys, *order, "_slice")
+    ranged = traced.repartitionByRange(n_slices, *keys, *order, "_slice")
     # The range bounds come from a sample, so the slices are pinned before the sums and the offsets both read them.
     sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
 
@@ -131,8 +174,9 @@ def _sliced_running_sums(
         .agg(*[F.sum(step).alias(name) for name, step in steps.items()])
         .select(*slice_keys, F.struct(*[or_zero(F.sum(name).over(earlier)).alias(name) for name in steps]).alias("_at"))
     )
+    within_slices = _running_sums(sliced.repartitionById(n_slices, "_slice"), slice_keys, order, steps)
     return (
-        attach(_running_sums(sliced, slice_keys, order, steps), measured(offsets), slice_keys)
+        attach(within_slices, measured(offsets), slice_keys)
         .withColumns({name: F.col(name) + F.col("_at")[name] for name in steps})
         .drop("_slice", "_at")
     )

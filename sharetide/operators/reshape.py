@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sharetide.conventions import MARKET, Keys
 from sharetide.functions.quarters import QUARTERS_PER_YEAR
-from sharetide.operators.groups import attach
+from sharetide.operators.groups import attach_salted
 from sharetide.operators.quality import actor_coverage, require_unique_keys
 from sharetide.operators.series import figure_in, rows_in
 
@@ -97,7 +97,7 @@ def keyed_figures(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
 def balanced_panel(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """The rows, unchanged, of the actors that have as many rows as their market has quarters."""
     full = actor_coverage(panel, by=by).where(F.col("coverage") == "full").select(*by, "actor")
-    return attach(panel, full, [*by, "actor"], "semi")
+    return attach_salted(panel, full, [*by, "actor"], "semi")
 
 
 def panel_pivot(panel: DataFrame, quarters: Sequence[str], *, by: Keys = MARKET, strict: bool = False) -> DataFrame:

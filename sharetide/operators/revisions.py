@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sharetide.conventions import MARKET, Keys
 from sharetide.functions.arithmetic import or_zero
-from sharetide.operators.groups import attach
+from sharetide.operators.groups import attach_salted
 
 VERSION = ("published_at", "update_id", "withdrawn", "subscribers")
 
@@ -45,13 +45,15 @@ def latest_figures(updates: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     )
 
 
-def apply_updates(panel: DataFrame, updates: DataFrame, *, by: Keys = MARKET) -> DataFrame:
+def apply_updates(
+    panel: DataFrame, updates: DataFrame, *, by: Keys = MARKET, hot: DataFrame | None = None
+) -> DataFrame:
     """The panel after ``updates``. A winner replaces all rows of its key, adds the key or, if withdrawn, removes it.
 
-    Other rows stay as they are, with a null ``update_id``.
+    Other rows stay as they are, with a null ``update_id``. ``hot`` is the panel's `hot_keys`, if already known.
     """
     key = [*by, "actor", "quarter"]
-    untouched = attach(panel, updates.select(*key).distinct(), key, "anti")
+    untouched = attach_salted(panel, updates.select(*key).distinct(), key, "anti", hot=hot)
     replacements = winning_updates(updates, by=by).where(~F.col("withdrawn")).select(*key, "subscribers", "update_id")
     return untouched.unionByName(replacements, allowMissingColumns=True)
 
@@ -76,7 +78,7 @@ def restatement_history(panel: DataFrame, updates: DataFrame, *, by: Keys = MARK
         .select(*period, "known_month", "n_updates", (figure - F.lag(figure, 1, 0).over(key_so_far)).alias("added"))
     )
     first_updated = messages.groupBy(*key).agg(F.min("known_month").alias("known_month"))
-    from_panel = attach(panel, first_updated, key, "left").select(*period, "known_month", "subscribers")
+    from_panel = attach_salted(panel, first_updated, key, "left").select(*period, "known_month", "subscribers")
 
     # Stored rows that are never updated fall under a null month: they count in the total and are never taken out.
     months = (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sharetide.conventions import ANCHORS, MARKET, Keys
 from sharetide.functions.arithmetic import or_zero, squared, sum_where
 from sharetide.functions.quarters import row_lag
-from sharetide.operators.groups import attach, number_rows, top_rows
+from sharetide.operators.groups import attach, attach_salted, number_rows, top_rows
 from sharetide.operators.reshape import period_slice
 from sharetide.operators.trend import momentum, period_totals, with_growth
 
@@ -37,7 +37,7 @@ def highly_concentrated() -> Column:
 def market_share(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """Add each row's ``share`` of its market and quarter; null if the figure is null or the total is 0."""
     totals = period_totals(panel, by=by)
-    return attach(panel, totals, [*by, "quarter"]).select(
+    return attach_salted(panel, totals, [*by, "quarter"]).select(
         *panel.columns, F.try_divide("subscribers", "total_subscribers").alias("share")
     )
 

@@ -41,7 +41,7 @@ def scan_workbooks(deliveries: DataFrame, out_dir: str) -> DataFrame:
     """The raw rows of all readable workbooks. The others are listed in the table ``unread_workbooks``."""
     sheets = checkpoint(workbooks.extract_sheets(deliveries))
     with publishing(deliveries.sparkSession, out_dir) as run:
-        run.write("unread_workbooks", workbooks.with_file_names(workbooks.unread_workbooks(sheets), deliveries))
+        run.write("unread_workbooks", workbooks.unread_workbooks(sheets))
     return workbooks.sheet_rows(sheets)
 
 
@@ -51,7 +51,7 @@ def load_workbook_panels(deliveries: DataFrame, out_dir: str, *, strict: bool =
     With ``strict``, any refused workbook fails the job before it writes. Returns the stored panel.
     """
     sheets = checkpoint(workbooks.extract_sheets(deliveries))
-    refused = workbooks.with_file_names(workbooks.refused_workbooks(workbooks.validate_workbooks(sheets)), deliveries)
+    refused = workbooks.refused_workbooks(workbooks.validate_workbooks(sheets))
     if strict:
         require_none(refused.drop("received_at"), "Workbooks are unreadable or lack columns, keys or a Kpi_value")
     with publishing(deliveries.sparkSession, out_dir) as run:

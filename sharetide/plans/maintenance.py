@@ -6,11 +6,14 @@ pick a maximum. So input may come in any order, in any batches or twice, and a r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharetide.conventions import MARKET, WORKBOOK_MARKET
-from sharetide.operators.groups import attach
+from sharetide.conventions import MARKET, WORKBOOK_MARKET, Keys
+from sharetide.operators.groups import attach, attach_salted, hot_keys
 from sharetide.operators.revisions import apply_updates, winning_updates
 from sharetide.operators.structure import market_metrics
 from sharetide.runtime import checkpoint, run_together
@@ -18,32 +21,49 @@ from sharetide.sources import workbooks
 from sharetide.sources.export import panel_columns
 from sharetide.sources.store import KeyedTable, Log
 
+_MOST_PUSHED_KEYS = 200
+
 
 class RevisedPanel:
-    """A base ``panel``, which is never changed, seen through the updates recorded in ``<folder>/updates``."""
+    """A base ``panel``, which is never changed, seen through the updates recorded in ``<folder>/updates``.
+
+    ``scope`` names the columns by which results are recomputed, such as the market, or the market and quarter.
+    """
+
+    def __init__(self, panel: DataFrame, folder: str, scope: Keys) -> None:
+        self._base, self._scope = panel, scope
+        self._updates = _update_log(panel.sparkSession, folder)
+        self._hot_scopes, self._hot_keys = run_together(
+            panel.sparkSession, lambda: hot_keys(panel, scope), lambda: hot_keys(panel, [*MARKET, "actor", "quarter"])
+        )
+
+    def revise(self, updates: DataFrame, batch_id: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """Record ``updates``. Returns the values of the scope that they touch, and all current rows within those."""
+        touched = self._updates.append(winning_updates(updates), batch_id).select(*self._scope).distinct()
+        may_be_touched = _scan_filter(touched)
+        base = attach_salted(self._base.where(may_be_touched), touched, self._scope, "semi", hot=self._hot_scopes)
+        recorded = attach(self._updates.read().where(may_be_touched), touched, self._scope, "semi")
+        return touched, apply_updates(base, recorded, hot=self._hot_keys)
+
 
-    def __init__(self, panel: DataFrame, folder: str) -> None:
-        self._base = panel
-        self._updates = Log(panel.sparkSession, f"{folder}/updates")
+def _update_log(spark: SparkSession, folder: str) -> Log:
+    """The winning updates of every batch so far. Withdrawals stay in it, so that no older update can undo them."""
+    return Log(spark, f"{folder}/updates")
 
-    def record(self, updates: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Store the winners among ``updates``, withdrawals included, and return them."""
-        return self._updates.append(winning_updates(updates), batch_id)
 
-    def read(self, scope: DataFrame | None = None) -> DataFrame:
-        """The revised rows, or only those that match a row of ``scope``, such as a list of markets."""
-        sides = [self._base, self._updates.read()]
-        if scope is not None:
-            sides = [attach(side, scope, scope.columns, "semi") for side in sides]
-        return apply_updates(*sides)
+def _scan_filter(touched: DataFrame) -> Column:
+    """A filter that lets the scan skip most files when few keys are touched. It passes at least the touched rows."""
+    keys = touched.take(_MOST_PUSHED_KEYS + 1)
+    if len(keys) > _MOST_PUSHED_KEYS:
+        return F.lit(True)
+    return reduce(operator.and_, [F.col(name).isin({key[name] for key in keys}) for name in touched.columns])
 
 
 def upsert_panel(panel: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
     """Merge ``updates``, and those of earlier runs in ``folder``, into ``panel``; store that as ``<folder>/panel``."""
-    revised = RevisedPanel(panel, folder)
-    revised.record(updates)
-    merged = KeyedTable(panel.sparkSession, f"{folder}/panel")
-    merged.overwrite(revised.read())
+    recorded, merged = _update_log(panel.sparkSession, folder), KeyedTable(panel.sparkSession, f"{folder}/panel")
+    recorded.append(winning_updates(updates))
+    merged.overwrite(apply_updates(panel, recorded.read()))
     return merged.read()
 
 
@@ -52,15 +72,15 @@ def refresh_market_metrics(panel: DataFrame, updates: DataFrame, folder: str) ->
 
     The first run starts the table from ``panel``. ``refreshed`` marks the markets that any run has touched.
     """
-    revised, metrics = RevisedPanel(panel, folder), KeyedTable(panel.sparkSession, f"{folder}/metrics")
+    metrics = KeyedTable(panel.sparkSession, f"{folder}/metrics")
 
     def start_table() -> None:
         if not metrics.exists:
             metrics.overwrite(market_metrics(panel).withColumn("refreshed", F.lit(False)))
 
     def revise_markets() -> tuple[DataFrame, DataFrame]:
-        markets = revised.record(updates).select(*MARKET).distinct()
-        return markets, checkpoint(revised.read(markets).select(*MARKET, "quarter", "subscribers"))
+        markets, revised = RevisedPanel(panel, folder, MARKET).revise(updates)
+        return markets, checkpoint(revised.select(*MARKET, "quarter", "subscribers"))
 
     _, (touched, rows) = run_together(panel.sparkSession, start_table, revise_markets)
     metrics.replace(touched, market_metrics(rows).withColumn("refreshed", F.lit(True)))
@@ -76,7 +96,7 @@ def merge_workbook_deliveries(deliveries: DataFrame, folder: str) -> DataFrame:
     spark = deliveries.sparkSession
     history, refused, panel = (KeyedTable(spark, f"{folder}/{name}") for name in ("deliveries", "refused", "panel"))
     sheets = checkpoint(workbooks.extract_sheets(deliveries))
-    verdicts = checkpoint(workbooks.with_file_names(workbooks.validate_workbooks(sheets), deliveries))
+    verdicts = checkpoint(workbooks.validate_workbooks(sheets))
     delivered = verdicts.select(*WORKBOOK_MARKET)
     run_together(
         spark,

@@ -77,7 +77,7 @@ def analyze_workbooks(
     spark, by = deliveries.sparkSession, WORKBOOK_MARKET
     sheets = checkpoint(workbooks.extract_sheets(deliveries))
     with publishing(spark, publish_dir) as published, publishing(spark, work_dir) as work:
-        verdicts = work.write("validation", workbooks.with_file_names(workbooks.validate_workbooks(sheets), deliveries))
+        verdicts = work.write("validation", workbooks.validate_workbooks(sheets))
         panel = work.write("panel", workbooks.workbook_panels(sheets, workbooks.refused_workbooks(verdicts)))
         series, _ = run_together(
             spark,

@@ -60,7 +60,8 @@ def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each delivered workbook."""
-    return workbooks.validate_workbooks(workbooks.extract_sheets(read_table(spark, data_dir, "workbooks")))
+    sheets = workbooks.extract_sheets(read_table(spark, data_dir, "workbooks"))
+    return workbooks.validate_workbooks(sheets).drop("file_name", "received_at")
 
 
 def load_workbook_panels(spark: SparkSession, data_dir: str) -> DataFrame:

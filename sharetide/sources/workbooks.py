@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import batched
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,8 @@ _ROWS_PER_BATCH = 10_000
 _RAW_ROW = pa.schema(
     {
         "workbook_id": pa.int64(),
+        "file_name": pa.string(),
+        "received_at": pa.timestamp("us"),
         "file_fault": pa.string(),
         "missing_columns": pa.string(),
         "sheet_row": pa.int64(),
@@ -49,13 +52,16 @@ def _as_deliveries(files: DataFrame) -> DataFrame:
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The xlsx files in ``folder``, or one such file, as deliveries. The id is a hash of path and modification time."""
+    """The xlsx files in ``folder``, or one such file, as deliveries. The id is a hash of path and modification time.
+
+    Spark lists a folder in memory, so keep an archive of many millions of files as a table of deliveries instead.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", _FILE_PATTERN).load(str(folder))
     # The scan skips files of no bytes, but they must be reported like any other unreadable file.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    path = F.regexp_replace(F.url_decode(F.regexp_replace("uri", r"\+", "%2B")), "^([a-z]+):///", "$1:/")
-    empty = listed.select(path.alias("path")).join(files.select("path"), "path", "anti")
-    return _as_deliveries(files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True))
+    listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())}))
+    as_if_empty = listed.withColumns({"modificationTime": F.lit(None).cast("timestamp"), "content": F.lit(b"")})
+    scanned = _as_deliveries(files)
+    return scanned.union(_as_deliveries(as_if_empty).join(scanned, "file_name", "anti").select(scanned.columns))
 
 
 def stream_workbook_folder(spark: SparkSession, folder: str, *, files_per_batch: int = 100_000) -> DataFrame:
@@ -65,30 +71,41 @@ def stream_workbook_folder(spark: SparkSession, folder: str, *, files_per_batch:
     return _as_deliveries(files)
 
 
-def _raw_rows(workbook_id: int, content: bytes | None) -> Iterator[tuple[Any, ...]]:
+def _raw_rows(delivery: dict[str, Any]) -> Iterator[dict[str, Any]]:
     """One row that describes the file, then one for each of its data rows."""
-    no_cells, blank = (None,) * (len(_RAW_ROW) - 3), Cell(None)
     try:
-        sheet = read_sheet(content or b"", DATA_SHEET, HEADERS)
+        sheet = read_sheet(delivery.pop("content") or b"", DATA_SHEET, HEADERS)
     except DAMAGE:
-        yield workbook_id, "unreadable", None, *no_cells
+        yield {**delivery, "file_fault": "unreadable"}
         return
     if sheet is None:
-        yield workbook_id, "no_data_sheet", None, *no_cells
+        yield {**delivery, "file_fault": "no_data_sheet"}
         return
-    absent = ",".join(sheet.absent_headers) or None
-    yield workbook_id, absent and "missing_columns", absent, *no_cells
+    if sheet.absent_headers:
+        delivery |= {"file_fault": "missing_columns", "missing_columns": ",".join(sheet.absent_headers)}
+    yield delivery
+
+    blank = Cell(None)
     for number, cells in sheet.rows:
         actor, country, kpi, date, value = (cells.get(header, blank) for header in HEADERS)
-        texts = actor.text, country.text, kpi.text, date.text, value.text
-        yield workbook_id, None, None, number, *texts, date.is_number, value.is_number, sheet.counts_from_1904
-
-
-def _extract(deliveries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files = (pair for batch in deliveries for pair in zip(batch["workbook_id"], batch["content"], strict=True))
-    rows = (row for workbook_id, content in files for row in _raw_rows(workbook_id.as_py(), content.as_py()))
+        yield {
+            "workbook_id": delivery["workbook_id"],
+            "sheet_row": number,
+            "actor_label": actor.text,
+            "country_label": country.text,
+            "kpi_label_corporate": kpi.text,
+            "fact_date": date.text,
+            "kpi_value": value.text,
+            "date_is_number": date.is_number,
+            "value_is_number": value.is_number,
+            "counts_from_1904": sheet.counts_from_1904,
+        }
+
+
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for delivery in batch.to_pylist() for row in _raw_rows(delivery))
     for chunk in batched(rows, _ROWS_PER_BATCH):
-        yield pa.record_batch(list(map(list, zip(*chunk, strict=True))), schema=_RAW_ROW)
+        yield pa.RecordBatch.from_pylist(chunk, _RAW_ROW)
 
 
 def _day() -> Column:
@@ -110,11 +127,11 @@ def _day() -> Column:
 
 def extract_sheets(deliveries: DataFrame) -> DataFrame:
     """The typed data rows of every ``Data`` sheet, and for each file a row, without ``sheet_row``, on its faults."""
-    raw = spread(deliveries.select("workbook_id", "content")).mapInArrow(_extract, from_arrow_schema(_RAW_ROW))
+    files = deliveries.select("workbook_id", "file_name", F.col("received_at").cast("timestamp_ntz"), "content")
+    raw = spread(files).mapInArrow(_extract, from_arrow_schema(_RAW_ROW, prefer_timestamp_ntz=True))
     value = F.when(F.col("value_is_number"), F.col("kpi_value").try_cast("double"))
-    return raw.withColumns({"fact_date": _day(), "kpi_value": value}).select(
-        "workbook_id", "file_fault", "missing_columns", "sheet_row", *COLUMNS
-    )
+    typed = raw.withColumns({"fact_date": _day(), "kpi_value": value})
+    return typed.drop("date_is_number", "value_is_number", "counts_from_1904")
 
 
 def sheet_rows(sheets: DataFrame) -> DataFrame:
@@ -125,7 +142,7 @@ def sheet_rows(sheets: DataFrame) -> DataFrame:
 def unread_workbooks(sheets: DataFrame) -> DataFrame:
     """The files that gave no sheet at all, with ``unreadable`` or ``no_data_sheet`` as their ``status``."""
     unread = sheets.where(F.col("file_fault").isin("unreadable", "no_data_sheet"))
-    return unread.select("workbook_id", F.col("file_fault").alias("status"))
+    return unread.select("workbook_id", "file_name", "received_at", F.col("file_fault").alias("status"))
 
 
 def validate_workbooks(sheets: DataFrame) -> DataFrame:
@@ -142,12 +159,14 @@ def validate_workbooks(sheets: DataFrame) -> DataFrame:
         "missing_keys": is_data & (F.isnull("actor_label") | F.isnull("fact_date")),
     }
     findings = sheets.groupBy("workbook_id").agg(
-        *[F.max(name).alias(name) for name in ("file_fault", "missing_columns")],
+        *[F.max(name).alias(name) for name in ("file_name", "received_at", "file_fault", "missing_columns")],
         *[F.count_if(test).alias(name) for name, test in counted.items()],
     )
     row_faults = [F.when(F.col(name) > 0, name) for name in ("missing_values", "missing_keys")]
     return findings.select(
         "workbook_id",
+        "file_name",
+        "received_at",
         F.coalesce("file_fault", *row_faults, F.lit("ok")).alias("status"),
         "missing_columns",
         *[F.when(F.isnull("file_fault"), F.col(name)).alias(name) for name in counted],
@@ -162,8 +181,3 @@ def workbook_panels(sheets: DataFrame, refused: DataFrame) -> DataFrame:
     """The panel rows of all workbooks but the ``refused``. One bad row refuses its whole workbook."""
     accepted = attach(sheet_rows(sheets), refused.select(*WORKBOOK_MARKET), WORKBOOK_MARKET, "anti")
     return accepted.select(*WORKBOOK_MARKET, *panel_columns())
-
-
-def with_file_names(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Add ``file_name`` and ``received_at`` to a table with one row per workbook."""
-    return rows.join(deliveries.select("workbook_id", "file_name", "received_at"), "workbook_id")

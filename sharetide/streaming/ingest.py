@@ -26,7 +26,7 @@ def ingest_workbooks(deliveries: DataFrame, folder: str, *, every: str | None =
 
     def load(batch: DataFrame, batch_id: int) -> None:
         sheets = checkpoint(workbooks.extract_sheets(batch))
-        verdicts = workbooks.with_file_names(workbooks.validate_workbooks(sheets), batch)
+        verdicts = workbooks.validate_workbooks(sheets)
         rows = workbooks.workbook_panels(sheets, refused.append(workbooks.refused_workbooks(verdicts), batch_id))
         run_together(
             spark,

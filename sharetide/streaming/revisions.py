@@ -46,11 +46,11 @@ def _keep_derived(
     every: str | None,
 ) -> StreamingJob:
     """After each micro-batch, ``derive`` the rows of ``table`` again for the values of ``scope`` that it touched."""
-    revised = RevisedPanel(panel, folder)
+    revised = RevisedPanel(panel, folder, scope)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        touched = revised.record(batch, batch_id).select(*scope).distinct()
-        table.replace(touched, derive(revised.read(touched)), batch_id)
+        touched, rows = revised.revise(batch, batch_id)
+        table.replace(touched, derive(rows), batch_id)
 
     return StreamingJob([writer(updates, folder, "updates", every).foreachBatch(update).start()], table)
 

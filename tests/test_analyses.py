@@ -53,6 +53,7 @@ def test_summary_and_momentum(six_actors):
 
 
 def test_growth_of_a_slowing_market(spark):
+    # Quarterly subscriber totals of a national streaming market, 2021Q1 to 2022Q4.
     totals = [372569395, 393509818, 412118289, 442528032, 458996546, 473015950, 489064565, 510268406]
     summary = market_summary(panel_of(spark, {"All": totals}))
     last = momentum(summary).where("quarter = '2022Q4'").select("qoq_growth", "yoy_growth", "qoq_acceleration")

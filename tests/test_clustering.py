@@ -163,6 +163,15 @@ def test_refining_many_segments(spark):
     assert list(rows["segment"]) == list(brute_force.distances_to(scaled, centres).argmin(axis=1))
 
 
+@pytest.mark.parametrize("limit", [3, 40, 8192])
+def test_the_exact_silhouette_does_not_depend_on_the_tiles(spark, limit):
+    raw = blobs([100, 60, 1], 2.0)
+    raw, labels = np.vstack([raw, raw[:30]]), np.repeat([5, -1, 9, 5], [100, 60, 1, 30])
+    expected = brute_force.silhouette_scores(brute_force.z_scores(raw), labels).mean()
+    with settings(spark, {POINTS_PER_TASK: limit}):
+        assert_same_rows(silhouette(feature_frame(spark, raw, segment=labels)), [(1, 191, 3, expected)])
+
+
 def test_identical_points_in_different_segments_score_zero(spark):
     raw = np.repeat([[5.1, 0.1, 0.3, 0.2], [7.0, 1.0, 0.0, -1.0]], [6, 1], axis=0)
     points = feature_frame(spark, raw, segment=np.array([0, 0, 0, 1, 1, 1, 2]))

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sharetide.operators.groups import attach, measured, number_rows, split_by_size, top_rows
+from sharetide.kernels.blocks import under_keys
+from sharetide.operators.groups import attach, attach_salted, in_tasks, measured, number_rows, split_by_size, top_rows
 from sharetide.queries import attribution, structure, trend
 from sharetide.runtime import ROWS_PER_TASK
 from tests.compare import assert_same_rows
@@ -61,6 +62,13 @@ def test_splitting_by_size_loses_nothing(lopsided):
     assert split_by_size(lopsided, ["market"], 1500)[1] is None
 
 
+def test_a_task_sees_each_group_whole_even_across_arrow_batches(spark, lopsided):
+    keys, expected = ["market", "figure"], lopsided.groupBy("market", "figure").count()
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        counted = in_tasks(lopsided, keys, lambda rows: under_keys(rows, keys, {"count": [len(rows)]}), expected.schema)
+        assert_same_rows(counted, expected)
+
+
 def test_attach_matches_null_keys_and_keys_of_another_width(spark):
     rows = frame(spark, [(1,), (None,), (2**40,)], "market bigint")
     lookup = frame(spark, [(1, "one"), (None, "none")], "market int, name string")
@@ -84,6 +92,16 @@ def test_a_hot_key_is_split_in_each_of_two_successive_joins_to_aggregates(spark,
         assert final_plan.count("skew=true") == 2
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_salting_spreads_copies_without_adaptive_execution(spark, lopsided, how):
+    lookup = frame(spark, [(3, "three"), (4, "four") if how == "anti" else (None, "hot")], "market bigint, tag string")
+    static = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, {ROWS_PER_TASK: 150, "spark.sql.shuffle.partitions": 32, **static}):
+        joined = attach_salted(lopsided, lookup, ["market"], how)
+        assert_same_rows(joined, attach(lopsided, lookup, ["market"], how))
+        assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 600
+
+
 @pytest.mark.usefixtures("tight_limits")
 def test_only_few_rows_are_broadcast(lopsided):
     sizes = lopsided.groupBy("market").count()
