@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,14 +23,38 @@ from sharetide.runtime import broadcast_rows, checkpoint, rows_per_task, scratch
 _SAMPLED_ROWS_PER_TASK = 100
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
+class Measured(NamedTuple):
+    """A lookup that has been computed. ``n_rows`` is None if there are too many to broadcast."""
+
+    rows: DataFrame
+    n_rows: int | None
+
+
+def measured(lookup: DataFrame) -> Measured:
+    """Compute a lookup ahead of its joins, so that a small one is broadcast and spares the other side its shuffle.
+
+    One of more than `broadcast_rows` rows is written to the shared folder instead. Both cut the lineage. Unlike a
+    checkpoint they also replace Spark's size estimate, which otherwise squares with every pass of an iterative join.
+    """
+    spark = lookup.sparkSession
+    first_rows = lookup.limit(broadcast_rows(spark) + 1).toArrow()
+    if first_rows.num_rows <= broadcast_rows(spark):
+        return Measured(spark.createDataFrame(first_rows, lookup.schema), first_rows.num_rows)
+    folder = scratch_folder(spark, "lookup")
+    lookup.write.parquet(folder)
+    return Measured(spark.read.schema(lookup.schema).parquet(folder), None)
+
+
+def attach(rows: DataFrame, lookup: DataFrame | Measured, keys: Keys, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key. Null is a key of its own, as in ``groupBy``.
 
-    Spark broadcasts the lookup if it measures it to be small. Otherwise adaptive execution splits hot keys over many
-    tasks, but only in a join that reads both sides straight from a shuffle and whose partitioning no later step
-    reuses. A join to an aggregate of the same keys, or two such joins in a row, would not qualify. So the join also
-    compares a hash of the keys that is seeded differently for each join, which gives it a shuffle of its own.
+    The lookup is broadcast only if we or Spark have measured it to be small. Otherwise adaptive execution splits hot
+    keys over many tasks, but only in a join that reads both sides straight from a shuffle and whose partitioning no
+    later step reuses. A join to an aggregate of the same keys, or two such joins in a row, would not qualify. So the
+    join also compares a hash of the keys, seeded differently for each join, which gives it a shuffle of its own.
     """
+    if isinstance(lookup, Measured):
+        lookup = lookup.rows if lookup.n_rows is None else F.broadcast(lookup.rows)
     renamed = {key: f"_lookup_{key}" for key in keys}
     seed = F.lit(zlib.crc32(" ".join([how, *rows.columns, *lookup.columns]).encode()))
     alike_typed = [F.col(renamed[key]).try_cast(rows.schema[key].dataType) for key in keys]
@@ -38,7 +63,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Keys, how: str = "inner") -
     return rows.join(lookup.withColumnsRenamed(renamed), [*same_group, same_hash], how).drop(*renamed.values())
 
 
-def hot_keys(rows: DataFrame, keys: Keys) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Keys) -> Measured:
     """The keys that have more than `rows_per_task` rows, as estimated from a sample, for `attach_salted`."""
     spark = rows.sparkSession
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task(spark))
@@ -48,7 +73,7 @@ def hot_keys(rows: DataFrame, keys: Keys) -> DataFrame:
 
 
 def attach_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Keys, how: str = "inner", *, hot: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Keys, how: str = "inner", *, hot: Measured | None = None
 ) -> DataFrame:
     """`attach` for raw rows, among which a hot key may be a mass of identical copies.
 
@@ -57,7 +82,7 @@ def attach_salted(
     they are passed as ``hot``, ``rows`` is read twice.
     """
     hot = hot_keys(rows, keys) if hot is None else hot
-    if hot.isEmpty():
+    if hot.n_rows == 0:
         return attach(rows, lookup, keys, how)
 
     salts = F.coalesce("_salts", F.lit(1))
@@ -68,21 +93,6 @@ def attach_salted(
     return attach(salted, repeated, [*keys, "_salts"], how).drop("_salts")
 
 
-def measured(lookup: DataFrame) -> DataFrame:
-    """Compute a lookup ahead of its joins, so that a small one is broadcast and spares the other side its shuffle.
-
-    One of more than `broadcast_rows` rows is written to the shared folder instead. Both cut the lineage. Unlike a
-    checkpoint they also replace Spark's size estimate, which otherwise squares with every pass of an iterative join.
-    """
-    spark = lookup.sparkSession
-    first_rows = lookup.limit(broadcast_rows(spark) + 1).toArrow()
-    if first_rows.num_rows <= broadcast_rows(spark):
-        return F.broadcast(spark.createDataFrame(first_rows, lookup.schema))
-    folder = scratch_folder(spark, "lookup")
-    lookup.write.parquet(folder)
-    return spark.read.schema(lookup.schema).parquet(folder)
-
-
 def split_by_size(
     rows: DataFrame, keys: Keys, limit: int, *, sized_by: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -92,7 +102,7 @@ def split_by_size(
     """
     counted = rows if sized_by is None else sized_by
     large = measured(counted.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
-    if large.isEmpty():
+    if large.n_rows == 0:
         return rows, None
     return attach(rows, large, keys, "anti"), attach(rows, large, keys, "semi")
 

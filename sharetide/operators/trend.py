@@ -6,7 +6,7 @@ however many actors or repeated rows a market has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharetide.conventions import MARKET, Keys
@@ -105,6 +105,32 @@ def actor_growth(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     )
 
 
+def unit_errors(panel: DataFrame, *, by: Keys = MARKET, factor: float = 100.0) -> DataFrame:
+    """Figures that were probably reported in the wrong unit. A single one can swamp a market's growth and shares.
+
+    Such a figure is at least ``factor`` times above or below both the ``typical`` (median) figure of its series and
+    the figures next to it. Only positive figures of unrepeated keys count, and a series needs three.
+    ``power_of_ten`` is the nearest power by which the figure is off.
+    """
+
+    def is_far_from(other: Column) -> Column:
+        return F.greatest("subscribers", other) >= factor * F.least("subscribers", other)
+
+    series = Window.partitionBy(*by, "actor")
+    neighbours = [step("subscribers").over(series.orderBy("quarter")) for step in (F.lag, F.lead)]
+    spans_factor = F.max("subscribers").over(series) >= factor * F.min("subscribers").over(series)
+    return (
+        keyed_figures(panel, by=by)
+        .where(F.col("subscribers") > 0)
+        .withColumn("_is_candidate", spans_factor & (F.count("*").over(series) >= 3))
+        .where("_is_candidate")
+        .withColumns({"typical": F.median("subscribers").over(series), "_neighbours": F.array(*neighbours)})
+        .where(is_far_from(F.col("typical")) & F.forall(F.array_compact("_neighbours"), is_far_from))
+        .select(*by, "actor", "quarter", "subscribers", "typical")
+        .withColumn("power_of_ten", F.round(F.log10(F.col("subscribers") / F.col("typical"))).cast("int"))
+    )
+
+
 def like_for_like_growth(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """A market's yearly growth beside that of the actors seen in both years, which is free of launches and exits."""
     in_cohort = F.isnotnull("subscribers") & F.isnotnull("year_ago")

@@ -8,7 +8,6 @@ document per market and a ``summary``. A rerun replaces the last run in both.
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable
 from dataclasses import dataclass, fields
 from functools import reduce
 
@@ -55,15 +54,18 @@ def build_report(export: DataFrame, work_dir: str, publish_dir: str, *, analysis
     """
     spark, by = export.sparkSession, EXPORT_MARKET
     with publishing(spark, publish_dir) as published, publishing(spark, work_dir) as work:
-        checks = {"validation": validate_export(export), "quarantine": invalid_rows(export)}
         panel = work.write("panel", tidy_panel(export))
-
-        def analyse() -> DataFrame:
-            series = checkpoint(actor_series(panel, by=by, anchors=analysis.anchors))
-            return _publish(panel, series, published, by, analysis, lambda headlines: headlines)
-
-        checks["repeated_keys"] = quality.duplicate_keys(panel, by=by)
-        return run_together(spark, analyse, lambda: work.write_all(checks))[0]
+        findings = {
+            "validation": validate_export(export),
+            "quarantine": invalid_rows(export),
+            "repeated_keys": quality.duplicate_keys(panel, by=by),
+        }
+        series, _ = run_together(
+            spark,
+            lambda: checkpoint(actor_series(panel, by=by, anchors=analysis.anchors)),
+            lambda: work.write_all(findings),
+        )
+        return published.write("summary", _publish(panel, series, published, by, analysis))
 
 
 def analyze_workbooks(
@@ -85,15 +87,13 @@ def analyze_workbooks(
             lambda: work.write("repeated_keys", quality.duplicate_keys(panel, by=by)),
         )
         refused = published.write("refused", workbooks.refused_workbooks(_statuses(verdicts, series, analysis)))
-
-        def with_refused(headlines: DataFrame) -> DataFrame:
-            figures = ["n_actors", "n_quarters", "total_subscribers", "hhi", "cohort_net_adds", "n_features"]
-            headlines = headlines.select(*by, *figures, "k", "silhouette")
-            analysed = verdicts.select(*by, "file_name", "status").join(headlines, list(by))
-            return analysed.unionByName(refused.select(*by, "file_name", "status"), allowMissingColumns=True)
-
         panel, series = (attach(rows, refused.select(*by), by, "anti") for rows in (panel, series))
-        return _publish(panel, checkpoint(series), published, by, analysis, with_refused)
+        headlines = _publish(panel, checkpoint(series), published, by, analysis)
+
+        figures = ["n_actors", "n_quarters", "total_subscribers", "hhi", "cohort_net_adds", "n_features"]
+        identity = [*by, "file_name", "status"]
+        analysed = verdicts.select(identity).join(headlines.select(*by, *figures, "k", "silhouette"), list(by))
+        return published.write("summary", analysed.unionByName(refused.select(identity), allowMissingColumns=True))
 
 
 def _statuses(verdicts: DataFrame, series: DataFrame, analysis: Analysis) -> DataFrame:
@@ -116,15 +116,8 @@ def _statuses(verdicts: DataFrame, series: DataFrame, analysis: Analysis) -> Dat
     return findings.withColumn("status", status).select(verdicts.columns)
 
 
-def _publish(
-    panel: DataFrame,
-    series: DataFrame,
-    run: Run,
-    by: Keys,
-    analysis: Analysis,
-    summarize: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Write all results, given the panel's checkpointed `actor_series`, and return the stored summary."""
+def _publish(panel: DataFrame, series: DataFrame, run: Run, by: Keys, analysis: Analysis) -> DataFrame:
+    """Write all results, given the panel's checkpointed `actor_series`, and return each market's headline figures."""
     parts = run_together(
         run.spark,
         lambda: _write_quarters(panel, run, by),
@@ -135,14 +128,13 @@ def _publish(
     tables = reduce(operator.or_, parts)
     results = MarketResults(**{field.name: tables[field.name] for field in fields(MarketResults)})
     columns = analysis.anchors.feature_columns
-    summary, *_ = run_together(
+    run_together(
         run.spark,
-        lambda: run.write("summary", summarize(_headlines(tables, by, analysis.anchors.end))),
         lambda: run.write("shap_importance", explain_segments(tables["segments"], by=by, columns=columns)),
         lambda: write_documents(document_entries(results, by=by, columns=columns), run, by),
         lambda: _describe_segments(tables, run, by, analysis),
     )
-    return summary
+    return _headlines(tables, by, analysis.anchors.end)
 
 
 def _write_quarters(panel: DataFrame, run: Run, by: Keys) -> Tables:

@@ -109,6 +109,21 @@ LEFT JOIN usable q ON q.market_id = n.market_id AND q.actor = n.actor AND q.plac
 LEFT JOIN usable y ON y.market_id = n.market_id AND y.actor = n.actor AND y.place = n.place - 4"""
 
 
+def unit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures a hundred times off their series, which were probably reported in the wrong unit."""
+    return trend.unit_errors(read_panel(spark, data_dir))
+
+
+UNIT_ERRORS_SQL = f"""WITH {USABLE_FIGURES_CTE}, compared AS (
+    SELECT *, median(subscribers) OVER s AS typical, count(*) OVER s AS n_figures,
+           lag(subscribers) OVER (s ORDER BY quarter) AS earlier, lead(subscribers) OVER (s ORDER BY quarter) AS later
+    FROM usable WHERE subscribers > 0 WINDOW s AS (PARTITION BY market_id, actor)
+)
+SELECT market_id, actor, quarter, subscribers, typical, round(log10(subscribers / typical))::INT AS power_of_ten
+FROM (SELECT *, unnest([typical, earlier, later]) AS other FROM compared WHERE n_figures >= 3)
+GROUP BY ALL HAVING bool_and(subscribers >= 100 * other OR other >= 100.0 * subscribers)"""
+
+
 def entries_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actors that launch, return, pause or exit, counted per market and quarter."""
     return trend.entries_exits(read_panel(spark, data_dir))

@@ -49,7 +49,7 @@ class _Versions:
 
     def _is_replay(self, batch_id: int | None) -> bool:
         """Spark only ever replays the last micro-batch."""
-        return self.exists and self.names[-1].split("-")[2] == f"batch{batch_id}"
+        return batch_id is not None and self.exists and self.names[-1].split("-")[2] == f"batch{batch_id}"
 
     @contextmanager
     def committing(self, kind: str, batch_id: int | None = None) -> Iterator[str]:

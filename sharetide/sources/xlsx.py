@@ -12,6 +12,7 @@ import string
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import lru_cache, reduce
 from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -103,28 +104,32 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
                 element.clear()
 
 
-def _joined_runs(text: Element) -> str:
+def _joined_runs(item: Element) -> str:
     """The text of a string item: plain, or its formatted runs joined. Phonetic guides are not part of it."""
-    namespace = text.tag.removesuffix(_local(text.tag))
-    joined = "".join(run.findtext(f"{namespace}t", "") for run in (text, *text.findall(f"{namespace}r")))
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), joined)
+    namespace = item.tag.rpartition("}")[0]
+    text = item.findtext(namespace + "}t", "")
+    for run in item.findall(namespace + "}r"):
+        text += run.findtext(namespace + "}t", "")
+    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
+
+
+@lru_cache(maxsize=1024)
+def _column_number(letters: str) -> int:
+    return reduce(lambda number, letter: 26 * number + ord(letter) - ord("A") + 1, letters, 0)
 
 
 def _cells(row: Element, strings: list[str]) -> dict[int, Cell]:
     """The cells of a row that are not blank, by column number."""
     namespace = row.tag.removesuffix("row")
+    value_tag, inline_tag = namespace + "v", namespace + "is"
     cells, column = {}, 0
-    for cell in row.findall(f"{namespace}c"):
-        letters = cell.get("r", "").rstrip(string.digits)
-        column = 0 if letters else column + 1
-        for letter in letters:
-            column = column * 26 + ord(letter) - ord("A") + 1
-
-        kind, stored = cell.get("t", "n"), cell.findtext(f"{namespace}v")
-        if kind == "inlineStr" and (inline := cell.find(f"{namespace}is")) is not None:
-            stored = _joined_runs(inline)
-        elif kind == "s" and stored:
+    for cell in row.findall(namespace + "c"):
+        column = _column_number(cell.get("r", "").rstrip(string.digits)) or column + 1
+        kind, stored = cell.get("t", "n"), cell.findtext(value_tag)
+        if kind == "s" and stored:
             stored = strings[int(stored)]
+        elif kind == "inlineStr" and (inline := cell.find(inline_tag)) is not None:
+            stored = _joined_runs(inline)
         elif kind == "d" and stored:
             stored = stored.partition("T")[0]
         if stored:

@@ -18,7 +18,9 @@ from sharetide import (
     Anchors,
     DataQualityError,
     actor_features,
+    cluster_actors,
     concentration,
+    explain_segments,
     market_summary,
     momentum,
     net_adds,
@@ -29,9 +31,10 @@ from sharetide.operators.cohort import market_bridge, two_period_cohort, volume_
 from sharetide.operators.features import feature_exclusions
 from sharetide.operators.quality import actor_coverage, actor_name_variants
 from sharetide.operators.reshape import panel_pivot
-from sharetide.operators.trend import steepest_deceleration
+from sharetide.operators.trend import steepest_deceleration, unit_errors
 from sharetide.plans.ingest import quarantine_repeated_keys
 from sharetide.queries import geography
+from sharetide.runtime import checkpoint
 from sharetide.sources.store import current_run
 from sharetide.sources.tables import read_panel
 from tests.compare import assert_same_rows, open_tables
@@ -40,6 +43,10 @@ from tests.panels import QUARTERS, frame, panel_of
 COMPARED = ["2021Q4", "2022Q4"]
 
 
+def explained(panel):
+    return explain_segments(cluster_actors(actor_features(panel)))
+
+
 def test_quality_report(six_actors):
     assert_same_rows(qc_report(six_actors), [(1, 51, 7, 0, 0, 8, ",".join(QUARTERS), 6, 1, 0)])
     assert_same_rows(actor_coverage(six_actors).where("coverage != 'full'").select("actor", "n_rows"), [("Partial", 3)])
@@ -65,6 +72,18 @@ def test_a_short_series_has_no_steepest_deceleration(spark):
     assert steepest_deceleration(market_summary(panel_of(spark, {"A": [100, 110, 120, 130, 140]}))).isEmpty()
 
 
+def test_unit_errors_are_told_from_steep_growth_and_lasting_jumps(spark):
+    series = {
+        "Spike": [500, 510, 5_200_000, 530],
+        "In thousands": [48_000, 50_000, 51],
+        "Steep": [1, 20, 400, 8000, 160_000],
+        "Merged": [5, 5, 5, 9000, 9000],
+        "Too short": [1, 1000],
+    }
+    found = unit_errors(panel_of(spark, series)).drop("market_id")
+    assert_same_rows(found, [("Spike", "2021Q3", 5_200_000, 520.0, 4), ("In thousands", "2021Q3", 51, 48_000.0, -3)])
+
+
 @pytest.mark.parametrize(
     ("figures", "expected"),
     [
@@ -133,6 +152,12 @@ def test_other_anchors_and_market_columns(spark):
     assert_same_rows(features, [(1, "paid", "A", 2.0, 0.5, 0.32, -0.18)])
 
 
+@pytest.mark.parametrize("analysis", [qc_report, market_summary, concentration, net_adds, share_shift, explained])
+def test_a_single_market_can_be_named_by_a_constant(six_actors, analysis):
+    constant = checkpoint(six_actors).withColumn("market_id", F.lit(1))
+    assert_same_rows(analysis(constant), analysis(six_actors))
+
+
 STRICT_ANALYSES = [net_adds, share_shift, two_period_cohort, actor_features]
 
 

@@ -126,7 +126,7 @@ def test_each_workbook_gets_the_first_verdict_that_applies(spark):
         (workbook({"Data": [HEADERS, row, row, ["B", None, None, "2021-01-05", -2]]}), "ok", None, 3, 0, 0),
     ]
     verdicts = validate_workbooks(extract_sheets(deliveries(spark, *[case[0] for case in cases])))
-    assert_same_rows(verdicts, [(i, *case[1:]) for i, case in enumerate(cases)])
+    assert_same_rows(verdicts, [(i, f"file {i}.xlsx", datetime(2023, 1, 1), *case[1:]) for i, case in enumerate(cases)])
 
 
 def test_sound_workbooks_load_in_order_and_one_bad_row_refuses_a_workbook(spark, six_actors, tmp_path):
