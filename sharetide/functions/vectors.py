@@ -1,4 +1,8 @@
-"""Feature vectors, given as one column per dimension. The expressions are unrolled so that they stay in codegen."""
+"""Feature vectors, given as one column per dimension.
+
+The expressions are unrolled so that they stay in generated code. They are written as SQL because iterative jobs build
+them in every pass, and each operator on a Python ``Column`` costs several calls into the JVM.
+"""
 
 from __future__ import annotations
 
@@ -19,6 +23,11 @@ def add_up(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
+def for_each(template: str, columns: Sequence[str], separator: str = ", ") -> str:
+    """Repeat a piece of SQL with each of ``columns`` as ``{x}`` and its place as ``{i}``."""
+    return separator.join(template.format(x=f"`{name}`", i=i) for i, name in enumerate(columns))
+
+
 def uniform_hash(*columns: str) -> Column:
     """A number from 0 to 1 that looks random but depends only on ``columns``, so it is the same in every attempt."""
     return F.xxhash64(*columns) / 2.0**64 + 0.5
@@ -26,35 +35,38 @@ def uniform_hash(*columns: str) -> Column:
 
 def moments(columns: Sequence[str]) -> Column:
     """Aggregate: a struct of the row count ``n`` and arrays of each column's ``mean`` and population ``deviation``."""
-    return F.struct(
-        F.count("*").alias("n"),
-        F.array(*map(F.avg, columns)).alias("mean"),
-        F.array(*map(F.stddev_pop, columns)).alias("deviation"),
-    )
+    means, deviations = for_each("avg({x})", columns), for_each("stddev_pop({x})", columns)
+    return F.expr(f"struct(count(*) AS n, array({means}) AS mean, array({deviations}) AS deviation)")
 
 
 def z_scores(columns: Sequence[str], scale: str) -> dict[str, Column]:
     """``z_<column>`` for each of ``columns``, by the `moments` in the column ``scale``. A constant column gives 0."""
-    mean, deviation = F.col(scale)["mean"], F.col(scale)["deviation"]
-    return {
-        f"z_{name}": F.when(deviation[i] >= SMALLEST_DEVIATION, (F.col(name) - mean[i]) / deviation[i]).otherwise(0.0)
-        for i, name in enumerate(columns)
-    }
+
+    def z_score(i: int, name: str) -> Column:
+        mean, deviation = f"{scale}.mean[{i}]", f"{scale}.deviation[{i}]"
+        return F.expr(f"if({deviation} >= {SMALLEST_DEVIATION}, (`{name}` - {mean}) / {deviation}, 0d)")
+
+    return {f"z_{name}": z_score(i, name) for i, name in enumerate(columns)}
+
+
+def _squared_distance(columns: Sequence[str], centre: str) -> str:
+    gap = f"({{x}} - get({centre}, {{i}}))"
+    return for_each(f"{gap} * {gap}", columns, " + ")
 
 
-def squared_distance(columns: Sequence[str], centre: Column) -> Column:
-    """Squared Euclidean distance from the row to an array of coordinates."""
-    gaps = [F.col(name) - F.get(centre, i) for i, name in enumerate(columns)]
-    return add_up(gap * gap for gap in gaps)
+def distance(columns: Sequence[str], centre: str) -> Column:
+    """Euclidean distance from the row to the array of coordinates in the column ``centre``."""
+    return F.expr(f"sqrt({_squared_distance(columns, centre)})")
 
 
-def squared_distances(columns: Sequence[str], centres: Column, most_centres: int) -> Column:
-    """An array of the `squared_distance` to each of an array of centres, perhaps padded with nulls."""
+def squared_distances(columns: Sequence[str], centres: str, most_centres: int) -> Column:
+    """An array of the squared `distance` to each element of the column ``centres``, perhaps padded with nulls."""
     if most_centres > _MOST_UNROLLED_CENTRES:
-        return F.transform(centres, lambda centre: squared_distance(columns, centre))
-    return F.array(*[squared_distance(columns, F.get(centres, j)) for j in range(most_centres)])
+        return F.expr(f"transform({centres}, _centre -> {_squared_distance(columns, '_centre')})")
+    unrolled = [_squared_distance(columns, f"get({centres}, {j})") for j in range(most_centres)]
+    return F.expr(f"array({', '.join(unrolled)})")
 
 
 def argmin(values: str) -> Column:
     """The place, from 0, of the smallest element of an array. The first wins a tie."""
-    return (F.array_position(values, F.array_min(values)) - 1).cast("int")
+    return F.expr(f"int(array_position({values}, array_min({values})) - 1)")

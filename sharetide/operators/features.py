@@ -34,6 +34,7 @@ def feature_exclusions(panel: DataFrame, *, by: Keys = MARKET, anchors: Anchors
 
 
 def exclusions_from_series(series: DataFrame, by: Keys, anchors: Anchors) -> DataFrame:
+    """`feature_exclusions` from an `actor_series` with the same ``anchors``."""
     reason = F.when(F.size(absent_quarters(anchors.quarters)) > 0, "missing_anchor").otherwise(_own_fault())
     return series.select(*by, "actor", reason.alias("reason")).where(F.isnotnull("reason"))
 
@@ -90,6 +91,7 @@ def actor_features(
 def features_from_series(
     series: DataFrame, by: Keys, anchors: Anchors, bounds: tuple[float, float] = GROWTH_BOUNDS
 ) -> DataFrame:
+    """`actor_features` from an `actor_series` with the same ``anchors``."""
     features = with_features(_rates_from_series(series, by, anchors), anchors=anchors, bounds=bounds)
     return features.select(*by, "actor", *anchors.feature_columns)
 

@@ -21,6 +21,7 @@ from sharetide.kernels.blocks import into_batches, into_blocks
 from sharetide.runtime import broadcast_rows, checkpoint, rows_per_task, scratch_folder, task_count
 
 _SAMPLED_ROWS_PER_TASK = 100
+_POINTS_WORTH_A_TASK = 5_000
 
 
 class Measured(NamedTuple):
@@ -29,6 +30,10 @@ class Measured(NamedTuple):
     rows: DataFrame
     n_rows: int | None
 
+    def times(self, parts: int) -> int | None:
+        """The number of tasks if every row is worth ``parts`` of them."""
+        return None if self.n_rows is None else self.n_rows * parts
+
 
 def measured(lookup: DataFrame) -> Measured:
     """Compute a lookup ahead of its joins, so that a small one is broadcast and spares the other side its shuffle.
@@ -56,11 +61,11 @@ def attach(rows: DataFrame, lookup: DataFrame | Measured, keys: Keys, how: str =
     if isinstance(lookup, Measured):
         lookup = lookup.rows if lookup.n_rows is None else F.broadcast(lookup.rows)
     renamed = {key: f"_lookup_{key}" for key in keys}
-    seed = F.lit(zlib.crc32(" ".join([how, *rows.columns, *lookup.columns]).encode()))
-    alike_typed = [F.col(renamed[key]).try_cast(rows.schema[key].dataType) for key in keys]
-    same_group = [F.col(key).eqNullSafe(F.col(renamed[key])) for key in keys]
-    same_hash = F.hash(seed, *keys) == F.hash(seed, *alike_typed)
-    return rows.join(lookup.withColumnsRenamed(renamed), [*same_group, same_hash], how).drop(*renamed.values())
+    seed = zlib.crc32(" ".join([how, *rows.columns, *lookup.columns]).encode())
+    ours = ", ".join(f"`{key}`" for key in keys)
+    theirs = ", ".join(f"try_cast(`{renamed[key]}` AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+    tests = [*(f"`{key}` <=> `{renamed[key]}`" for key in keys), f"hash({seed}, {ours}) = hash({seed}, {theirs})"]
+    return rows.join(lookup.withColumnsRenamed(renamed), F.expr(" AND ".join(tests)), how).drop(*renamed.values())
 
 
 def hot_keys(rows: DataFrame, keys: Keys) -> Measured:
@@ -107,18 +112,36 @@ def split_by_size(
     return attach(rows, large, keys, "anti"), attach(rows, large, keys, "semi")
 
 
-def in_tasks(rows: DataFrame, keys: Keys, compute: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
+def in_tasks(
+    rows: DataFrame,
+    keys: Keys,
+    compute: Callable[[pa.Table], pa.Table],
+    schema: StructType,
+    *,
+    part: str | None = None,
+    worth: int | None = None,
+) -> DataFrame:
     """Run ``compute`` on each group as one Arrow table. The caller must have bounded the size of the groups.
 
     This is ``applyInArrow``, except that many groups share a batch on their way to Python and back. A typical market
     has so few actors that a stream of its own would cost more than its model.
+
+    ``part`` names a column of consecutive numbers that divides each group further; the parts of a group are dealt
+    out to different tasks. ``worth`` is as in `task_count`.
     """
+    block = [*keys, part] if part else list(keys)
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return into_batches(map(compute, into_blocks(batches, keys)))
+        return into_batches(map(compute, into_blocks(batches, block)))
+
+    n_tasks = task_count(rows.sparkSession, worth)
+    task = F.pmod(F.hash(*keys).cast("long") + (F.col(part) if part else 0), F.lit(n_tasks)).cast("int")
+    return rows.repartitionById(n_tasks, task).sortWithinPartitions(*block).mapInArrow(per_partition, schema)
+
 
-    grouped = rows.repartition(task_count(rows.sparkSession), *keys).sortWithinPartitions(*keys)
-    return grouped.mapInArrow(per_partition, schema)
+def tasks_worth(points: DataFrame) -> int:
+    """How many tasks it is worth starting for numeric work on checkpointed ``points``."""
+    return points.count() // _POINTS_WORTH_A_TASK
 
 
 def schema_with(rows: DataFrame, columns: Sequence[str], further: str) -> StructType:

@@ -64,6 +64,7 @@ def waterfall_steps(
 
 
 def waterfall_from_actors(actors: DataFrame, by: Keys, top: int, *, sized_by: DataFrame) -> DataFrame:
+    """`waterfall_steps` from `compared_actors`. ``sized_by`` has at least a row for each cohort actor."""
     totals = cohort_totals(actors, by).select(*by, (F.col("end_total") - F.col("start_total")).alias("net_adds"))
     return _ledger_with_levels(cohort_members(actors, by), totals, by, top, sized_by)
 
@@ -134,6 +135,7 @@ def share_shift(
 
 
 def shift_from_actors(actors: DataFrame, by: Keys, top: int) -> DataFrame:
+    """`share_shift` from `compared_actors`."""
     largest = (
         _largest_actors(actors, by, top)
         .groupBy(*by)
@@ -171,6 +173,7 @@ def share_tiles(
 
 
 def tiles_from_actors(actors: DataFrame, by: Keys, top: int) -> DataFrame:
+    """`share_tiles` from `compared_actors`."""
     all_tiles = F.sum("end_value").over(Window.partitionBy(*by))
     return (
         _largest_actors(actors, by, top)

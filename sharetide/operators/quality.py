@@ -37,6 +37,7 @@ def actor_coverage(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
 
 
 def coverage_from_series(series: DataFrame, by: Keys) -> DataFrame:
+    """`actor_coverage` from an `actor_series`."""
     hidden_gap = (_coverage() != "partial") & (F.col("n_quarters") < F.col("market_quarters"))
     return series.select(
         *by,
@@ -55,6 +56,7 @@ def qc_report(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
 
 
 def qc_from_series(series: DataFrame, by: Keys) -> DataFrame:
+    """`qc_report` from an `actor_series`."""
     return (
         series.withColumn("quarters", F.array_join("quarters", ","))
         .groupBy(*by, "market_quarters", "quarters")
@@ -121,6 +123,7 @@ def analysis_readiness(panel: DataFrame, *, by: Keys = MARKET, anchors: Anchors
 
 
 def readiness_from_series(series: DataFrame, by: Keys, anchors: Anchors) -> DataFrame:
+    """`analysis_readiness` from an `actor_series` with the same ``anchors``."""
     repeated = (F.col("start_rows") > 1).cast("int") + (F.col("end_rows") > 1).cast("int")
     findings = series.groupBy(*by, F.array_join(absent_quarters(anchors.quarters), ",").alias("missing_anchors")).agg(
         F.sum(repeated).alias("ledger_duplicates"),
@@ -172,9 +175,11 @@ def require_none(offenders: DataFrame, problem: str) -> None:
 
 
 def require_unique_keys(panel: DataFrame, *, by: Keys = MARKET) -> None:
+    """Raise if any market, actor and quarter has several rows."""
     require_none(duplicate_keys(panel, by=by).select(*by, "actor", "quarter", "copies"), "The panel repeats keys")
 
 
 def require_quarters(panel: DataFrame, quarters: Sequence[str], *, by: Keys = MARKET) -> None:
+    """Raise if any market has no row in one of ``quarters``."""
     lacking = market_calendars(panel, by=by).select(*by, absent_quarters(quarters).alias("absent"))
     require_none(lacking.where(F.size("absent") > 0), "Markets lack quarters that the analysis needs")

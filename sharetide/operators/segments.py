@@ -117,8 +117,8 @@ def _nearest_segment(points: DataFrame, centres: Centres, dims: Sequence[str]) -
     """Add the ``segment`` of the nearest centre, the lowest on ties, and its ``distance``. No centres give no rows."""
     if not centres:
         return points.limit(0).withColumns({"segment": F.col("given_segment"), "distance": F.lit(0.0)})
-    gaps = squared_distances(dims, F.lit(list(centres.values())), len(centres))
-    return points.withColumn("_gaps", gaps).withColumns(
+    with_centres = points.withColumn("_centres", F.lit(list(centres.values())))
+    return with_centres.withColumn("_gaps", squared_distances(dims, "_centres", len(centres))).withColumns(
         {"segment": F.lit(list(centres))[argmin("_gaps")], "distance": F.sqrt(F.array_min("_gaps"))}
     )
 

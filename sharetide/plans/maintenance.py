@@ -48,7 +48,7 @@ class RevisedPanel:
 
 def _update_log(spark: SparkSession, folder: str) -> Log:
     """The winning updates of every batch so far. Withdrawals stay in it, so that no older update can undo them."""
-    return Log(spark, f"{folder}/updates")
+    return Log(spark, f"{folder}/updates", fold=winning_updates)
 
 
 def _scan_filter(touched: DataFrame) -> Column:

@@ -21,10 +21,12 @@ def screened_panel(spark: SparkSession, data_dir: str, quarters: Sequence[str] |
 
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of every fully observed actor in the panel."""
     return actor_features(read_panel(spark, data_dir))
 
 
 def analyst_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments that analysts gave to the panel's actors by hand."""
     return read_table(spark, data_dir, "segment_labels")
 
 

@@ -9,7 +9,7 @@ One job at a time may write to a path.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial, reduce
 
@@ -51,6 +51,9 @@ class _Versions:
         """Spark only ever replays the last micro-batch."""
         return batch_id is not None and self.exists and self.names[-1].split("-")[2] == f"batch{batch_id}"
 
+    def _has_piled_up(self) -> bool:
+        return self.exists and len(self.live_folders()) > _MOST_CHANGES
+
     @contextmanager
     def committing(self, kind: str, batch_id: int | None = None) -> Iterator[str]:
         origin = "run" if batch_id is None else f"batch{batch_id}"
@@ -60,6 +63,10 @@ class _Versions:
         self._files.create(self._hadoop_path(f"{self.path}/_commits/{name}"), False).close()
         self.names.append(name)
 
+    def _commit(self, kind: str, rows: DataFrame, batch_id: int | None = None) -> None:
+        with self.committing(kind, batch_id) as folder:
+            self._write(rows, folder, "rows")
+
     def _write(self, rows: DataFrame, folder: str, part: str) -> None:
         rows.write.parquet(f"{folder}/{part}")
         self._schemas[part] = rows.schema
@@ -72,13 +79,22 @@ class _Versions:
 
 
 class Log(_Versions):
-    """A table that is only appended to."""
+    """A table that is only appended to.
+
+    A log that is read again and again can be given a ``fold``, which reduces rows to those that still matter. Once
+    enough appends have piled up, they are replaced by one folded version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        super().__init__(spark, path)
+        self._fold = fold
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add ``rows``, unless this micro-batch already did, and return them as stored."""
         if not self._is_replay(batch_id):
-            with self.committing(_CHANGE, batch_id) as folder:
-                self._write(rows, folder, "rows")
+            if self._fold and self._has_piled_up():
+                self._commit(_FULL, self._fold(self.read()))
+            self._commit(_CHANGE, rows, batch_id)
         return self._read(self.live_folders()[-1:], "rows")
 
     def read(self) -> DataFrame:
@@ -89,8 +105,8 @@ class KeyedTable(_Versions):
     """A table in which the rows of some keys can be replaced without rewriting the others."""
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        with self.committing(_FULL, batch_id) as folder:
-            self._write(rows, folder, "rows")
+        """Let ``rows`` take the place of the whole table."""
+        self._commit(_FULL, rows, batch_id)
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch_id: int | None = None) -> None:
         """Let ``rows`` take the place of all rows that match a row of ``keys``, unless this micro-batch already did.
@@ -105,7 +121,7 @@ class KeyedTable(_Versions):
         with self.committing(_CHANGE, batch_id) as folder:
             parts = {"keys": keys, "rows": rows}
             run_together(self.spark, *[partial(self._write, frame, folder, part) for part, frame in parts.items()])
-        if len(self.live_folders()) > _MOST_CHANGES:
+        if self._has_piled_up():
             self.overwrite(self.read(), batch_id)
 
     def read(self) -> DataFrame:

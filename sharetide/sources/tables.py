@@ -34,6 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored panel: subscribers per market, actor and quarter."""
     return read_table(spark, data_dir, "subscriber_panel")
 
 

@@ -1,4 +1,4 @@
-"""Read, judge and tidy delivered xlsx workbooks. Each workbook is the export of one market.
+"""Read, check and tidy delivered xlsx workbooks. Each workbook is the export of one market.
 
 A table of deliveries has ``workbook_id``, ``file_name``, ``received_at`` and the file as ``content``. A compressed
 sheet cannot be split, so the unit of parallelism is the file, which the format limits to about a million rows.
@@ -174,6 +174,7 @@ def validate_workbooks(sheets: DataFrame) -> DataFrame:
 
 
 def refused_workbooks(verdicts: DataFrame) -> DataFrame:
+    """The verdicts other than ``ok``."""
     return verdicts.where(F.col("status") != "ok")
 
 

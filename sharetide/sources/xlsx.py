@@ -1,6 +1,6 @@
 """Pull the cells under a few headers out of one sheet of an xlsx file (ECMA-376), as the text that the file stores.
 
-Turning that text into dates and numbers, and judging it, is left to Spark in `sharetide.sources.workbooks`.
+Turning that text into dates and numbers, and checking it, is left to Spark in `sharetide.sources.workbooks`.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ import string
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
-from functools import lru_cache, reduce
 from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -113,9 +112,11 @@ def _joined_runs(item: Element) -> str:
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
-@lru_cache(maxsize=1024)
 def _column_number(letters: str) -> int:
-    return reduce(lambda number, letter: 26 * number + ord(letter) - ord("A") + 1, letters, 0)
+    number = 0
+    for letter in letters:
+        number = 26 * number + ord(letter) - ord("A") + 1
+    return number
 
 
 def _cells(row: Element, strings: list[str]) -> dict[int, Cell]:

@@ -26,7 +26,7 @@ from sharetide.streaming.job import StreamingJob, writer
 def keep_latest_figures(updates: DataFrame, folder: str, *, every: str | None = None) -> StreamingJob:
     """Keep the table ``figures`` current: the winning version of every updated key, and its number of versions."""
     key = [*MARKET, "actor", "quarter"]
-    versions = Log(updates.sparkSession, f"{folder}/versions")
+    versions = Log(updates.sparkSession, f"{folder}/versions", fold=lambda rows: rows.distinct())
     figures = KeyedTable(updates.sparkSession, f"{folder}/figures")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from sharetide.runtime import CHECKPOINT_DIR, scratch_folder, shared_folder
+from sharetide.runtime import CHECKPOINT_DIR, checkpoint, scratch_folder, shared_folder
 from sharetide.sources.store import KeyedTable, Log, current_run, publishing, superseded_folders
 from tests.compare import assert_same_rows
 from tests.panels import frame, settings
@@ -40,6 +40,14 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     assert_same_rows(Log(spark, tmp_path).read(), [(0,), (1,)])
 
 
+def test_a_long_log_is_folded_and_still_knows_its_last_batch(spark, tmp_path):
+    for batch_id in [*range(18), 17]:
+        log = Log(spark, tmp_path, fold=lambda rows: rows.distinct())
+        stored = log.append(spark.range(batch_id % 2, batch_id % 2 + 1, 1, 1), batch_id)
+    assert (len(log.live_folders()), stored.collect()) == (2, [(1,)])
+    assert_same_rows(log.read(), [(0,), (1,), (1,)])
+
+
 def test_replacing_keys_leaves_the_other_rows_in_their_files(spark, tmp_path):
     table = KeyedTable(spark, tmp_path)
     table.overwrite(frame(spark, [("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)], SCHEMA))
@@ -71,10 +79,12 @@ def test_many_changes_are_folded_into_one_version(spark, tmp_path):
 
 
 def test_scratch_output_goes_to_the_folder_that_the_session_names(spark, tmp_path):
-    shared_folder(spark)
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {CHECKPOINT_DIR: tmp_path}):
             assert scratch_folder(spark, "job").startswith(f"{tmp_path}/")
+            kept = checkpoint(spark.range(3))
+            assert any(tmp_path.rglob("part-*"))
+            assert kept.count() == 3
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
