@@ -63,15 +63,16 @@ def mix_sources(
     *,
     epochs: float = 1.0,
     seed: int = 0,
+    annotate: bool = True,
     id_col: str = "doc_id",
     source_col: str = "source",
     text_col: str = "text",
 ) -> DataFrame:
     """The mix in globally shuffled order: the rows of ``docs``, each as often as was drawn for it, possibly never.
 
-    Adds ``copy`` (from 0) and ``shuffle_key`` (the sort key), replacing columns of those names. The expected volume
-    of each source is as in `repetition_rates`. The draw depends on ``seed``, id, source and whole text, any of which
-    may be null, so repeated rows get equal counts. An empty table gives an empty mix.
+    ``annotate`` adds ``copy`` (from 0) and ``shuffle_key`` (the sort key), replacing columns of those names. The
+    expected volume of each source is as in `repetition_rates`. The draw depends on ``seed``, id, source and whole
+    text, any of which may be null, so repeated rows get equal counts. An empty table gives an empty mix.
     """
     rates = repetition_rates(docs, weights, epochs=epochs, source_col=source_col, text_col=text_col)
     tables = stage(_distributions(rates.where(F.col("rate") > 0)), "mix-distributions", rate=F.max("rate"))
@@ -89,7 +90,8 @@ def mix_sources(
     last = F.least(F.col("first") + _COPIES_PER_ROW, F.col("n")) - 1
     copies = runs.select("row", "draw", F.explode(F.sequence("first", last)).alias("copy"))
     shuffled = in_hash_order(copies.select("row", "copy", F.xxhash64("draw", "copy").alias("key")), "key")
-    return unpacked(shuffled, "row", copy=F.col("copy"), shuffle_key=F.col("key"))
+    added = {"copy": F.col("copy"), "shuffle_key": F.col("key")} if annotate else {}
+    return unpacked(shuffled, "row", **added)
 
 
 def _distributions(rates: DataFrame) -> DataFrame:

@@ -8,12 +8,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharetide.llm.decontamination import with_benchmark_matches
 from sharetide.llm.exact_dedup import exact_duplicates
+from sharetide.llm.html_templates import extract_main_text
+from sharetide.llm.jaccard_join import jaccard_join
+from sharetide.llm.licenses import scan_licenses
 from sharetide.llm.mixing import mix_sources, tempered
+from sharetide.llm.pii import DISCOVERED, SEED_KINDS, find_pii
 from sharetide.llm.token_records import read_token_records, write_token_records
+from sharetide.llm.toxicity import ToxicityModel, train_toxicity
 from sharetide.llm.warc import read_warc, write_warc
 from sharetide.runtime import scratch_folder
 from sharetide.sources.tables import table_path
@@ -48,6 +54,66 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded_digests(read_table(spark, data_dir, "documents")).drop("folder")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, which ones, and how closely at most."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    matches = F.col("benchmark_matches")
+    return with_benchmark_matches(docs, read_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        (F.size(matches) > 0).alias("contaminated"),
+        F.size(matches).cast("long").alias("n_items"),
+        F.array_join(matches["item_id"].cast("array<string>"), ",").alias("item_ids"),
+        F.coalesce(F.array_max(matches["similarity"]), F.lit(0.0)).alias("similarity"),
+    )
+
+
+SIMILAR_DOCUMENTS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    FROM worded WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other
+    FROM (FROM shingles JOIN sizes USING (doc_id)) a JOIN (FROM shingles JOIN sizes USING (doc_id)) b USING (shingle)
+    WHERE a.doc_id <> b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))
+), reach AS (
+    SELECT doc_id, doc_id AS reached FROM sizes UNION SELECT doc_id, other FROM reach JOIN links ON reached = one
+)
+SELECT doc_id, n AS n_shingles, min(reached) AS component_id, (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
+"""
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and how many documents are directly similar to it."""
+    return jaccard_join(read_table(spark, data_dir, "documents")).drop("kept", "text_hash")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the number of checked spans of each kind and their digest, and all spans as kind:start:end."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter("pii", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_pii(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(number_of, SEED_KINDS),
+        F.sha2(listed(F.filter("pii", lambda span: span["kind"] != DISCOVERED)), 256).alias("base_sha256"),
+        listed(F.col("pii")).alias("spans"),
+    )
+
+
 def warc_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages and describe each record as it is read back."""
     folder = scratch_folder(spark, "warc")
@@ -55,11 +121,52 @@ def warc_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_warc(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document where licence phrases stand, their labels, and those together with the matching templates'."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return scanned.select("doc_id", "licenses.*").select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"),
+        F.array_max("phrases.word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("phrases.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch of the corpus under `SOURCE_WEIGHTS`."""
     return mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
 
 
+def is_held_out() -> Column:
+    """A fifth of all ids, whose labels are kept from training so that a model can be judged on them."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on the toxic rows that aren't held out. The other labels there only tell the toxic share of the corpus."""
+    known = labels.select("doc_id", "toxic").dropna().where(~is_held_out())
+    toxic = F.col("toxic") == 1
+    prior = known.agg(F.avg(toxic.cast("double"))).first()[0] or 0.0
+    return train_toxicity(docs, known.where(toxic).select("doc_id"), prior)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, and whether its label was kept from training."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity_model(docs, read_table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as plain text."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 EXACT_COPIES_SQL = r"""
 WITH texts AS (
     SELECT doc_id, length(coalesce(text, '')) AS n_chars,
