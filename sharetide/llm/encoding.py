@@ -5,17 +5,20 @@ from __future__ import annotations
 import json
 import string
 from array import array
-from functools import cached_property
+from collections.abc import Callable
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from sharetide.llm.words import utf8
+from sharetide.llm.words import hash_strings, utf8
 
-_MOST_CACHED_WORDS = 1_000_000
+_CACHE_SLOTS = 1 << 23
+_CACHE_BYTES = 48 << 20
 _LONGEST_CACHED_WORD = 48
-_WORDS_PER_CALL = 4_096
+_PER_CALL = 1_024
 _STOPS = ".,;:!?"
 
 
@@ -30,27 +33,69 @@ _IS_STOP = _byte_set(_STOPS.encode())
 _MAY_BE_BLANK = _byte_set(b"\x80\x81\x9a\xa0\xc2")
 
 
+class _Pool:
+    """Byte strings that are appended to fixed buffers. Entry 0 is the empty string."""
+
+    def __init__(self) -> None:
+        self._data, self._offsets = np.empty(_CACHE_BYTES // 2, np.uint8), np.zeros(_CACHE_SLOTS // 4, np.int32)
+        self.size = 1
+
+    def has_room(self, values: pa.Array) -> bool:
+        n_bytes = self._offsets[self.size] + values.nbytes
+        return self.size + len(values) < len(self._offsets) and n_bytes <= len(self._data)
+
+    def append(self, values: pa.Array) -> None:
+        (data, offsets), used = utf8(values), self._offsets[self.size]
+        self._data[used : used + len(data)] = np.frombuffer(data, np.uint8)
+        self._offsets[self.size : self.size + len(offsets)] = used + offsets
+        self.size += len(values)
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.size, buffers).take(entries)
+
+
+class WordCache:
+    """A direct-mapped table from words to their ids, in flat buffers of under 100 MB. It starts over when full."""
+
+    def __init__(self) -> None:
+        self._clear()
+
+    def _clear(self) -> None:
+        self._slots, self._words, self._ids = np.zeros(_CACHE_SLOTS, np.int32), _Pool(), _Pool()
+
+    def look_up(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        slots = (hash_strings(words) % _CACHE_SLOTS).view(np.int64)
+        entries = self._slots[slots]
+        missed = pc.not_equal(self._words.take(entries), words)
+        new_words = words.filter(missed)
+        new_ids = compute(new_words)
+        ids = pc.replace_with_mask(self._ids.take(entries), missed, new_ids)
+
+        short = pc.less_equal(pc.binary_length(new_words), _LONGEST_CACHED_WORD)
+        new_words, new_ids = new_words.filter(short), new_ids.filter(short)
+        if self._words.has_room(new_words) and self._ids.has_room(new_ids):
+            self._slots[pa.array(slots).filter(missed).filter(short)] = self._words.size + np.arange(len(new_words))
+            self._words.append(new_words)
+            self._ids.append(new_ids)
+        else:
+            self._clear()
+        return ids
+
+
 class Encoder:
     """Gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
     A byte-level BPE tokenizer always starts a new token at a space that follows a non-blank character, and at a
-    punctuation mark that follows a letter. Texts are cut there, and the ids of the pieces are kept in ``known``. Any
-    other kind of tokenizer gets whole texts.
+    punctuation mark that follows a letter. Texts are cut there, and the ids of the pieces are remembered. Any other
+    kind of tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str, known: dict[bytes, bytes]) -> None:
-        self._definition, self._known = definition, known
-
-    @cached_property
-    def _by_word(self) -> bool:
-        return _splits_between_words(json.loads(self._definition))
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def __init__(self, definition: str) -> None:
+        self._by_word, self._cache = _splits_between_words(json.loads(definition)), WordCache()
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null ``texts`` end to end, and the offsets between the texts."""
@@ -63,25 +108,14 @@ class Encoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
 
-        packed = self._packed_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, ends = utf8(pa.array(packed, pa.binary()).take(pieces.indices))
+        packed = self._cache.look_up(pieces.dictionary, self._packed_ids)
+        ids, ends = utf8(packed.take(pieces.indices))
         return np.frombuffer(ids, np.uint32), ends[np.searchsorted(cuts, offsets)] // 4
 
-    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, pieces))
-        unknown = [i for i, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            texts = [pieces[i].decode(errors="replace") for i in places]
-            for i, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                packed[i] = array("I", encoding.ids).tobytes()
-                if len(pieces[i]) <= _LONGEST_CACHED_WORD:
-                    self._known[pieces[i]] = packed[i]
-        # Common words are met early, so the latest entries are the ones to give up.
-        if len(self._known) > _MOST_CACHED_WORDS:
-            for _ in range(len(self._known) - _MOST_CACHED_WORDS * 3 // 4):
-                self._known.popitem()
-        return packed
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
+        calls = (self._tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in batched(texts, _PER_CALL))
+        return pa.array([array("I", encoding.ids).tobytes() for call in calls for encoding in call], pa.binary())
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:

@@ -81,14 +81,15 @@ def write_token_records(
     folder = shards.new_folder(spark, out_dir)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     width = 2 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else 4
-    # A Python worker keeps a broadcast value between tasks, and with it the words that its encoders have seen.
-    vocabulary = spark.sparkContext.broadcast((definition, {}))
+    # A Python worker keeps a broadcast value between tasks, and with it the encoder and the words that it has seen.
+    per_worker = spark.sparkContext.broadcast({"definition": definition})
     end = end_id.to_bytes(width, "little")
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[shards.Record]:
-        encoder = Encoder(*vocabulary.value)
+        if "encoder" not in per_worker.value:
+            per_worker.value["encoder"] = Encoder(per_worker.value["definition"])
         for chunk in (batch[part] for batch in batches for part in chunk_bounds(batch["text"])):
-            ids, bounds = encoder.encode(chunk["text"])
+            ids, bounds = per_worker.value["encoder"].encode(chunk["text"])
             ids, bounds = ids.astype(f"<u{width}"), bounds.tolist()
             for doc_id, start, stop in zip(chunk["doc_id"].to_pylist(), bounds, bounds[1:]):
                 header = struct.pack(_HEADER, width, doc_id is not None, doc_id or 0)
