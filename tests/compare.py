@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from sharetide.sources.tables import SCHEMAS, table_path
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -38,10 +36,8 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of each input table in ``data_dir``."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
