@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -19,28 +20,46 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def running_sums(numbers: Column) -> Column:
-    """The inclusive prefix sums of an array, by doubling: n log n steps, where appending one by one takes n squared."""
+def accumulate(values: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """The running results of an associative function over an array, by default its prefix sums.
 
-    def doubled(sums: Column, level: Column) -> Column:
-        reach = F.pow(F.lit(2), level).cast("int")
-        return F.transform(sums, lambda value, i: value + F.coalesce(F.get(sums, i - reach), F.lit(0)))
+    Doubling takes n log n steps, where appending one result after the other would take n squared.
+    """
 
-    def scan(values: Column) -> Column:
-        last_level = F.floor(F.log2(F.greatest(F.size(values), F.lit(1))))
-        return F.aggregate(F.sequence(F.lit(0), last_level), values, doubled)
+    def doubled(so_far: Column, reach: Column) -> Column:
+        return F.transform(so_far, lambda x, i: F.when(i < reach, x).otherwise(combine(F.get(so_far, i - reach), x)))
 
-    return let(numbers, scan)
+    return let(values, lambda bound: F.aggregate(_powers_of_two(F.size(bound)), bound, doubled))
 
 
-def unpacked(rows: DataFrame, packed: str, **added: Column) -> DataFrame:
-    """The fields of the struct column ``packed``, then the ``added`` columns, which replace fields of their name.
+def count_at_most(ascending: Column, value: Column) -> Column:
+    """How many elements of a sorted array are at most ``value``, by binary search."""
+    return F.aggregate(
+        F.reverse(_powers_of_two(F.size(ascending))),
+        F.lit(0),
+        lambda n, step: F.when(F.get(ascending, n + step - 1) <= value, n + step).otherwise(n),
+    )
 
-    Operators carry a caller's row as one struct, so that no name in it can collide with their working columns.
-    """
-    names = [name for name in rows.schema[packed].dataType.names if name.lower() not in added]
-    kept = [F.col(packed).getField(name).alias(name) for name in names]
-    return rows.select(*kept, *[column.alias(name) for name, column in added.items()])
+
+def _powers_of_two(up_to: Column) -> Column:
+    exponents = F.sequence(F.lit(0), F.length(F.bin(F.greatest(up_to, F.lit(1)))) - 1)
+    return F.transform(exponents, lambda exponent: F.pow(F.lit(2), exponent).cast("int"))
+
+
+def carried(docs: DataFrame) -> list[str]:
+    """The names under which `with_working_columns` carries the columns of ``docs``."""
+    return [f"_{place}" for place in range(len(docs.columns))]
+
+
+def with_working_columns(docs: DataFrame, **working: Column) -> DataFrame:
+    """Add an operator's own columns, and rename the caller's so that no name can collide."""
+    return docs.select("*", *working.values()).toDF(*carried(docs), *working)
+
+
+def restored(rows: DataFrame, docs: DataFrame, **added: Column) -> DataFrame:
+    """The columns of ``docs`` that ``rows`` carry, then the ``added`` ones, which replace any of the same name."""
+    own = [F.col(alias).alias(name) for alias, name in zip(carried(docs), docs.columns) if name.lower() not in added]
+    return rows.select(*own, *[column.alias(name) for name, column in added.items()])
 
 
 def in_hash_order(rows: DataFrame, key: str) -> DataFrame:

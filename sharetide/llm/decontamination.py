@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sharetide.llm.columns import text_or_empty, unpacked
+from sharetide.llm.columns import restored, text_or_empty, with_working_columns
 from sharetide.llm.staging import stage
 from sharetide.llm.words import chunk_bounds, distinct, expand_ranges, folded_words, shingle_hashes, utf8
 from sharetide.operators.groups import attach
@@ -202,8 +202,8 @@ def with_benchmark_matches(
     punctuation. A null text or item, or one too short for a shingle, matches nothing. Each row is judged by its text
     alone, so ids and repeated rows don't matter, and repeated items count once. Either table may be empty.
     """
-    rows = docs.select(F.struct("*").alias("row"), text_or_empty(text_col).alias("text"))
-    return unpacked(_searched(rows, benchmark, matching, portion_bytes), "row", benchmark_matches=F.col("matches"))
+    rows = with_working_columns(docs, text=text_or_empty(text_col))
+    return restored(_searched(rows, benchmark, matching, portion_bytes), docs, benchmark_matches=F.col("matches"))
 
 
 def decontaminate(
@@ -215,8 +215,8 @@ def decontaminate(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, for which `with_benchmark_matches` finds nothing."""
-    rows = docs.select(F.struct("*").alias("row"), text_or_empty(text_col).alias("text"))
-    return _searched(rows, benchmark, matching, portion_bytes).where(F.size("matches") == 0).select("row.*")
+    rows = with_working_columns(docs, text=text_or_empty(text_col))
+    return restored(_searched(rows, benchmark, matching, portion_bytes).where(F.size("matches") == 0), docs)
 
 
 def _searched(rows: DataFrame, benchmark: DataFrame, matching: Matching, portion_bytes: int) -> DataFrame:

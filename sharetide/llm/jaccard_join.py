@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sharetide.llm.columns import text_or_empty
+from sharetide.llm.columns import carried, restored, text_or_empty, with_working_columns
 from sharetide.llm.components import connected_components
 from sharetide.llm.metric_join import join_regions, mass, task_mass
 from sharetide.llm.staging import common_values, stage, with_key_totals, with_sorted_key_totals
@@ -88,15 +88,14 @@ def drop_near_duplicates(
     key = ["doc_id", "text_hash"]
     fates = joined.groupBy(key).agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
     thinned = stage(fates.where("NOT all_stay").drop("all_stay"), "near-duplicates", n_tied=F.count_if("one_stays"))
-    rows = docs.select(
-        F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), F.xxhash64(text_or_empty(text_col)).alias(key[1])
-    )
+    rows = with_working_columns(docs, doc_id=F.col(id_col), text_hash=F.xxhash64(text_or_empty(text_col)))
     marked = attach(rows, thinned.lookup, key, "left")
-    kept = marked.where("one_stays IS NULL").select("row")
+    kept = marked.where("one_stays IS NULL").select(carried(docs))
     if thinned.totals["n_tied"]:
-        winners = marked.where("one_stays").groupBy(key).agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
-        kept = kept.union(winners.select("row"))
-    return kept.select("row.*")
+        row = F.struct(carried(docs))
+        winners = marked.where("one_stays").groupBy(key).agg(F.min_by(row, row.cast("string")).alias("row"))
+        kept = kept.union(winners.select("row.*"))
+    return restored(kept, docs)
 
 
 def _profile(width: int, similarity: Fraction) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from sharetide.llm.columns import text_or_empty, unpacked
+from sharetide.llm.columns import restored, text_or_empty, with_working_columns
 from sharetide.llm.license_notices import PHRASES, TEMPLATES
 from sharetide.llm.words import Words, alphanumeric_words, chunk_bounds, distinct
 
@@ -150,7 +150,7 @@ def scan_licenses(
     if sum(len(text) for _, text in (*templates, *phrases)) > _MOST_NOTICE_CHARACTERS:
         raise ValueError("These notices are too many to send to every task; scan for them in several calls")
     catalogue = _Catalogue(templates, phrases)
-    rows = docs.select(F.struct("*").alias("row"), text_or_empty(text_col).alias("text"))
+    rows = with_working_columns(docs, text=text_or_empty(text_col))
     index = _PrefixIndex(catalogue, _token_frequencies(rows.select("text"), catalogue), threshold)
     arrow_type = to_arrow_type(StructType.fromDDL(_FINDINGS))
 
@@ -178,7 +178,7 @@ def scan_licenses(
     labels = F.sort_array(F.array_union(found["phrases"]["label"], standing["label"]))
     best = F.when(F.size(found["phrases"]) > 0, 1.0).otherwise(F.array_max(found["blocks"]["containment"]))
     summarised = found.withField("labels", labels).withField("score", F.coalesce(best, F.lit(0.0)))
-    return unpacked(rows.withColumn("found", scan("text")), "row", licenses=summarised)
+    return restored(rows.withColumn("found", scan("text")), docs, licenses=summarised)
 
 
 def _token_frequencies(texts: DataFrame, catalogue: _Catalogue) -> dict[int, int]:

@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sharetide.llm.columns import in_hash_order, let, running_sums, text_or_empty, unpacked
+from sharetide.llm.columns import accumulate, in_hash_order, let, restored, text_or_empty, with_working_columns
 from sharetide.llm.staging import stage
 from sharetide.operators.groups import attach
 from sharetide.runtime import task_count
@@ -78,20 +78,20 @@ def mix_sources(
     tables = stage(_distributions(rates.where(F.col("rate") > 0)), "mix-distributions", rate=F.max("rate"))
     source = F.col(source_col).cast("string")
     draw = F.xxhash64(F.lit(seed), id_col, source, text_or_empty(text_col))
-    rows = docs.select(F.struct("*").alias("row"), source.alias("source"), draw.alias("draw"))
+    rows = with_working_columns(docs, source=source, draw=draw)
 
     uniform = F.shiftrightunsigned("draw", 11) / F.lit(2.0**53)
     n_copies = F.col("fewest") + F.size(F.filter("cumulative", lambda probability: probability <= uniform))
-    counted = attach(rows, tables.lookup, ["source"]).select("row", "draw", n_copies.alias("n")).where("n > 0")
+    counted = attach(rows, tables.lookup, ["source"]).withColumn("n", n_copies).where("n > 0")
     runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(_COPIES_PER_ROW))))
     if (tables.totals["rate"] or 0) > _COPIES_PER_ROW:
         # A tiny source with a large weight would otherwise be multiplied by the one task that reads it.
         runs = runs.repartition(task_count(docs.sparkSession), "draw", "first")
     last = F.least(F.col("first") + _COPIES_PER_ROW, F.col("n")) - 1
-    copies = runs.select("row", "draw", F.explode(F.sequence("first", last)).alias("copy"))
-    shuffled = in_hash_order(copies.select("row", "copy", F.xxhash64("draw", "copy").alias("key")), "key")
+    copies = runs.withColumn("copy", F.explode(F.sequence("first", last)))
+    shuffled = in_hash_order(copies.withColumn("key", F.xxhash64("draw", "copy")), "key")
     added = {"copy": F.col("copy"), "shuffle_key": F.col("key")} if annotate else {}
-    return unpacked(shuffled, "row", **added)
+    return restored(shuffled, docs, **added)
 
 
 def _distributions(rates: DataFrame) -> DataFrame:
@@ -104,6 +104,6 @@ def _distributions(rates: DataFrame) -> DataFrame:
     reach = _TAIL_DEVIATIONS * (F.sqrt(rate) + 1)
     fewest = F.greatest(F.floor(rate - reach), F.lit(0))
     log_ratios = F.transform(F.sequence(fewest + 1, F.ceil(rate + reach)), lambda count: F.log(rate / count))
-    masses = F.transform(running_sums(F.array_prepend(log_ratios, F.lit(0.0))), lambda log_mass: F.exp(log_mass))
-    cumulative = let(running_sums(masses), lambda sums: F.transform(sums, lambda part: part / F.element_at(sums, -1)))
+    masses = F.transform(accumulate(F.array_prepend(log_ratios, F.lit(0.0))), lambda log_mass: F.exp(log_mass))
+    cumulative = let(accumulate(masses), lambda sums: F.transform(sums, lambda part: part / F.element_at(sums, -1)))
     return rates.select("source", "rate", fewest.alias("fewest"), cumulative.alias("cumulative"))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sharetide.llm.columns import let, running_sums, text_or_empty, unpacked
+from sharetide.llm.columns import accumulate, carried, count_at_most, let, restored, text_or_empty
 from sharetide.llm.staging import Staged, stage
 from sharetide.operators.groups import attach
 
@@ -40,8 +40,8 @@ class Bootstrap:
     """How readily patterns are believed.
 
     A pattern's confidence is its known identifiers over all its fillers plus one. Every occurrence of an ordinary word
-    counts against it in full, and every unknown identifier by ``unknown_weight``. Identifiers count once however often
-    they are copied. What a pattern discovers is believed ``damping`` times as much as the pattern.
+    counts against it in full, and every identifier, as far as it is unknown, by ``unknown_weight``. Identifiers count
+    once however often they are copied. What a pattern discovers is believed ``damping`` times as much as the pattern.
     """
 
     iterations: int = 4
@@ -86,7 +86,8 @@ def find_pii(
     searched; a null or empty one has no spans. Ids may be null or repeated, repeated rows get the same spans, and an
     empty table gives no rows. A kept column called ``pii`` is replaced, and all others are ignored.
     """
-    rows = docs.select(F.struct(*keep).alias("kept"), text_or_empty(text_col).alias("text"))
+    kept = docs.select(*keep)
+    rows = docs.select(*keep, text_or_empty(text_col)).toDF(*carried(kept), "text")
     found = stage(_seeds_and_mentions(rows), "pii-mentions").rows
     mentions = found.select("row", F.inline("mentions"))
     discovered = _discover(mentions, rows.select("text"), bootstrap)
@@ -97,7 +98,7 @@ def find_pii(
         span = _span(F.col("start"), F.col("end"), F.col("value"), DISCOVERED, F.col("confidence"))
         found = found.join(added.groupBy("row").agg(F.collect_list(span).alias("added")), "row", "left")
         spans = F.concat(spans, F.coalesce("added", F.array().cast(_SPANS)))
-    return unpacked(found, "kept", pii=F.transform(F.sort_array(spans), lambda each: each.dropFields("rank")))
+    return restored(found, kept, pii=F.transform(F.sort_array(spans), lambda each: each.dropFields("rank")))
 
 
 def redact(text: Column, spans: Column) -> Column:
@@ -119,10 +120,9 @@ def _matches(pattern: str) -> Column:
 
     def placed(values: Column) -> Column:
         gaps = F.slice(F.split("text", pattern), 1, F.size(values))
-        ends = running_sums(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)))
         return F.zip_with(
             values,
-            F.when(F.size(values) > 0, ends).otherwise(F.array()),
+            accumulate(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))),
             lambda value, end: F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")),
         )
 
@@ -159,23 +159,23 @@ def _patterns(word: Callable[[str], Column]) -> Column:
 
 
 def _seeds_and_mentions(rows: DataFrame) -> DataFrame:
-    """Per row its ``seeds``, and as ``mentions`` its identifier-like tokens with their patterns."""
+    """Replace each row's ``text`` by its ``seeds`` and its ``mentions``: identifier-like tokens and their patterns."""
 
-    def mention(token: Column, context: Column) -> Column:
-        def overlaps(seed: Column) -> Column:
-            return (seed["start"] < token["end"]) & (token["start"] < seed["end"])
+    def mentions(bound: Column) -> Column:
+        def mention(token: Column, context: Column) -> Column:
+            covered_to = F.get(bound["reach"], count_at_most(bound["starts"], token["end"] - 1) - 1)
+            is_seed = F.coalesce(covered_to > token["start"], F.lit(False))
+            described = token.withField("patterns", _patterns(context.getField)).withField("seed", is_seed)
+            return F.when(_is_identifier(token["value"]), described)
 
-        described = token.withField("patterns", _patterns(context.getField)).withField("seed", F.exists("seeds", overlaps))
-        return F.when(_is_identifier(token["value"]), described)
+        contexts = let(F.transform(bound["tokens"], lambda token: F.lower(token["value"])), _in_context)
+        return F.array_compact(F.zip_with(bound["tokens"], contexts, mention))
 
-    worth_reading = F.col("text").rlike(_DIGIT_OR_AT)
-    return (
-        rows.withColumn("seeds", F.when(worth_reading, F.concat(*map(_seed_spans, SEED_KINDS))))
-        .withColumn("tokens", F.when(F.col("seeds").isNotNull(), _matches(_TOKEN)))
-        .withColumn("words", F.transform("tokens", lambda token: F.lower(token["value"])))
-        .withColumn("mentions", F.array_compact(F.zip_with("tokens", _in_context(F.col("words")), mention)))
-        .select("kept", "seeds", "mentions", F.monotonically_increasing_id().alias("row"))
-    )
+    seeds = F.when(F.col("text").rlike(_DIGIT_OR_AT), F.sort_array(F.concat(*map(_seed_spans, SEED_KINDS))))
+    reach = accumulate(F.col("seeds.end"), F.greatest)
+    arrays = F.struct(_matches(_TOKEN).alias("tokens"), F.col("seeds.start").alias("starts"), reach.alias("reach"))
+    found = {"mentions": F.when(F.isnotnull("seeds"), let(arrays, mentions)), "row": F.monotonically_increasing_id()}
+    return rows.withColumn("seeds", seeds).withColumns(found).drop("text")
 
 
 def _ordinary_fillers(texts: DataFrame, patterns: Staged) -> DataFrame:
@@ -204,9 +204,9 @@ def _discover(mentions: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -> St
         else:
             believed = attach(graph, discovered.lookup, ["value"], "left")
         believed = believed.withColumn("confidence", F.when(F.col("seed"), 1.0).otherwise(F.col("confidence")))
-        known = F.count("confidence")
-        fillers = known + bootstrap.unknown_weight * (F.count("*") - known) + F.max("ordinary")
-        scores = believed.groupBy("pattern").agg((F.sum("confidence") / (fillers + 1)).alias("score"), known.alias("n"))
+        known = F.sum("confidence")
+        score = known / (known + bootstrap.unknown_weight * (F.count("*") - known) + F.max("ordinary") + 1)
+        scores = believed.groupBy("pattern").agg(score.alias("score"), F.count("confidence").alias("n"))
         trusted = scores.where((F.col("score") >= bootstrap.min_confidence) & (F.col("n") >= bootstrap.min_support))
         extracted = attach(graph.where("NOT seed"), trusted, ["pattern"]).groupBy("value")
         latest = stage(extracted.agg((bootstrap.damping * F.max("score")).alias("confidence")), "pii-identifiers")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetide.llm import shards
-from sharetide.llm.columns import text_or_empty
+from sharetide.llm.columns import count_at_most, text_or_empty
 from sharetide.llm.staging import stage
 from sharetide.operators.groups import attach
 from sharetide.runtime import task_count
@@ -118,12 +118,8 @@ def _range_bounds(rows: DataFrame, volume: Column, n_ranges: int) -> list[dict]:
 
 
 def _range_number(bounds: list[dict]) -> Column:
-    """How many of the ascending ``bounds`` are at most a row's key, by binary search."""
     table = F.from_json(F.lit(json.dumps(bounds)), "array<struct<page_id long, hash long>>")
-    steps = F.array(*[F.lit(1 << bit) for bit in range(len(bounds).bit_length(), -1, -1)])
-    return F.aggregate(
-        steps, F.lit(0), lambda n, step: F.when(F.get(table, n + step - 1) <= F.col("key"), n + step).otherwise(n)
-    )
+    return count_at_most(table, F.col("key"))
 
 
 def _render(rows: Iterable[dict], captured_at: str) -> Iterator[shards.Record]:
