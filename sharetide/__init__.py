@@ -15,10 +15,12 @@ from sharetide.operators.kmeans import Search
 from sharetide.operators.ledgers import net_adds, share_shift
 from sharetide.operators.quality import qc_report
 from sharetide.operators.structure import concentration
-from sharetide.operators.surrogate import explain_segments, shap_summary
+from sharetide.operators.surrogate import Growth, explain_segments, shap_summary
 from sharetide.operators.trend import market_summary, momentum
+from sharetide.plans.cleaning import clean_panel
+from sharetide.plans.documents import export_document, fetch_documents
 from sharetide.plans.ingest import load_panel, load_workbook_panels
-from sharetide.plans.report import Analysis, analyze_workbooks, build_report
+from sharetide.plans.report import Analysis, analyze_panel, analyze_workbooks, build_report
 from sharetide.session import build_session
 from sharetide.sources.store import current_run
 from sharetide.sources.workbooks import read_workbook_folder
@@ -29,15 +31,20 @@ __all__ = [
     "Analysis",
     "Anchors",
     "DataQualityError",
+    "Growth",
     "Search",
     "actor_features",
+    "analyze_panel",
     "analyze_workbooks",
     "build_report",
     "build_session",
+    "clean_panel",
     "cluster_actors",
     "concentration",
     "current_run",
     "explain_segments",
+    "export_document",
+    "fetch_documents",
     "load_panel",
     "load_workbook_panels",
     "market_summary",

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from sharetide import __version__
 from sharetide.conventions import ANCHORS, TOP, Anchors, DataQualityError
 from sharetide.operators.kmeans import SEARCH, Search
-from sharetide.plans import ingest, maintenance, report
+from sharetide.plans import cleaning, documents, ingest, maintenance, report
 from sharetide.session import build_session
 from sharetide.sources.store import current_run, superseded_folders
 from sharetide.sources.tables import read_panel, read_table, stream_table
-from sharetide.sources.workbooks import read_workbook_folder, stream_workbook_folder
+from sharetide.sources.workbooks import read_workbook_folder
 from sharetide.streaming import ingest as arrivals
 from sharetide.streaming import revisions
 
@@ -26,6 +26,10 @@ _ARGUMENTS = {
     "export": {"help": "the bulk export"},
     "data_dir": {"help": "the folder of the input tables"},
     "out_dir": {"help": "the job's output folder"},
+    "panel": {"help": "a Parquet panel of one market: actor, quarter and subscribers"},
+    "json_file": {"help": "the new file to write"},
+    "market": {"nargs": "*", "metavar": "COLUMN=VALUE", "help": "the market, if there are several"},
+    "--quarantine-dir": {"required": True, "help": "output folder for the rows that are set aside"},
     "--work-dir": {"required": True, "help": "output folder for the panel and everything else with raw figures"},
     "--publish-dir": {"required": True, "help": "output folder for result tables, chart data and documents"},
     "--format": {"default": "parquet", "choices": ["parquet", "orc", "csv", "json"], "help": "format of the export"},
@@ -58,6 +62,21 @@ def build_report(spark: SparkSession, args: Namespace) -> DataFrame:
     return report.build_report(_export(spark, args), args.work_dir, args.publish_dir, analysis=_analysis(args))
 
 
+def analyze_panel(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Analyse the panel of a single market."""
+    return report.analyze_panel(spark.read.parquet(args.panel), args.publish_dir, analysis=_analysis(args))
+
+
+def clean_panel(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Join spellings, merge copies and quarantine the doubtful figures of the stored panel."""
+    return cleaning.clean_panel(read_panel(spark, args.data_dir), args.out_dir, args.quarantine_dir)
+
+
+def document(spark: SparkSession, args: Namespace) -> None:
+    """Write one market's stored metrics document to a JSON file."""
+    documents.export_document(spark, args.out_dir, dict(pair.split("=", 1) for pair in args.market), args.json_file)
+
+
 def load_panel(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store a bulk export as a panel."""
     return ingest.load_panel(_export(spark, args), args.out_dir, strict=args.strict)
@@ -87,7 +106,7 @@ def refresh_metrics(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def stream_workbooks(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load workbooks as they arrive in a folder."""
-    return arrivals.ingest_workbooks(stream_workbook_folder(spark, args.xlsx), args.out_dir, every=args.every).result()
+    return arrivals.ingest_workbook_folder(spark, args.xlsx, args.out_dir, every=args.every).result()
 
 
 def stream_summary(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -128,7 +147,7 @@ def current(spark: SparkSession, args: Namespace) -> None:
 
 
 def superseded(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders under an output folder or table that are no longer read."""
+    """Print the folders under an output folder or table that are no longer read, failed attempts included."""
     for folder in superseded_folders(spark, args.out_dir):
         print(folder)
 
@@ -138,6 +157,9 @@ _STREAM = ("data_dir", "out_dir", "--every")
 _COMMANDS: dict[Command, Sequence[str]] = {
     analyze: ("xlsx", *_REPORT),
     build_report: ("export", "--format", *_REPORT),
+    analyze_panel: ("panel", *_REPORT[1:]),
+    clean_panel: ("data_dir", "out_dir", "--quarantine-dir"),
+    document: ("out_dir", "json_file", "market"),
     load_panel: ("export", "out_dir", "--format", "--strict"),
     load_workbooks: ("xlsx", "out_dir", "--strict"),
     merge_deliveries: ("xlsx", "out_dir"),

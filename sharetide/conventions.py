@@ -1,7 +1,7 @@
 """Names and defaults that all jobs share.
 
-A *panel* has the columns ``actor``, ``quarter`` (like ``2021Q3``) and ``subscribers``, plus one or more columns that
-identify the market. Operators take those market columns as ``by`` and treat every market on its own.
+A *panel* has the columns ``actor``, ``quarter`` (like ``2021Q3``) and ``subscribers``, plus the columns that
+identify the market, if it has several. Operators take those as ``by`` and treat every market on its own.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ Keys = Sequence[str]
 MARKET = ("market_id",)
 EXPORT_MARKET = ("country_label", "kpi_label_corporate")
 WORKBOOK_MARKET = ("workbook_id",)
+# A constant column that stands in for the market columns of a panel without any.
+ONLY_MARKET = "_only_market"
 
 
 @dataclass(frozen=True)

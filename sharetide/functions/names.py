@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
 @F.pandas_udf(StringType())
 def _lower_nfkc(names: pd.Series) -> pd.Series:
-    return names.map(lambda name: unicodedata.normalize("NFKC", name).lower(), na_action="ignore")
+    return names.str.normalize("NFKC").str.lower()
 
 
-def plain_name(name: str) -> Column:
-    """The NFKC form in lower case, with runs of white space made one space and outer spaces removed. Accents stay.
+def with_plain_name(rows: DataFrame, name: str) -> DataFrame:
+    """Add ``plain``: the NFKC form in lower case, with white space collapsed and trimmed. Accents stay.
 
-    Spark has no Unicode normalisation, so names that are not pure ASCII, and only those, are sent to Python.
+    Spark has no Unicode normalisation, so the rows whose name is not pure ASCII, and only those, go through Python.
     """
-    beyond_ascii = F.when(F.octet_length(name) != F.length(name), F.col(name))
-    lowered = F.coalesce(_lower_nfkc(beyond_ascii), F.lower(name))
-    return F.trim(F.regexp_replace(lowered, r"[ \t\r\n]+", " "))
+    is_ascii = F.octet_length(name).eqNullSafe(F.length(name))
+    simple = rows.where(is_ascii).withColumn("plain", F.lower(name))
+    lowered = simple.unionByName(rows.where(~is_ascii).withColumn("plain", _lower_nfkc(name)))
+    return lowered.withColumn("plain", F.trim(F.regexp_replace("plain", r"[ \t\r\n]+", " ")))

@@ -2,6 +2,7 @@
 
 A market's *cohort* is its actors with exactly one row, holding a figure, in each of the two quarters. Repeated keys
 are never merged, since nobody can tell which copy is right: they bar their actor, or with ``strict`` fail the call.
+Given a ``quarantine_dir``, an analysis lists them there as `sharetide.operators.quarantine` describes.
 Shares here are of the cohort, so they differ from the whole-market shares in `sharetide.operators.structure`.
 """
 
@@ -12,24 +13,28 @@ from pyspark.sql import functions as F
 
 from sharetide.conventions import ANCHORS, MARKET, TOP, Keys
 from sharetide.functions.arithmetic import direction, exact_product, sum_where
-from sharetide.operators.groups import attach, top_rows
+from sharetide.operators.groups import attach, markets_optional, top_rows
 from sharetide.operators.quality import require_quarters, require_unique_keys
+from sharetide.operators.quarantine import named_quarters, screened
 from sharetide.operators.reshape import period_slice
 from sharetide.operators.series import figure_in, rows_in
 
 
-def compared_actors(panel: DataFrame, by: Keys, start: str, end: str, *, strict: bool = False) -> DataFrame:
+def compared_actors(
+    panel: DataFrame, by: Keys, start: str, end: str, *, strict: bool = False, quarantine_dir: str | None = None
+) -> DataFrame:
     """One row per actor with a row in either quarter: its row counts, sums and figures, and whether it is in."""
     sliced = period_slice(panel, [start, end])
     if strict:
         require_unique_keys(sliced, by=by)
         require_quarters(panel, [start, end], by=by)
     sides = {"start": start, "end": end}
-    actors = sliced.groupBy(*by, "actor").agg(
+    aggregates = [
         *[rows_in(quarter).alias(f"{side}_rows") for side, quarter in sides.items()],
         *[figure_in(quarter).alias(f"{side}_value") for side, quarter in sides.items()],
         *[sum_where(F.col("quarter") == at, "subscribers").alias(f"{side}_sum") for side, at in sides.items()],
-    )
+    ]
+    actors = screened(sliced.groupBy(*by, "actor"), aggregates, by, named_quarters([start, end]), quarantine_dir)
     return compared_from_series(actors)
 
 
@@ -78,11 +83,18 @@ def cohort(
     return cohort_members(compared_actors(panel, by, start, end, strict=strict), by)
 
 
+@markets_optional
 def two_period_cohort(
-    panel: DataFrame, *, by: Keys = MARKET, start: str = ANCHORS.start, end: str = ANCHORS.end, strict: bool = False
+    panel: DataFrame,
+    *,
+    by: Keys = MARKET,
+    start: str = ANCHORS.start,
+    end: str = ANCHORS.end,
+    strict: bool = False,
+    quarantine_dir: str | None = None,
 ) -> DataFrame:
     """The `cohort` with each actor's share of it in both quarters."""
-    actors = compared_actors(panel, by, start, end, strict=strict)
+    actors = compared_actors(panel, by, start, end, strict=strict, quarantine_dir=quarantine_dir)
     return (
         attach(cohort_members(actors, by), cohort_totals(actors, by), by)
         .withColumns(cohort_shares())
@@ -90,6 +102,7 @@ def two_period_cohort(
     )
 
 
+@markets_optional
 def gainers_decliners(members: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """Count the gainers, decliners and unchanged actors of a `cohort`, and set gross gains against gross losses."""
     change = F.col("net_adds")
@@ -120,6 +133,7 @@ def top_gainers(members: DataFrame, *, top: int = TOP) -> DataFrame:
     )
 
 
+@markets_optional
 def volume_vs_share(
     panel: DataFrame, *, by: Keys = MARKET, start: str = ANCHORS.start, end: str = ANCHORS.end
 ) -> DataFrame:
@@ -143,6 +157,7 @@ def volume_vs_share(
     )
 
 
+@markets_optional
 def market_bridge(
     panel: DataFrame, *, by: Keys = MARKET, start: str = ANCHORS.start, end: str = ANCHORS.end
 ) -> DataFrame:

@@ -40,7 +40,7 @@ _SLOTS = {pointer: slot for slot, pointer in enumerate(_LAYOUT)}
 _WITH_NULLS = {"ignoreNullFields": "false"}
 _SUMMARY_FIELDS = ("quarter", "total_subscribers", "active_actors", "qoq_growth", "yoy_growth")
 
-FRAGMENT_ORDER = ("slot", "segment", "position")
+FRAGMENT_ORDER = ("slot", "segment", "place")
 
 
 @dataclass(frozen=True)
@@ -137,7 +137,7 @@ def document_entries(results: MarketResults, *, by: Keys = MARKET, columns: Sequ
 
 
 def document_fragments(entries: DataFrame, *, by: Keys = MARKET) -> DataFrame:
-    """Pieces of ``text`` that, in `FRAGMENT_ORDER`, give an object of a market's keys and its ``metrics``."""
+    """Pieces of ``text`` that, in `FRAGMENT_ORDER`, are each market's document."""
 
     def fragment(slot: Column | int, segment: Column | None, position: Column | int, text: Column | str) -> Column:
         place = zip(FRAGMENT_ORDER, (slot, segment, position), strict=True)
@@ -153,10 +153,7 @@ def document_fragments(entries: DataFrame, *, by: Keys = MARKET) -> DataFrame:
         fragment(members, F.col("rank"), 0, F.concat(lead_in, F.lit("["))),
         fragment(members, F.col("rank"), 2**63 - 1, "]"),
     ]
-    frame = [
-        fragment(-1, None, 0, F.regexp_replace(_record(*by), r"\}\z", ',"metrics":')),
-        *[fragment(slot, None, 0, text) for slot, text in enumerate([*_LAYOUT.values(), _ENDING + "}"])],
-    ]
+    frame = [fragment(slot, None, 0, text) for slot, text in enumerate([*_LAYOUT.values(), _ENDING])]
     fragments = (
         F.when(F.col("slot") == _SLOTS["/clusters/sizes"], F.array(own, *brackets))
         .when((F.col("slot") == _SLOTS["/qc"]) & (F.col("position") == 1), F.array(own, *frame))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from sharetide.conventions import ANCHORS, MARKET, Anchors, Keys
 from sharetide.functions.arithmetic import clip, growth
-from sharetide.operators.quality import full_with_repeats, require_none, require_quarters
+from sharetide.operators.groups import markets_optional
+from sharetide.operators.quality import require_quarters, require_unique_keys
+from sharetide.operators.reshape import screened_panel
 from sharetide.operators.series import absent_quarters, actor_series
 
 # Growth is clipped so that a tiny base cannot dominate the standardised features.
@@ -28,6 +30,7 @@ def _own_fault() -> Column:
     )
 
 
+@markets_optional
 def feature_exclusions(panel: DataFrame, *, by: Keys = MARKET, anchors: Anchors = ANCHORS) -> DataFrame:
     """Every actor that `actor_features` leaves out, with the first ``reason`` that applies."""
     return exclusions_from_series(actor_series(panel, by=by, anchors=anchors), by, anchors)
@@ -39,6 +42,7 @@ def exclusions_from_series(series: DataFrame, by: Keys, anchors: Anchors) -> Dat
     return series.select(*by, "actor", reason.alias("reason")).where(F.isnotnull("reason"))
 
 
+@markets_optional
 def growth_rates(panel: DataFrame, *, by: Keys = MARKET, anchors: Anchors = ANCHORS) -> DataFrame:
     """The three anchor figures and both unclipped growth rates of every actor that can have features.
 
@@ -69,6 +73,7 @@ def with_features(
     )
 
 
+@markets_optional
 def actor_features(
     panel: DataFrame,
     *,
@@ -76,16 +81,18 @@ def actor_features(
     anchors: Anchors = ANCHORS,
     bounds: tuple[float, float] = GROWTH_BOUNDS,
     strict: bool = False,
+    quarantine_dir: str | None = None,
 ) -> DataFrame:
     """Log size, the two clipped `growth_rates` and their difference for every fully observed actor.
 
-    ``strict`` fails on a market that lacks an anchor, and on an actor whose repeats make it look fully observed.
+    Any repeated key bars its actor, and is listed with its figures under ``quarantine_dir``, if given. ``strict``
+    fails on a repeated key instead, and on a market that lacks an anchor.
     """
-    series = actor_series(panel, by=by, anchors=anchors)
     if strict:
-        require_none(series.where(full_with_repeats()).select(*by, "actor"), "Fully counted actors repeat keys")
+        require_unique_keys(panel, by=by)
         require_quarters(panel, anchors.quarters, by=by)
-    return features_from_series(series, by, anchors, bounds)
+    rows = screened_panel(panel, by, quarantine_dir) if quarantine_dir else panel
+    return features_from_series(actor_series(rows, by=by, anchors=anchors), by, anchors, bounds)
 
 
 def features_from_series(
@@ -96,6 +103,7 @@ def features_from_series(
     return features.select(*by, "actor", *anchors.feature_columns)
 
 
+@markets_optional
 def clipped_growth(
     panel: DataFrame, *, by: Keys = MARKET, anchors: Anchors = ANCHORS, bounds: tuple[float, float] = GROWTH_BOUNDS
 ) -> DataFrame:

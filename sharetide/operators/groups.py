@@ -8,14 +8,15 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sharetide.conventions import Keys
+from sharetide.conventions import MARKET, ONLY_MARKET, Keys
 from sharetide.functions.arithmetic import or_zero
 from sharetide.kernels.blocks import into_batches, into_blocks
 from sharetide.runtime import broadcast_rows, checkpoint, rows_per_task, scratch_folder, task_count
@@ -35,19 +36,30 @@ class Measured(NamedTuple):
         return None if self.n_rows is None else self.n_rows * parts
 
 
+def markets_optional(analysis: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an analysis take ``by=[]``, for tables that hold a single market and have no column for it."""
+
+    @wraps(analysis)
+    def run(*tables: object, **options: object) -> DataFrame:
+        if options.get("by", MARKET):
+            return analysis(*tables, **options)
+        keyed = [rows.withColumn(ONLY_MARKET, F.lit(0)) if isinstance(rows, DataFrame) else rows for rows in tables]
+        return analysis(*keyed, **options | {"by": [ONLY_MARKET]}).drop(ONLY_MARKET)
+
+    return run
+
+
 def measured(lookup: DataFrame) -> Measured:
-    """Compute a lookup ahead of its joins, so that a small one is broadcast and spares the other side its shuffle.
+    """Compute a lookup once into the shared folder and count it, so that a small one is broadcast in its joins.
 
-    One of more than `broadcast_rows` rows is written to the shared folder instead. Both cut the lineage. Unlike a
-    checkpoint they also replace Spark's size estimate, which otherwise squares with every pass of an iterative join.
+    That cuts the lineage. Unlike a checkpoint it also replaces Spark's size estimate, which otherwise squares with
+    every pass of an iterative join.
     """
-    spark = lookup.sparkSession
-    first_rows = lookup.limit(broadcast_rows(spark) + 1).toArrow()
-    if first_rows.num_rows <= broadcast_rows(spark):
-        return Measured(spark.createDataFrame(first_rows, lookup.schema), first_rows.num_rows)
+    spark, written = lookup.sparkSession, Observation()
     folder = scratch_folder(spark, "lookup")
-    lookup.write.parquet(folder)
-    return Measured(spark.read.schema(lookup.schema).parquet(folder), None)
+    lookup.observe(written, F.count("*").alias("n_rows")).write.parquet(folder)
+    stored, n_rows = spark.read.schema(lookup.schema).parquet(folder), written.get["n_rows"]
+    return Measured(stored, n_rows if n_rows <= broadcast_rows(spark) else None)
 
 
 def attach(rows: DataFrame, lookup: DataFrame | Measured, keys: Keys, how: str = "inner") -> DataFrame:
@@ -77,16 +89,18 @@ def hot_keys(rows: DataFrame, keys: Keys) -> Measured:
     return measured(sizes.where(F.col("_salts") > 1))
 
 
-def attach_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Keys, how: str = "inner", *, hot: Measured | None = None
-) -> DataFrame:
+def attach_salted(rows: DataFrame, lookup: DataFrame | Measured, keys: Keys, how: str = "inner") -> DataFrame:
     """`attach` for raw rows, among which a hot key may be a mass of identical copies.
 
     Copies compress to almost nothing, and adaptive execution goes by compressed size. So the `hot_keys` are salted,
     and their lookup rows repeated for each salt. They decide only where rows are joined, never the result. Unless
-    they are passed as ``hot``, ``rows`` is read twice.
+    the lookup is measured to be small, ``rows`` is read twice.
     """
-    hot = hot_keys(rows, keys) if hot is None else hot
+    if isinstance(lookup, Measured):
+        if lookup.n_rows is not None:
+            return attach(rows, lookup, keys, how)
+        lookup = lookup.rows
+    hot = hot_keys(rows, keys)
     if hot.n_rows == 0:
         return attach(rows, lookup, keys, how)
 

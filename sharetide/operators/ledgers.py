@@ -13,7 +13,7 @@ from sharetide.conventions import ANCHORS, MARKET, RESIDUAL_NAME, TOP, Keys
 from sharetide.functions.arithmetic import or_zero
 from sharetide.functions.quarters import quarter_index, row_lag
 from sharetide.operators.cohort import cohort_members, cohort_shares, cohort_totals, compared_actors, largest_gainers
-from sharetide.operators.groups import attach, number_rows, top_rows
+from sharetide.operators.groups import attach, markets_optional, number_rows, top_rows
 from sharetide.operators.reshape import keyed_figures, period_slice
 from sharetide.runtime import checkpoint
 
@@ -49,6 +49,7 @@ def _ledger_with_levels(changes: DataFrame, totals: DataFrame, keys: Keys, top:
     )
 
 
+@markets_optional
 def waterfall_steps(
     panel: DataFrame,
     *,
@@ -57,10 +58,11 @@ def waterfall_steps(
     end: str = ANCHORS.end,
     top: int = TOP,
     strict: bool = False,
+    quarantine_dir: str | None = None,
 ) -> DataFrame:
     """The `net_adds` ledger with the running level at which each bar of a waterfall chart starts and ends."""
-    actors = compared_actors(panel, by, start, end, strict=strict)
-    return waterfall_from_actors(actors, by, top, sized_by=period_slice(panel, [end]))
+    actors = compared_actors(panel, by, start, end, strict=strict, quarantine_dir=quarantine_dir)
+    return waterfall_from_actors(actors, by, top, sized_by=actors if quarantine_dir else period_slice(panel, [end]))
 
 
 def waterfall_from_actors(actors: DataFrame, by: Keys, top: int, *, sized_by: DataFrame) -> DataFrame:
@@ -69,6 +71,7 @@ def waterfall_from_actors(actors: DataFrame, by: Keys, top: int, *, sized_by: Da
     return _ledger_with_levels(cohort_members(actors, by), totals, by, top, sized_by)
 
 
+@markets_optional
 def net_adds(
     panel: DataFrame,
     *,
@@ -77,20 +80,27 @@ def net_adds(
     end: str = ANCHORS.end,
     top: int = TOP,
     strict: bool = False,
+    quarantine_dir: str | None = None,
 ) -> DataFrame:
     """Attribute each cohort's change to its ``top`` gainers, every decliner and a residual of the unlisted gains.
 
     Rows run from the largest gain down to the largest loss, ties by name. ``strict`` fails on a repeated key in the
-    two quarters, or on a market that lacks one of them.
+    two quarters, or on a market that lacks one of them. ``quarantine_dir`` gets the repeated keys and their figures.
     """
-    return waterfall_steps(panel, by=by, start=start, end=end, top=top, strict=strict).drop(*LEVELS)
+    steps = waterfall_steps(panel, by=by, start=start, end=end, top=top, strict=strict, quarantine_dir=quarantine_dir)
+    return steps.drop(*LEVELS)
 
 
-def rolling_net_adds(panel: DataFrame, *, by: Keys = MARKET, top: int = TOP) -> DataFrame:
+@markets_optional
+def rolling_net_adds(
+    panel: DataFrame, *, by: Keys = MARKET, top: int = TOP, quarantine_dir: str | None = None
+) -> DataFrame:
     """A `net_adds` ledger for each quarter against ``start_quarter``, the market's latest earlier one with rows."""
     period, pair = [*by, "quarter"], [*by, "quarter", "start_quarter"]
-    pairs = panel.select(*period).distinct().withColumn("start_quarter", row_lag("quarter", 1, by))
-    figures = attach(keyed_figures(panel, by=by), pairs.where(F.isnotnull("start_quarter")), period)
+    figures = keyed_figures(panel, by=by, quarantine_dir=quarantine_dir)
+    periods = (figures if quarantine_dir else panel).select(*period).distinct()
+    pairs = periods.withColumn("start_quarter", row_lag("quarter", 1, by))
+    figures = attach(figures, pairs.where(F.isnotnull("start_quarter")), period)
     is_step = F.col("gap") == quarter_index() - quarter_index("start_quarter")
     change = F.when(is_step, F.col("subscribers") - F.col("previous_figure"))
     changes = checkpoint(figures.select(*pair, "actor", change.alias("net_adds")))
@@ -100,6 +110,7 @@ def rolling_net_adds(panel: DataFrame, *, by: Keys = MARKET, top: int = TOP) ->
     )
 
 
+@markets_optional
 def extreme_movers(listed: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """The highest and the lowest of each market's `listed_movers`, ties by name.
 
@@ -118,6 +129,7 @@ def _largest_actors(actors: DataFrame, by: Keys, top: int) -> DataFrame:
     return top_rows(cohort_members(actors, by), by, [F.desc("end_value"), "actor"], top)
 
 
+@markets_optional
 def share_shift(
     panel: DataFrame,
     *,
@@ -126,12 +138,14 @@ def share_shift(
     end: str = ANCHORS.end,
     top: int = TOP,
     strict: bool = False,
+    quarantine_dir: str | None = None,
 ) -> DataFrame:
     """The cohort shares of the ``top`` largest actors in ``end``, ties by name, and a residual for the rest.
 
-    The residual is three zeros if nobody remains. ``strict`` is as in `net_adds`.
+    The residual is three zeros if nobody remains. ``strict`` and ``quarantine_dir`` are as in `net_adds`.
     """
-    return shift_from_actors(compared_actors(panel, by, start, end, strict=strict), by, top)
+    actors = compared_actors(panel, by, start, end, strict=strict, quarantine_dir=quarantine_dir)
+    return shift_from_actors(actors, by, top)
 
 
 def shift_from_actors(actors: DataFrame, by: Keys, top: int) -> DataFrame:
@@ -165,15 +179,12 @@ def shift_from_actors(actors: DataFrame, by: Keys, top: int) -> DataFrame:
     )
 
 
+@markets_optional
 def share_tiles(
     panel: DataFrame, *, by: Keys = MARKET, start: str = ANCHORS.start, end: str = ANCHORS.end, top: int = TOP
 ) -> DataFrame:
     """The tiles of a share map: the actors that `share_shift` lists, with areas that add up to 1 in each market."""
-    return tiles_from_actors(compared_actors(panel, by, start, end), by, top)
-
-
-def tiles_from_actors(actors: DataFrame, by: Keys, top: int) -> DataFrame:
-    """`share_tiles` from `compared_actors`."""
+    actors = compared_actors(panel, by, start, end)
     all_tiles = F.sum("end_value").over(Window.partitionBy(*by))
     return (
         _largest_actors(actors, by, top)
@@ -181,3 +192,9 @@ def tiles_from_actors(actors: DataFrame, by: Keys, top: int) -> DataFrame:
         .withColumns(cohort_shares())
         .select(*by, "actor", "share_end", "share_delta", F.try_divide("end_value", all_tiles).alias("tile_area"))
     )
+
+
+def tiles_from_ledger(shift: DataFrame, by: Keys) -> DataFrame:
+    """`share_tiles` from a stored `share_shift`. A market whose shares are null gets null areas."""
+    area = F.try_divide("share_end", F.sum("share_end").over(Window.partitionBy(*by)))
+    return shift.where(~F.col("is_residual")).select(*by, "actor", "share_end", "share_delta", area.alias("tile_area"))

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharetide.conventions import ANCHORS, MARKET, Anchors, DataQualityError, Keys
-from sharetide.functions.names import plain_name
+from sharetide.functions.names import with_plain_name
 from sharetide.functions.quarters import quarter_index, quarter_label
-from sharetide.operators.groups import attach
+from sharetide.operators.groups import attach, markets_optional
 from sharetide.operators.series import absent_quarters, actor_series, market_calendars
 from sharetide.runtime import checkpoint
 
@@ -31,6 +31,7 @@ def full_with_repeats() -> Column:
     return (_coverage() == "full") & (F.col("n_quarters") < F.col("n_rows"))
 
 
+@markets_optional
 def actor_coverage(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """Class each actor as ``full``, ``partial`` or ``over`` by its row count, and flag gaps that repeats hide."""
     return coverage_from_series(actor_series(panel, by=by), by)
@@ -50,6 +51,7 @@ def coverage_from_series(series: DataFrame, by: Keys) -> DataFrame:
     )
 
 
+@markets_optional
 def qc_report(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """Rows, actors, surplus rows of repeated keys, null figures, quarters and coverage classes of each market."""
     return qc_from_series(actor_series(panel, by=by), by)
@@ -99,6 +101,7 @@ def duplicate_keys(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     )
 
 
+@markets_optional
 def market_periods(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """Every calendar quarter from a market's first to its last. Absent ones have no rows and no ``period_index``."""
     in_order = Window.partitionBy(*by).orderBy("quarter")
@@ -117,8 +120,9 @@ def market_periods(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     )
 
 
+@markets_optional
 def analysis_readiness(panel: DataFrame, *, by: Keys = MARKET, anchors: Anchors = ANCHORS) -> DataFrame:
-    """Say for each market whether the strict ledgers, features and segmentation would accept it, and why not."""
+    """Say for each market whether its ledgers, features and segments can be trusted, and why not."""
     return readiness_from_series(actor_series(panel, by=by, anchors=anchors), by, anchors)
 
 
@@ -134,6 +138,7 @@ def readiness_from_series(series: DataFrame, by: Keys, anchors: Anchors) -> Data
     return findings.withColumn("ready", sound & (F.col("full_actors") >= FEWEST_ACTORS_TO_CLUSTER))
 
 
+@markets_optional
 def partial_actors(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """The actors that launched, exited or skipped quarters within the quarters that their market has."""
     first = F.array_position("quarters", F.col("first_quarter"))
@@ -155,10 +160,11 @@ def partial_actors(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     )
 
 
+@markets_optional
 def actor_name_variants(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """Spellings in one market that differ only in case, white space or Unicode form, with the most used of them."""
     spellings = panel.groupBy(*by, "actor").agg(F.count("*").alias("n_rows"))
-    spellings = checkpoint(spellings.withColumn("plain", plain_name("actor")))
+    spellings = checkpoint(with_plain_name(spellings, "actor"))
     usual = (
         spellings.groupBy(*by, "plain")
         .agg(F.count("*").alias("spellings"), F.min_by("actor", F.struct(-F.col("n_rows"), "actor")).alias("usual"))

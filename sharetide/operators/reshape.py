@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from sharetide.conventions import MARKET, Keys
 from sharetide.functions.quarters import QUARTERS_PER_YEAR
-from sharetide.operators.groups import attach_salted
+from sharetide.operators.groups import attach_salted, markets_optional
 from sharetide.operators.quality import actor_coverage, require_unique_keys
+from sharetide.operators.quarantine import named_quarters, screened
 from sharetide.operators.series import figure_in, rows_in
 
 _QUARTERS = range(1, QUARTERS_PER_YEAR + 1)
@@ -22,16 +23,19 @@ def period_slice(panel: DataFrame, quarters: Sequence[str]) -> DataFrame:
     return panel.where(F.col("quarter").isin(*quarters))
 
 
-def _actor_years(panel: DataFrame, by: Keys) -> DataFrame:
+def _actor_years(panel: DataFrame, by: Keys, quarantine_dir: str | None) -> DataFrame:
     """One row per actor and ``year``, with the rows and the sum of each quarter as ``copies1``, ``total1`` and so on.
 
     This combines copies of a key as a grouping by key would, but leaves a quarter as many rows to shuffle.
     """
     there = {n: F.col("quarter").endswith(str(n)) for n in _QUARTERS}
-    return panel.groupBy(*by, "actor", F.substring_index("quarter", "Q", 1).alias("year")).agg(
+    years = panel.groupBy(*by, "actor", F.substring_index("quarter", "Q", 1).alias("year"))
+    aggregates = [
         *[F.count_if(there[n]).alias(f"copies{n}") for n in _QUARTERS],
         *[F.sum(F.when(there[n], F.col("subscribers"))).alias(f"total{n}") for n in _QUARTERS],
-    )
+    ]
+    quarters = [(F.concat("year", F.lit(f"Q{n}")), there[n]) for n in _QUARTERS]
+    return screened(years, aggregates, by, quarters, quarantine_dir)
 
 
 def _per_key(years: DataFrame, by: Keys, columns_of: Callable[[int], dict[str, Column]]) -> DataFrame:
@@ -45,13 +49,14 @@ def _per_key(years: DataFrame, by: Keys, columns_of: Callable[[int], dict[str, C
     )
 
 
-def repeated_keys(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
-    """The keys with several rows and their ``copies``: a cheaper `duplicate_keys` that reads no figures."""
-    years = _actor_years(panel, by).where(F.greatest(*[f"copies{n}" for n in _QUARTERS]) > 1)
-    return _per_key(years, by, lambda n: {}).where(F.col("copies") > 1)
+def screened_panel(panel: DataFrame, by: Keys, quarantine_dir: str) -> DataFrame:
+    """Quarantine all repeated keys, and give back the panel with two rows without a figure in place of each."""
+    keys = _per_key(_actor_years(panel, by, quarantine_dir), by, lambda n: {"total": F.col(f"total{n}")})
+    figures = F.when(F.col("copies") == 1, F.array("total")).otherwise(F.array(F.lit(None), F.lit(None)))
+    return keys.select(*by, "actor", "quarter", F.explode(figures).alias("subscribers"))
 
 
-def keyed_figures(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
+def keyed_figures(panel: DataFrame, *, by: Keys = MARKET, quarantine_dir: str | None = None) -> DataFrame:
     """One row per key, with what came before it in the actor's series.
 
     ``subscribers`` is null unless the key has exactly one row, and ``key_total`` sums all its rows. ``gap`` counts
@@ -70,7 +75,7 @@ def keyed_figures(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     def in_prior_year(value: Column) -> Column:
         return F.lag(value).over(along_series)
 
-    years = _actor_years(panel, by).withColumns(
+    years = _actor_years(panel, by, quarantine_dir).withColumns(
         {
             "_years_since": year - in_prior_year(year),
             "_prior_number": in_prior_year(latest(number, QUARTERS_PER_YEAR)),
@@ -94,26 +99,33 @@ def keyed_figures(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     return _per_key(years, by, columns_of)
 
 
+@markets_optional
 def balanced_panel(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """The rows, unchanged, of the actors that have as many rows as their market has quarters."""
     full = actor_coverage(panel, by=by).where(F.col("coverage") == "full").select(*by, "actor")
     return attach_salted(panel, full, [*by, "actor"], "semi")
 
 
-def panel_pivot(panel: DataFrame, quarters: Sequence[str], *, by: Keys = MARKET, strict: bool = False) -> DataFrame:
+@markets_optional
+def panel_pivot(
+    panel: DataFrame,
+    quarters: Sequence[str],
+    *,
+    by: Keys = MARKET,
+    strict: bool = False,
+    quarantine_dir: str | None = None,
+) -> DataFrame:
     """One row per actor with a column like ``subs_2021q3`` for each of ``quarters``.
 
-    Repeated keys are never merged: their actor is left out, or with ``strict`` the call fails.
+    Repeated keys are never merged: their actor is left out, or with ``strict`` the call fails. They are listed
+    under ``quarantine_dir``, if given.
     """
     sliced = period_slice(panel, quarters)
     if strict:
         require_unique_keys(sliced, by=by)
-    return (
-        sliced.groupBy(*by, "actor")
-        .agg(
-            *[figure_in(quarter).alias(f"subs_{quarter.lower()}") for quarter in quarters],
-            F.array_max(F.array(*[rows_in(quarter) for quarter in quarters])).alias("_most_copies"),
-        )
-        .where(F.col("_most_copies") == 1)
-        .drop("_most_copies")
-    )
+    aggregates = [
+        *[figure_in(quarter).alias(f"subs_{quarter.lower()}") for quarter in quarters],
+        F.array_max(F.array(*[rows_in(quarter) for quarter in quarters])).alias("_most_copies"),
+    ]
+    actors = screened(sliced.groupBy(*by, "actor"), aggregates, by, named_quarters(quarters), quarantine_dir)
+    return actors.where(F.col("_most_copies") == 1).drop("_most_copies")

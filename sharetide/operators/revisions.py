@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sharetide.conventions import MARKET, Keys
 from sharetide.functions.arithmetic import or_zero
-from sharetide.operators.groups import Measured, attach_salted
+from sharetide.operators.groups import attach_salted
 
 VERSION = ("published_at", "update_id", "withdrawn", "subscribers")
 
@@ -45,13 +45,13 @@ def latest_figures(updates: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     )
 
 
-def apply_updates(panel: DataFrame, updates: DataFrame, *, by: Keys = MARKET, hot: Measured | None = None) -> DataFrame:
+def apply_updates(panel: DataFrame, updates: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """The panel after ``updates``. A winner replaces all rows of its key, adds the key or, if withdrawn, removes it.
 
-    Other rows stay as they are, with a null ``update_id``. ``hot`` is the panel's `hot_keys`, if already known.
+    Other rows stay as they are, with a null ``update_id``.
     """
     key = [*by, "actor", "quarter"]
-    untouched = attach_salted(panel, updates.select(*key).distinct(), key, "anti", hot=hot)
+    untouched = attach_salted(panel, updates.select(*key).distinct(), key, "anti")
     replacements = winning_updates(updates, by=by).where(~F.col("withdrawn")).select(*key, "subscribers", "update_id")
     return untouched.unionByName(replacements, allowMissingColumns=True)
 

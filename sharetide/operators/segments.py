@@ -8,23 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from sharetide.conventions import ANCHORS, FEATURES, MARKET, Anchors, DataQualityError, Keys
-from sharetide.functions.vectors import argmin, moments, squared_distances, z_scores
+from sharetide.conventions import ANCHORS, FEATURES, MARKET, Anchors, Keys
+from sharetide.functions.vectors import argmin, for_each, moments, squared_distances, z_scores
 from sharetide.operators.cohort import cohort_shares
 from sharetide.operators.features import growth_rates, with_features
-from sharetide.operators.groups import attach, number_rows, top_rows
-from sharetide.operators.scaling import SCALE
+from sharetide.operators.groups import Measured, attach, markets_optional, measured, number_rows, top_rows
+from sharetide.operators.scaling import SCALE, measured_scales
 from sharetide.operators.trend import GROWTH_TOLERANCE
 from sharetide.runtime import checkpoint
 
-# Centres travel inside the query plan, so their number is limited.
-MOST_CENTRES = 1_000
-
-Centres = dict[int, list[float]]
+_CENTRES_PER_PORTION = 512
+_SAME_DISTANCE = 1e-6
 
 
 def _decided(labels: DataFrame, by: Keys) -> DataFrame:
@@ -49,6 +46,7 @@ def segment_centers(points: DataFrame, *, by: Keys = MARKET, columns: Sequence[s
     )
 
 
+@markets_optional
 def segment_members(labels: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """Each segment's members in the order of their names, as rows rather than a list, so that none is ever cut."""
     segment = [*by, "segment"]
@@ -58,6 +56,7 @@ def segment_members(labels: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     return attach(numbered, sizes, segment).select(*segment, "position", "actor", "segment_size")
 
 
+@markets_optional
 def segment_net_adds(members: DataFrame, labels: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """Add up the net adds and share change of a `cohort` per segment. Unlabelled actors form the null segment."""
     all_segments = Window.partitionBy(*by)
@@ -79,6 +78,7 @@ def segment_net_adds(members: DataFrame, labels: DataFrame, *, by: Keys = MARKET
     )
 
 
+@markets_optional
 def leader_regimes(
     panel: DataFrame, labels: DataFrame, *, by: Keys = MARKET, anchors: Anchors = ANCHORS, top: int = 4
 ) -> DataFrame:
@@ -106,33 +106,44 @@ def _pooled_points(features: DataFrame, labels: DataFrame, by: Keys, columns: Se
     return rows.withColumn(SCALE, F.struct(*fields)).withColumns(z_scores(columns, SCALE))
 
 
-def _means(points: DataFrame, segment: str, dims: Sequence[str]) -> Centres:
-    means = points.where(F.isnotnull(segment)).groupBy(segment).agg(F.array(*map(F.avg, dims))).take(MOST_CENTRES + 1)
-    if len(means) > MOST_CENTRES:
-        raise DataQualityError(f"The labels name more than {MOST_CENTRES} segments")
-    return dict(sorted(means))
+def _means(points: DataFrame, segment: str, dims: Sequence[str]) -> DataFrame:
+    members = points.where(F.isnotnull(segment)).groupBy(F.col(segment).alias("segment"))
+    return members.agg(F.array(*map(F.avg, dims)).alias("centre"))
+
 
+def _nearest_segment(points: DataFrame, centres: Measured, dims: Sequence[str]) -> DataFrame:
+    """Add the ``segment`` of the nearest centre, the lowest on ties, and its ``distance``. No centres give no rows.
 
-def _nearest_segment(points: DataFrame, centres: Centres, dims: Sequence[str]) -> DataFrame:
-    """Add the ``segment`` of the nearest centre, the lowest on ties, and its ``distance``. No centres give no rows."""
-    if not centres:
-        return points.limit(0).withColumns({"segment": F.col("given_segment"), "distance": F.lit(0.0)})
-    with_centres = points.withColumn("_centres", F.lit(list(centres.values())))
-    return with_centres.withColumn("_gaps", squared_distances(dims, "_centres", len(centres))).withColumns(
-        {"segment": F.lit(list(centres))[argmin("_gaps")], "distance": F.sqrt(F.array_min("_gaps"))}
+    The centres are a table of any length. A point meets them in bounded portions, usually just one.
+    """
+    n_portions = 1 + (centres.rows.count() if centres.n_rows is None else centres.n_rows) // _CENTRES_PER_PORTION
+    listed = F.sort_array(F.collect_list(F.struct("segment", "centre")))
+    portions = centres.rows.groupBy(F.pmod(F.hash("segment"), F.lit(n_portions)).alias("_portion")).agg(
+        listed["segment"].alias("_segments"), listed["centre"].alias("_centres")
     )
+    visits = points.withColumn("_portion", F.explode(F.sequence(F.lit(0), F.lit(n_portions - 1))))
+    met = attach(visits, centres._replace(rows=portions), ["_portion"])
+    met = met.withColumn("_gaps", squared_distances(dims, "_centres", centres.n_rows or _CENTRES_PER_PORTION))
+    nearest = F.struct(F.array_min("_gaps").alias("gap"), F.col("_segments")[argmin("_gaps")].alias("segment"))
+    best = met.withColumn("_best", nearest)
+    if n_portions > 1:
+        best = best.groupBy(*points.columns).agg(F.min("_best").alias("_best"))
+    return best.select(*points.columns, "_best.segment", F.sqrt("_best.gap").alias("distance"))
 
 
+@markets_optional
 def assign_segments(
     features: DataFrame, labels: DataFrame, *, by: Keys = MARKET, columns: Sequence[str] = FEATURES
 ) -> DataFrame:
     """Place each unlabelled actor in the segment with the nearest centre in pooled z-scores, without refitting."""
     dims = [f"z_{name}" for name in columns]
     points = _pooled_points(features, labels, by, columns)
-    placed = _nearest_segment(points.where(F.isnull("given_segment")), _means(points, "given_segment", dims), dims)
+    centres = measured(_means(points, "given_segment", dims))
+    placed = _nearest_segment(points.where(F.isnull("given_segment")), centres, dims)
     return placed.select(*by, "actor", "segment", "distance")
 
 
+@markets_optional
 def kmeans_refine(
     features: DataFrame,
     labels: DataFrame,
@@ -149,9 +160,35 @@ def kmeans_refine(
     """
     dims = [f"z_{name}" for name in columns]
     points = _pooled_points(features, labels, by, columns)
-    centres = _means(points, "given_segment", dims)
+    centres = measured(_means(points, "given_segment", dims))
+    squared_move = F.expr(for_each("pow(centre[{i}] - before[{i}], 2)", dims, " + "))
     for _ in range(max_iterations):
-        before, centres = centres, centres | _means(_nearest_segment(points, centres, dims), "segment", dims)
-        if (np.subtract(list(centres.values()), list(before.values())) ** 2).sum() <= tolerance:
+        means, moves = _means(_nearest_segment(points, centres, dims), "segment", dims), Observation()
+        both = centres.rows.toDF("segment", "before").join(means, "segment", "left")
+        moved = both.withColumn("centre", F.coalesce("centre", "before"))
+        centres = measured(moved.observe(moves, F.sum(squared_move).alias("total")).drop("before"))
+        if (moves.get["total"] or 0) <= tolerance:
             break
     return _nearest_segment(points, centres, dims).select(*by, "actor", "given_segment", "segment", "distance")
+
+
+@markets_optional
+def segment_migration(
+    segments: DataFrame, earlier: DataFrame, *, by: Keys = MARKET, columns: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Add the ``earlier_segment`` in which each actor's ``earlier`` features would lie today, and whether it ``moved``.
+
+    ``segments`` are checkpointed feature rows with their ``segment``. The earlier rows are scaled like those and go to
+    the nearest centre of their market, the lowest on ties. Both columns are null for an actor without an earlier row.
+    """
+    scores = z_scores(columns, SCALE)
+    scales = measured_scales(segments, by, columns)
+    means = attach(segments, scales, by).groupBy(*by, "segment").agg(F.array(*map(F.avg, scores.values())).alias("at"))
+    centres = means.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("segment", "at"))).alias("_centres"))
+    placed = attach(attach(earlier, scales, by).withColumns(scores), centres, by)
+    gaps = F.transform(squared_distances(list(scores), "_centres.at", _CENTRES_PER_PORTION), lambda gap: F.sqrt(gap))
+    is_nearest = F.transform("_gaps", lambda gap: gap <= F.array_min("_gaps") + _SAME_DISTANCE)
+    nearest = F.col("_centres")[F.array_position(is_nearest, True).cast("int") - 1]["segment"].alias("earlier_segment")
+    before = placed.withColumn("_gaps", gaps).select(*by, "actor", nearest)
+    both = attach(segments.select(*by, "actor", "segment"), before, [*by, "actor"], "left")
+    return both.withColumn("moved", F.col("earlier_segment") != F.col("segment"))

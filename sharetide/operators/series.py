@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sharetide.conventions import ANCHORS, MARKET, Anchors, Keys
 from sharetide.functions.quarters import quarter_index, quarter_label
 from sharetide.operators.groups import attach
+from sharetide.runtime import checkpoint
 
 
 def figure_in(quarter: str) -> Column:
@@ -74,7 +75,7 @@ def actor_series(panel: DataFrame, *, by: Keys = MARKET, anchors: Anchors = ANCH
     """One row per market and actor, beside the `market_calendars` columns of its market.
 
     It has ``n_rows``, ``null_values``, ``n_quarters`` (distinct), ``first_index`` and ``last_index``, and for each
-    anchor the rows and the figure there, like ``start_rows`` and ``start_value``. Spark prunes what isn't used.
+    anchor the rows and the figure there, like ``start_rows`` and ``start_value``. The panel is read once, right away.
     """
     at = {"base": anchors.base, "start": anchors.start, "end": anchors.end}
     spans = quarter_bitmaps(
@@ -85,10 +86,13 @@ def actor_series(panel: DataFrame, *, by: Keys = MARKET, anchors: Anchors = ANCH
         *[rows_in(quarter).alias(f"{anchor}_rows") for anchor, quarter in at.items()],
         *[figure_in(quarter).alias(f"{anchor}_value") for anchor, quarter in at.items()],
     )
+    spans = checkpoint(spans)
     series = spans.groupBy(*by, "actor").agg(
         *[F.sum(name).alias(name) for name in ("n_rows", "null_values", *[f"{anchor}_rows" for anchor in at])],
         F.sum(F.bit_count("seen")).alias("n_quarters"),
         F.min("first_index").alias("first_index"),
         *[F.max(name).alias(name) for name in ("last_index", *[f"{anchor}_value" for anchor in at])],
     )
-    return attach(series, market_calendars(panel, by=by), by)
+    seen = spans.groupBy(*by, "span").agg(F.bit_or("seen").alias("seen"))
+    quarters = F.sort_array(F.collect_list("quarter")).alias("quarters")
+    return attach(series, per_quarter_seen(seen).groupBy(*by).agg(quarters, F.count("*").alias("market_quarters")), by)

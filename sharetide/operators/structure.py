@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sharetide.conventions import ANCHORS, MARKET, Keys
 from sharetide.functions.arithmetic import or_zero, squared, sum_where
 from sharetide.functions.quarters import row_lag
-from sharetide.operators.groups import attach, attach_salted, number_rows, top_rows
+from sharetide.operators.groups import attach, attach_salted, markets_optional, number_rows, top_rows
 from sharetide.operators.reshape import period_slice
 from sharetide.operators.trend import momentum, period_totals, with_growth
 
@@ -34,6 +34,7 @@ def highly_concentrated() -> Column:
     return F.col("hhi") - HIGH_HHI > HHI_TOLERANCE
 
 
+@markets_optional
 def market_share(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """Add each row's ``share`` of its market and quarter; null if the figure is null or the total is 0."""
     totals = period_totals(panel, by=by)
@@ -42,12 +43,14 @@ def market_share(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     )
 
 
+@markets_optional
 def period_rank(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """The full league table of each market and quarter: largest first, nulls last, ties by name, no shared ranks."""
     ranked = number_rows(panel, [*by, "quarter"], [F.desc("subscribers"), "actor"])
     return ranked.select(*by, "quarter", F.col("position").alias("size_rank"), "actor", "subscribers")
 
 
+@markets_optional
 def market_leaders(panel: DataFrame, *, by: Keys = MARKET, top: int = max(RATIO_SIZES)) -> DataFrame:
     """The ``top`` largest rows of each market and quarter, with their own and cumulative shares."""
     period = [*by, "quarter"]
@@ -89,6 +92,7 @@ def concentration_with_totals(panel: DataFrame, *, by: Keys = MARKET, sizes: Seq
     )
 
 
+@markets_optional
 def concentration(panel: DataFrame, *, by: Keys = MARKET, sizes: Sequence[int] = RATIO_SIZES) -> DataFrame:
     """Per market and quarter: ``hhi``, and the combined share of the largest rows as ``cr4``, ``cr8`` and so on.
 
@@ -97,6 +101,7 @@ def concentration(panel: DataFrame, *, by: Keys = MARKET, sizes: Sequence[int] =
     return concentration_with_totals(panel, by=by, sizes=sizes).drop("total_subscribers", "active_actors")
 
 
+@markets_optional
 def market_metrics(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """The columns of `momentum` and of `concentration` in one table, sharing their totals."""
     metrics = momentum(with_growth(concentration_with_totals(panel, by=by), by=by), by=by)
@@ -104,6 +109,7 @@ def market_metrics(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     return metrics.select(*by, "quarter", *growth, "hhi", *[f"cr{n}" for n in RATIO_SIZES])
 
 
+@markets_optional
 def concentration_trend(series: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """Sum up a `concentration` series: whether the market fragments, how steadily, and how often it is high."""
     falling_steps = F.count_if(F.col("step") < -HHI_TOLERANCE)
@@ -122,6 +128,7 @@ def concentration_trend(series: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     )
 
 
+@markets_optional
 def hhi_contributions(
     panel: DataFrame, *, by: Keys = MARKET, start: str = ANCHORS.start, end: str = ANCHORS.end
 ) -> DataFrame:

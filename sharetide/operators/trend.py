@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sharetide.conventions import MARKET, Keys
 from sharetide.functions.arithmetic import growth, sum_where
 from sharetide.functions.quarters import QUARTERS_PER_YEAR, calendar_lag, quarter_index, row_lag
+from sharetide.operators.groups import markets_optional
 from sharetide.operators.reshape import keyed_figures
 
 GROWTH_TOLERANCE = 1e-9
@@ -35,11 +36,13 @@ def with_growth(totals: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     )
 
 
+@markets_optional
 def market_summary(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """Total, active actors, and quarterly and yearly growth per market and quarter."""
     return with_growth(period_totals(panel, by=by), by=by)
 
 
+@markets_optional
 def momentum(summary: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """Add to a `market_summary` the change in quarterly growth. Negative means slowing."""
     return summary.withColumn("qoq_acceleration", F.col("qoq_growth") - row_lag("qoq_growth", 1, by))
@@ -50,6 +53,7 @@ def with_yoy_change(summary: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     return summary.withColumn("yoy_change", F.col("yoy_growth") - row_lag("yoy_growth", 1, by))
 
 
+@markets_optional
 def market_overview(summary: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """The data of the market chart: totals, yearly growth, and a flag on the quarter in which that dropped most.
 
@@ -62,11 +66,13 @@ def market_overview(summary: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     )
 
 
+@markets_optional
 def steepest_deceleration(summary: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """The quarter that `market_overview` flags. Markets with fewer than six quarters have none."""
     return market_overview(summary, by=by).where("is_steepest").select(*by, "quarter", "yoy_growth", "yoy_change")
 
 
+@markets_optional
 def slowdown_streaks(summary: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """Every run of quarters in which yearly growth kept falling, with the growth before it and at its end."""
     slows = F.coalesce(F.col("_before") - F.col("yoy_growth") > GROWTH_TOLERANCE, F.lit(False))
@@ -87,11 +93,12 @@ def slowdown_streaks(summary: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     )
 
 
-def actor_growth(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
+@markets_optional
+def actor_growth(panel: DataFrame, *, by: Keys = MARKET, quarantine_dir: str | None = None) -> DataFrame:
     """Each actor's net adds and growth by quarter. Repeated keys count as unobserved, and gaps are never bridged."""
     quarter_ago = F.when(F.col("gap") == 1, F.col("previous_figure"))
     return (
-        keyed_figures(panel, by=by)
+        keyed_figures(panel, by=by, quarantine_dir=quarantine_dir)
         .where(F.isnotnull("subscribers"))
         .select(
             *by,
@@ -105,11 +112,13 @@ def actor_growth(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     )
 
 
+@markets_optional
 def unit_errors(panel: DataFrame, *, by: Keys = MARKET, factor: float = 100.0) -> DataFrame:
     """Figures that were probably reported in the wrong unit. A single one can swamp a market's growth and shares.
 
-    Such a figure is at least ``factor`` times above or below both the ``typical`` (median) figure of its series and
-    the figures next to it. Only positive figures of unrepeated keys count, and a series needs three.
+    Such a figure is at least ``factor`` times above or below the ``typical`` (median) figure of its series, in a run
+    of quarters that jumps of that size set apart. A run of several at either end is taken for a lasting change. Only
+    positive figures of unrepeated keys count, and a series needs three.
     ``power_of_ten`` is the nearest power by which the figure is off.
     """
 
@@ -117,20 +126,25 @@ def unit_errors(panel: DataFrame, *, by: Keys = MARKET, factor: float = 100.0) -
         return F.greatest("subscribers", other) >= factor * F.least("subscribers", other)
 
     series = Window.partitionBy(*by, "actor")
-    neighbours = [step("subscribers").over(series.orderBy("quarter")) for step in (F.lag, F.lead)]
+    in_order = series.orderBy("quarter")
+    is_alone = F.count("*").over(Window.partitionBy(*by, "actor", "_run")) == 1
+    passes = is_alone | F.col("_run").between(1, F.max("_run").over(series) - 1)
     spans_factor = F.max("subscribers").over(series) >= factor * F.min("subscribers").over(series)
     return (
         keyed_figures(panel, by=by)
         .where(F.col("subscribers") > 0)
         .withColumn("_is_candidate", spans_factor & (F.count("*").over(series) >= 3))
         .where("_is_candidate")
-        .withColumns({"typical": F.median("subscribers").over(series), "_neighbours": F.array(*neighbours)})
-        .where(is_far_from(F.col("typical")) & F.forall(F.array_compact("_neighbours"), is_far_from))
+        .withColumn("_jumps", is_far_from(F.lag("subscribers").over(in_order)))
+        .withColumn("_run", F.count_if("_jumps").over(in_order))
+        .withColumns({"typical": F.median("subscribers").over(series), "_passes": passes})
+        .where(is_far_from(F.col("typical")) & F.col("_passes"))
         .select(*by, "actor", "quarter", "subscribers", "typical")
         .withColumn("power_of_ten", F.round(F.log10(F.col("subscribers") / F.col("typical"))).cast("int"))
     )
 
 
+@markets_optional
 def like_for_like_growth(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """A market's yearly growth beside that of the actors seen in both years, which is free of launches and exits."""
     in_cohort = F.isnotnull("subscribers") & F.isnotnull("year_ago")
@@ -160,6 +174,7 @@ def like_for_like_growth(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     )
 
 
+@markets_optional
 def entries_exits(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """Count the actors that launch, return, pause or exit in each of a market's quarters after its first."""
     quarters = (

@@ -1,13 +1,16 @@
-"""Write one JSON metrics document per market.
+"""Store one JSON metrics document per market, and get documents back.
 
-Each is stored as ``{<market columns>, "metrics": <document>}``. Most take one line of the JSON Lines files in
-``documents``. A document with more entries than `rows_per_task` is written by many tasks, to a folder of its own in
-``large_documents``; its part files, joined in the order of their names, are that same object.
+A run's table ``documents`` has the market columns, ``part`` and ``text``. A market's parts, joined in order, are its
+document. Most documents are one part. That of a huge market has many, so no task ever has to hold it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Iterator, Mapping
+from itertools import chain
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetide.conventions import ANCHORS, MARKET, TOP, Anchors, Keys
@@ -20,35 +23,25 @@ from sharetide.operators.documents import (
     document_values,
 )
 from sharetide.operators.features import features_from_series
-from sharetide.operators.groups import split_by_size
+from sharetide.operators.groups import attach, number_rows
 from sharetide.operators.ledgers import shift_from_actors, waterfall_from_actors
 from sharetide.operators.quality import coverage_from_series, qc_from_series
 from sharetide.operators.segments import with_segments
 from sharetide.operators.series import actor_series
 from sharetide.operators.structure import market_metrics
-from sharetide.runtime import checkpoint, rows_per_task, run_together, task_count
-from sharetide.sources.store import Run, publishing
+from sharetide.runtime import checkpoint, rows_per_task, run_together
+from sharetide.sources.store import Run, current_run, locate, publishing
 
-# Part files are numbered with five digits, so the names of more would no longer sort in order.
-_MOST_PARTS = 100_000
+_SUMMARY = "qc struct<n_actors bigint, quarters array<string>>, clusters struct<k int>"
 
 
 def write_documents(entries: DataFrame, run: Run, by: Keys) -> None:
-    """Render `document_entries` into the run's ``documents`` and, if needed, ``large_documents``."""
-    small, large = split_by_size(document_fragments(entries, by=by), by, rows_per_task(run.spark), sized_by=entries)
-    in_order = F.sort_array(F.collect_list(F.struct(*FRAGMENT_ORDER, "text")))
-    lines = small.groupBy(*by).agg(F.array_join(in_order["text"], "").alias("text"))
-    lines.select("text").write.text(run.path("documents"))
-    if large is not None:
-        order = ["market", *FRAGMENT_ORDER]
-        (
-            large.withColumn("market", F.sha1(F.to_json(F.struct(*by))))
-            .repartitionByRange(min(task_count(run.spark), _MOST_PARTS), *order)
-            .sortWithinPartitions(*order)
-            .select("market", "text")
-            .write.partitionBy("market")
-            .text(run.path("large_documents"))
-        )
+    """Render `document_entries` into the run's ``documents``, at most `rows_per_task` fragments to a part."""
+    fragments = number_rows(document_fragments(entries, by=by), by, FRAGMENT_ORDER, sized_by=entries)
+    part = F.floor((F.col("position") - 1) / rows_per_task(run.spark)).alias("part")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))
+    parts = fragments.groupBy(*by, part).agg(F.array_join(in_order["text"], "").alias("text"))
+    run.write("documents", parts.sortWithinPartitions(*by, "part"))
 
 
 def publish_metrics_documents(
@@ -70,7 +63,59 @@ def publish_metrics_documents(
         share_shift=shift_from_actors(compared, by, top),
         segments=with_segments(features_from_series(series, by, anchors), labels, by=by),
     )
-    entries = document_entries(results, by=by, columns=anchors.feature_columns)
+    entries = checkpoint(document_entries(results, by=by, columns=anchors.feature_columns))
     with publishing(panel.sparkSession, out_dir) as run:
         write_documents(entries, run, by)
     return document_values(entries, by=by)
+
+
+def fetch_documents(out_dir: str, markets: DataFrame) -> DataFrame:
+    """The stored ``document`` of each distinct row of ``markets``, if one is ``found``, and its headline counts.
+
+    A row holds a whole document. For one of more than a few hundred megabytes use `export_document`.
+    """
+    by, wanted = markets.columns, checkpoint(markets.distinct())
+    parts = attach(current_run(markets.sparkSession, out_dir).read("documents"), wanted, by, "semi")
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("part", "text")))["text"], "")
+    fetched = attach(wanted, parts.groupBy(*by).agg(whole.alias("document")), by, "left")
+    return fetched.withColumn("_summary", F.from_json("document", _SUMMARY)).select(
+        *by,
+        F.isnotnull("document").alias("found"),
+        "document",
+        "_summary.qc.n_actors",
+        F.array_size("_summary.qc.quarters").cast("long").alias("n_quarters"),
+        "_summary.clusters.k",
+    )
+
+
+def document_parts(run: Run, market: Mapping[str, object]) -> Iterator[str]:
+    """The text of one market's document, part by part. ``market`` gives the value of each market column."""
+    parts = run.read("documents")
+    if set(market) != set(parts.columns[:-2]):
+        raise ValueError(f"A market of these documents is named by: {', '.join(parts.columns[:-2]) or 'nothing'}")
+    for name, value in market.items():
+        parts = parts.where(F.col(name).eqNullSafe(F.lit(value).cast(parts.schema[name].dataType)))
+    if parts.isEmpty():
+        raise LookupError(f"{run.folder} has no document for {dict(market)}")
+    return (row.text for row in parts.orderBy("part").toLocalIterator())
+
+
+def write_document_file(run: Run, market: Mapping[str, object], file: str) -> None:
+    """Stream `document_parts` into a new UTF-8 JSON ``file``, which appears only once it is complete."""
+    files, target = locate(run.spark, file)
+    if files.exists(target):
+        raise FileExistsError(f"{file} already exists")
+    parts, draft = document_parts(run, market), target.suffix(f".{uuid.uuid4().hex}.open")
+    stream = files.create(draft, False)
+    try:
+        for text in chain(parts, "\n"):
+            stream.write(text.encode())
+    finally:
+        stream.close()
+    if not files.rename(draft, target):
+        raise OSError(f"Could not rename the finished document to {file}")
+
+
+def export_document(spark: SparkSession, out_dir: str, market: Mapping[str, object], file: str) -> None:
+    """Deliver one market's document from the last run under ``out_dir`` as a JSON file, however large it is."""
+    write_document_file(current_run(spark, out_dir), market, file)

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sharetide.conventions import EXPORT_MARKET, MARKET, WORKBOOK_MARKET, Keys
+from sharetide.conventions import EXPORT_MARKET, WORKBOOK_MARKET, Keys
 from sharetide.operators.quality import require_none
-from sharetide.operators.reshape import period_slice, repeated_keys
 from sharetide.runtime import checkpoint
 from sharetide.sources import workbooks
 from sharetide.sources.export import invalid_rows, require_valid, tidy_panel
@@ -57,11 +54,3 @@ def load_workbook_panels(deliveries: DataFrame, out_dir: str, *, strict: bool =
     with publishing(deliveries.sparkSession, out_dir) as run:
         panel = workbooks.workbook_panels(sheets, run.write("refused", refused))
         return run.write("panel", _in_order(panel, WORKBOOK_MARKET))
-
-
-def quarantine_repeated_keys(
-    panel: DataFrame, out_dir: str, *, by: Keys = MARKET, quarters: Sequence[str] | None = None
-) -> DataFrame:
-    """Store as ``repeated_keys`` the keys that an analysis of ``quarters`` (or of all) has to leave out."""
-    with publishing(panel.sparkSession, out_dir) as run:
-        return run.write("repeated_keys", repeated_keys(period_slice(panel, quarters) if quarters else panel, by=by))

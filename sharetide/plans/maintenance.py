@@ -6,14 +6,11 @@ pick a maximum. So input may come in any order, in any batches or twice, and a r
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetide.conventions import MARKET, WORKBOOK_MARKET, Keys
-from sharetide.operators.groups import attach, attach_salted, hot_keys
+from sharetide.operators.groups import attach, attach_salted, measured
 from sharetide.operators.revisions import apply_updates, winning_updates
 from sharetide.operators.structure import market_metrics
 from sharetide.runtime import checkpoint, run_together
@@ -21,49 +18,51 @@ from sharetide.sources import workbooks
 from sharetide.sources.export import panel_columns
 from sharetide.sources.store import KeyedTable, Log
 
-_MOST_PUSHED_KEYS = 200
+_SERIES = (*MARKET, "actor")
+_KEY = (*_SERIES, "quarter")
 
 
 class RevisedPanel:
-    """A base ``panel``, which is never changed, seen through the updates recorded in ``<folder>/updates``.
+    """A base ``panel`` seen through the updates recorded in ``<folder>/updates``.
 
-    ``scope`` names the columns by which results are recomputed, such as the market, or the market and quarter.
+    ``scope`` names the columns by which results are recomputed, such as the market, or the market and quarter. The
+    first use of a folder copies the panel to ``<folder>/base``. Both tables are bucketed by the scope, so that a batch
+    reads only the buckets that it touches.
     """
 
     def __init__(self, panel: DataFrame, folder: str, scope: Keys) -> None:
-        self._base, self._scope = panel, scope
-        self._updates = _update_log(panel.sparkSession, folder)
-        self._hot_scopes, self._hot_keys = run_together(
-            panel.sparkSession, lambda: hot_keys(panel, scope), lambda: hot_keys(panel, [*MARKET, "actor", "quarter"])
-        )
+        self._scope, self._updates = scope, _update_log(panel.sparkSession, folder, scope)
+        self._base = KeyedTable(panel.sparkSession, f"{folder}/base", bucket_by=scope)
+        if not self._base.exists:
+            self._base.overwrite(panel)
 
     def revise(self, updates: DataFrame, batch_id: int | None = None) -> tuple[DataFrame, DataFrame]:
         """Record ``updates``. Returns the values of the scope that they touch, and all current rows within those."""
-        touched = self._updates.append(winning_updates(updates), batch_id).select(*self._scope).distinct()
-        may_be_touched = _scan_filter(touched)
-        base = attach_salted(self._base.where(may_be_touched), touched, self._scope, "semi", hot=self._hot_scopes)
-        recorded = attach(self._updates.read().where(may_be_touched), touched, self._scope, "semi")
-        return touched, apply_updates(base, recorded, hot=self._hot_keys)
+        touched = measured(self._updates.append(winning_updates(updates), batch_id).select(*self._scope).distinct())
+        base, recorded = run_together(
+            updates.sparkSession, lambda: self._base.read(touched.rows), lambda: self._updates.read(touched.rows)
+        )
+        base = attach_salted(base, touched, self._scope, "semi")
+        return touched.rows, apply_updates(base, attach(recorded, touched, self._scope, "semi"))
 
 
-def _update_log(spark: SparkSession, folder: str) -> Log:
+def _update_log(spark: SparkSession, folder: str, bucket_by: Keys) -> Log:
     """The winning updates of every batch so far. Withdrawals stay in it, so that no older update can undo them."""
-    return Log(spark, f"{folder}/updates", fold=winning_updates)
-
-
-def _scan_filter(touched: DataFrame) -> Column:
-    """A filter that lets the scan skip most files when few keys are touched. It passes at least the touched rows."""
-    keys = touched.take(_MOST_PUSHED_KEYS + 1)
-    if len(keys) > _MOST_PUSHED_KEYS:
-        return F.lit(True)
-    return reduce(operator.and_, [F.col(name).isin({key[name] for key in keys}) for name in touched.columns])
+    return Log(spark, f"{folder}/updates", fold=winning_updates, bucket_by=bucket_by)
 
 
 def upsert_panel(panel: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
-    """Merge ``updates``, and those of earlier runs in ``folder``, into ``panel``; store that as ``<folder>/panel``."""
-    recorded, merged = _update_log(panel.sparkSession, folder), KeyedTable(panel.sparkSession, f"{folder}/panel")
-    recorded.append(winning_updates(updates))
-    merged.overwrite(apply_updates(panel, recorded.read()))
+    """Merge ``updates`` into ``<folder>/panel``, which the first run starts from ``panel``.
+
+    Later runs write only the keys that they update.
+    """
+    recorded = _update_log(panel.sparkSession, folder, _SERIES)
+    merged = KeyedTable(panel.sparkSession, f"{folder}/panel", bucket_by=_SERIES)
+    touched = recorded.append(winning_updates(updates)).select(*_KEY)
+    if merged.exists:
+        merged.replace(touched, apply_updates(panel.limit(0), attach(recorded.read(touched), touched, _KEY, "semi")))
+    else:
+        merged.overwrite(apply_updates(panel, recorded.read()))
     return merged.read()
 
 
@@ -94,7 +93,8 @@ def merge_workbook_deliveries(deliveries: DataFrame, folder: str) -> DataFrame:
     delivery is in ``<folder>/deliveries``, and the refused ones are also listed in ``<folder>/refused``.
     """
     spark = deliveries.sparkSession
-    history, refused, panel = (KeyedTable(spark, f"{folder}/{name}") for name in ("deliveries", "refused", "panel"))
+    history, refused = (KeyedTable(spark, f"{folder}/{name}") for name in ("deliveries", "refused"))
+    panel = KeyedTable(spark, f"{folder}/panel", bucket_by=["file_name"])
     sheets = checkpoint(workbooks.extract_sheets(deliveries))
     verdicts = checkpoint(workbooks.validate_workbooks(sheets))
     delivered = verdicts.select(*WORKBOOK_MARKET)

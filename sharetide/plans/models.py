@@ -12,7 +12,7 @@ from sharetide.operators.features import actor_features
 from sharetide.operators.forest import Forest, forest_scores
 from sharetide.operators.kmeans import SEARCH, Search
 from sharetide.operators.segments import segment_centers
-from sharetide.operators.surrogate import fit_forest, shap_summary
+from sharetide.operators.surrogate import fit_forest, shap_summary, spread_points
 from sharetide.runtime import checkpoint
 from sharetide.sources.store import publishing
 
@@ -57,7 +57,7 @@ def train_surrogate(points: DataFrame, out_dir: str, *, columns: Sequence[str] =
     points = checkpoint(points)
     with publishing(points.sparkSession, out_dir) as run:
         trees = run.write("forest_trees", fit_forest(points, columns=columns))
-    return forest_scores(points, Forest(trees, columns)).drop(*columns)
+    return forest_scores(spread_points(points), Forest(trees, columns)).drop(*columns)
 
 
 def explain_pool(points: DataFrame, out_dir: str, *, columns: Sequence[str] = FEATURES) -> DataFrame:

@@ -1,8 +1,8 @@
 """The whole analysis, from raw figures to published results for every market.
 
-Both jobs take two folders. ``work_dir`` gets everything that holds raw figures: the panel, rejected input and
-repeated keys. ``publish_dir`` gets only derived results: tables, the data of five charts under ``charts``, a JSON
-document per market and a ``summary``. A rerun replaces the last run in both.
+The jobs that load raw input take two folders. ``work_dir`` gets everything that holds raw figures: the panel, rejected
+input and repeated keys. ``publish_dir`` gets only derived results: tables, the data of five charts under ``charts``,
+a JSON document per market and a ``summary``. A rerun replaces the last run in both.
 """
 
 from __future__ import annotations
@@ -10,20 +10,21 @@ from __future__ import annotations
 import operator
 from dataclasses import dataclass, fields
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sharetide.conventions import ANCHORS, EXPORT_MARKET, TOP, WORKBOOK_MARKET, Anchors, Keys
+from sharetide.conventions import ANCHORS, EXPORT_MARKET, ONLY_MARKET, TOP, WORKBOOK_MARKET, Anchors, Keys
 from sharetide.operators import clustering, features, ledgers, quality, segments, trend
 from sharetide.operators.cohort import compared_from_series
-from sharetide.operators.documents import MarketResults, document_entries
+from sharetide.operators.documents import MarketResults, document_entries, document_values
 from sharetide.operators.groups import attach
 from sharetide.operators.kmeans import SEARCH, Search
 from sharetide.operators.series import actor_series
 from sharetide.operators.structure import market_metrics
 from sharetide.operators.surrogate import explain_segments
-from sharetide.plans.documents import write_documents
+from sharetide.plans.documents import write_document_file, write_documents
 from sharetide.runtime import checkpoint, run_together
 from sharetide.sources import workbooks
 from sharetide.sources.export import invalid_rows, tidy_panel, validate_export
@@ -46,6 +47,13 @@ class Analysis:
 ANALYSIS = Analysis()
 
 
+class _Published(NamedTuple):
+    """Each market's headline figures, and the entries of its document."""
+
+    headlines: DataFrame
+    entries: DataFrame
+
+
 def build_report(export: DataFrame, work_dir: str, publish_dir: str, *, analysis: Analysis = ANALYSIS) -> DataFrame:
     """Analyse every market of a bulk export and return each one's headline figures.
 
@@ -65,7 +73,7 @@ def build_report(export: DataFrame, work_dir: str, publish_dir: str, *, analysis
             lambda: checkpoint(actor_series(panel, by=by, anchors=analysis.anchors)),
             lambda: work.write_all(findings),
         )
-        return published.write("summary", _publish(panel, series, published, by, analysis))
+        return published.write("summary", _publish(panel, series, published, by, analysis).headlines)
 
 
 def analyze_workbooks(
@@ -88,7 +96,7 @@ def analyze_workbooks(
         )
         refused = published.write("refused", workbooks.refused_workbooks(_statuses(verdicts, series, analysis)))
         panel, series = (attach(rows, refused.select(*by), by, "anti") for rows in (panel, series))
-        headlines = _publish(panel, checkpoint(series), published, by, analysis)
+        headlines = _publish(panel, checkpoint(series), published, by, analysis).headlines
 
         figures = ["n_actors", "n_quarters", "total_subscribers", "hhi", "cohort_net_adds", "n_features"]
         identity = [*by, "file_name", "status"]
@@ -96,6 +104,21 @@ def analyze_workbooks(
         return published.write("summary", analysed.unionByName(refused.select(identity), allowMissingColumns=True))
 
 
+def analyze_panel(panel: DataFrame, publish_dir: str, *, analysis: Analysis = ANALYSIS) -> DataFrame:
+    """Analyse a panel of just ``actor``, ``quarter`` and ``subscribers`` as one market.
+
+    The tables are published without a market column, and the document also as the file ``metrics.json``. Returns
+    every value in it with its path. An empty panel gives empty tables and no document.
+    """
+    by, constants = [ONLY_MARKET], {ONLY_MARKET: F.lit(0)}
+    rows = checkpoint(panel.select("actor", "quarter", "subscribers")).withColumns(constants)
+    with publishing(panel.sparkSession, publish_dir, constants) as run:
+        results = _publish(rows, checkpoint(actor_series(rows, by=by, anchors=analysis.anchors)), run, by, analysis)
+        if not run.write("summary", results.headlines).isEmpty():
+            write_document_file(run, {}, run.path("metrics.json"))
+    return document_values(results.entries, by=[])
+
+
 def _statuses(verdicts: DataFrame, series: DataFrame, analysis: Analysis) -> DataFrame:
     """The verdicts, with ``ok`` replaced where the workbook loads but a step of the analysis could not accept it."""
     by, anchors, k_min = list(WORKBOOK_MARKET), analysis.anchors, analysis.search.k_min
@@ -116,8 +139,8 @@ def _statuses(verdicts: DataFrame, series: DataFrame, analysis: Analysis) -> Dat
     return findings.withColumn("status", status).select(verdicts.columns)
 
 
-def _publish(panel: DataFrame, series: DataFrame, run: Run, by: Keys, analysis: Analysis) -> DataFrame:
-    """Write all results, given the panel's checkpointed `actor_series`, and return each market's headline figures."""
+def _publish(panel: DataFrame, series: DataFrame, run: Run, by: Keys, analysis: Analysis) -> _Published:
+    """Write all results, given the panel's checkpointed `actor_series`."""
     parts = run_together(
         run.spark,
         lambda: _write_quarters(panel, run, by),
@@ -128,13 +151,19 @@ def _publish(panel: DataFrame, series: DataFrame, run: Run, by: Keys, analysis:
     tables = reduce(operator.or_, parts)
     results = MarketResults(**{field.name: tables[field.name] for field in fields(MarketResults)})
     columns = analysis.anchors.feature_columns
-    run_together(
+
+    def document() -> DataFrame:
+        entries = checkpoint(document_entries(results, by=by, columns=columns))
+        write_documents(entries, run, by)
+        return entries
+
+    entries, *_ = run_together(
         run.spark,
+        document,
         lambda: run.write("shap_importance", explain_segments(tables["segments"], by=by, columns=columns)),
-        lambda: write_documents(document_entries(results, by=by, columns=columns), run, by),
         lambda: _describe_segments(tables, run, by, analysis),
     )
-    return _headlines(tables, by, analysis.anchors.end)
+    return _Published(_headlines(tables, by, analysis.anchors.end), entries)
 
 
 def _write_quarters(panel: DataFrame, run: Run, by: Keys) -> Tables:
@@ -161,13 +190,16 @@ def _write_quality(series: DataFrame, run: Run, by: Keys, analysis: Analysis) ->
 
 def _write_ledgers(series: DataFrame, run: Run, by: Keys, analysis: Analysis) -> Tables:
     actors = compared_from_series(series)
-    steps = run.write("charts/waterfall", ledgers.waterfall_from_actors(actors, by, analysis.top, sized_by=series))
-    return run.write_all(
+    steps, shift = run_together(
+        run.spark,
+        lambda: run.write("charts/waterfall", ledgers.waterfall_from_actors(actors, by, analysis.top, sized_by=series)),
+        lambda: run.write("share_shift", ledgers.shift_from_actors(actors, by, analysis.top)),
+    )
+    return {"share_shift": shift} | run.write_all(
         {
             "net_adds": steps.drop(*ledgers.LEVELS),
             "extreme_movers": ledgers.extreme_movers(steps.where(~F.col("is_residual")), by=by),
-            "share_shift": ledgers.shift_from_actors(actors, by, analysis.top),
-            "charts/treemap": ledgers.tiles_from_actors(actors, by, analysis.top),
+            "charts/treemap": ledgers.tiles_from_ledger(shift, by),
         }
     )
 

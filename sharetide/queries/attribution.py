@@ -4,13 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sharetide.conventions import ANCHORS
 from sharetide.operators import cohort, ledgers
-from sharetide.queries.inputs import screened_panel
+from sharetide.queries.inputs import quarantine_folder
 from sharetide.sources.tables import read_panel
 
-_COMPARED = (ANCHORS.start, ANCHORS.end)
-
 COHORT_CTE = """
 cohort AS (
     SELECT market_id, actor,
@@ -50,7 +47,8 @@ LEDGER_CTE = f"""{COHORT_CTE}, ranked AS (
 
 def net_adds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's change, attributed to its top gainers, every decliner and a residual."""
-    return ledgers.net_adds(screened_panel(spark, data_dir, _COMPARED))
+    quarantine = quarantine_folder(spark, "net_adds")
+    return ledgers.net_adds(read_panel(spark, data_dir), quarantine_dir=quarantine)
 
 
 NET_ADDS_SQL = f"WITH {LEDGER_CTE} SELECT * FROM ledger"
@@ -81,7 +79,8 @@ QUALIFY row_number() OVER (PARTITION BY market_id ORDER BY net_adds, actor) = 1"
 
 def rolling_net_adds(spark: SparkSession, data_dir: str) -> DataFrame:
     """A net-adds ledger for every pair of successive quarters."""
-    return ledgers.rolling_net_adds(screened_panel(spark, data_dir))
+    quarantine = quarantine_folder(spark, "rolling_net_adds")
+    return ledgers.rolling_net_adds(read_panel(spark, data_dir), quarantine_dir=quarantine)
 
 
 ROLLING_NET_ADDS_SQL = """
@@ -113,7 +112,8 @@ FROM entries"""
 
 def share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the shares of each market's largest actors moved, with a residual for the rest."""
-    return ledgers.share_shift(screened_panel(spark, data_dir, _COMPARED))
+    quarantine = quarantine_folder(spark, "share_shift")
+    return ledgers.share_shift(read_panel(spark, data_dir), quarantine_dir=quarantine)
 
 
 SHARE_SHIFT_SQL = f"""WITH {COHORT_CTE}
@@ -140,7 +140,8 @@ FROM cohort_shares WHERE size_rank <= 12"""
 
 def two_period_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change in volume and share of every actor seen in both quarters."""
-    return cohort.two_period_cohort(screened_panel(spark, data_dir, _COMPARED))
+    quarantine = quarantine_folder(spark, "two_period_cohort")
+    return cohort.two_period_cohort(read_panel(spark, data_dir), quarantine_dir=quarantine)
 
 
 TWO_PERIOD_COHORT_SQL = f"""WITH {COHORT_CTE}

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sharetide.conventions import FEATURES
+from sharetide.conventions import FEATURES, MARKET, Anchors
 from sharetide.operators import clustering, segments
 from sharetide.operators import silhouette as separation
+from sharetide.operators.features import actor_features
 from sharetide.plans import models
 from sharetide.queries.features import POINTS_CTE, Z_SCORES
 from sharetide.queries.inputs import analyst_labels, feature_rows, labelled_points
-from sharetide.runtime import scratch_folder
+from sharetide.runtime import run_together, scratch_folder
 from sharetide.sources.tables import read_panel
 
+A_YEAR_EARLIER = Anchors("2020Q1", "2020Q4", "2021Q4")
+
 Z_VECTOR = f"[{', '.join(f'z_{name}' for name in FEATURES)}]"
 MEAN_Z_VECTOR = f"[{', '.join(f'avg(z_{name})' for name in FEATURES)}]"
 
@@ -42,6 +45,15 @@ def segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.segment_stability(feature_rows(spark, data_dir))
 
 
+def segment_migration(spark: SparkSession, data_dir: str, earlier: Anchors = A_YEAR_EARLIER) -> DataFrame:
+    """Each actor's growth regime, and the one in which its features at the ``earlier`` anchors would put it."""
+    panel = read_panel(spark, data_dir)
+    current, before = run_together(
+        spark, lambda: clustering.cluster_actors(actor_features(panel)), lambda: actor_features(panel, anchors=earlier)
+    )
+    return segments.segment_migration(current, before.toDF(*MARKET, "actor", *FEATURES))
+
+
 def kmeans_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysts' segments, refined by k-means and extended to all actors."""
     return segments.kmeans_refine(feature_rows(spark, data_dir), analyst_labels(spark, data_dir))

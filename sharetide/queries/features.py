@@ -8,7 +8,7 @@ from sharetide.conventions import FEATURES
 from sharetide.operators import features, scaling, segments
 from sharetide.operators.cohort import cohort
 from sharetide.queries.attribution import COHORT_CTE
-from sharetide.queries.inputs import analyst_labels, feature_rows, labelled_points, screened_panel
+from sharetide.queries.inputs import analyst_labels, feature_rows, labelled_points, quarantine_folder
 from sharetide.queries.quality import COVERAGE_CTE
 from sharetide.runtime import checkpoint
 from sharetide.sources.tables import read_panel
@@ -43,7 +43,8 @@ Z_SCORES = ", ".join(
 
 def actor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and growth features of every fully observed actor."""
-    return features.actor_features(screened_panel(spark, data_dir))
+    quarantine = quarantine_folder(spark, "actor_features")
+    return features.actor_features(read_panel(spark, data_dir), quarantine_dir=quarantine)
 
 
 ACTOR_FEATURES_SQL = f"WITH {FEATURES_CTE} SELECT * FROM features"

@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sharetide.operators.features import actor_features
 from sharetide.operators.segments import with_segments
-from sharetide.plans.ingest import quarantine_repeated_keys
-from sharetide.runtime import scratch_folder
+from sharetide.runtime import shared_folder
 from sharetide.sources.tables import read_panel, read_table
 
 
-def screened_panel(spark: SparkSession, data_dir: str, quarters: Sequence[str] | None = None) -> DataFrame:
-    """The panel, after its repeated keys in ``quarters`` (or in all) have been written to a quarantine table."""
-    panel = read_panel(spark, data_dir)
-    quarantine_repeated_keys(panel, scratch_folder(spark, "quarantine"), quarters=quarters)
-    return panel
+def quarantine_folder(spark: SparkSession, query: str) -> str:
+    """Where a ready-made query publishes the keys or rows that it set aside; open it with `current_run`."""
+    return f"{shared_folder(spark)}/sharetide/quarantine/{query}"
 
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:

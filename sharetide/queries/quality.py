@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sharetide.operators import quality, reshape
-from sharetide.queries.inputs import screened_panel
+from sharetide.plans import cleaning
+from sharetide.queries.inputs import quarantine_folder
+from sharetide.runtime import scratch_folder
 from sharetide.sources.tables import read_panel
 
 PIVOT_QUARTERS = tuple(f"{year}Q{quarter}" for year in (2020, 2021, 2022) for quarter in (1, 2, 3, 4))
@@ -107,7 +109,8 @@ QUALIFY count(*) OVER (PARTITION BY market_id, actor) = count(DISTINCT quarter)
 
 def panel_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per actor, with a column for each quarter from 2020Q1 to 2022Q4."""
-    return reshape.panel_pivot(screened_panel(spark, data_dir, PIVOT_QUARTERS), PIVOT_QUARTERS)
+    quarantine = quarantine_folder(spark, "panel_pivot")
+    return reshape.panel_pivot(read_panel(spark, data_dir), PIVOT_QUARTERS, quarantine_dir=quarantine)
 
 
 PANEL_PIVOT_SQL = f"""
@@ -133,3 +136,9 @@ GROUP BY market_id, actor, first_quarter, last_quarter, n_quarters"""
 def actor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings that split one actor's series."""
     return quality.actor_name_variants(read_panel(spark, data_dir))
+
+
+def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on every key of the panel once spellings are joined, after storing the clean panel."""
+    out_dir, quarantine = scratch_folder(spark, "clean-panel"), quarantine_folder(spark, "clean_panel")
+    return cleaning.clean_panel(read_panel(spark, data_dir), out_dir, quarantine)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sharetide.conventions import MARKET
 from sharetide.plans import documents, report
 from sharetide.queries.inputs import analyst_labels
 from sharetide.runtime import scratch_folder
@@ -27,3 +29,18 @@ def metrics_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value in the JSON documents of the panel's markets, after writing them."""
     panel, labels = read_panel(spark, data_dir), analyst_labels(spark, data_dir)
     return documents.publish_metrics_documents(panel, labels, scratch_folder(spark, "documents"))
+
+
+def fetch_metrics_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the documents of the panel's markets, then fetch that of every market in the panel or the register."""
+    panel, folder = read_panel(spark, data_dir), scratch_folder(spark, "documents")
+    documents.publish_metrics_documents(panel, analyst_labels(spark, data_dir), folder)
+    wanted = panel.select(*MARKET).union(read_table(spark, data_dir, "markets").select(*MARKET))
+    return documents.fetch_documents(folder, wanted)
+
+
+def analyze_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value in the document of the worldwide panel, which adds up each actor's figures over all markets."""
+    figures = read_panel(spark, data_dir).where(F.isnotnull("subscribers"))
+    worldwide = figures.groupBy("actor", "quarter").agg(F.sum("subscribers").alias("subscribers"))
+    return report.analyze_panel(worldwide, scratch_folder(spark, "worldwide-report"))

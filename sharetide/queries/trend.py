@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sharetide.operators import trend
-from sharetide.queries.inputs import screened_panel
+from sharetide.queries.inputs import quarantine_folder
 from sharetide.sources.tables import read_panel
 
 A_YEAR_BEFORE = "printf('%04d%s', later.quarter[:4]::INT - 1, later.quarter[5:])"
@@ -97,7 +97,8 @@ JOIN totals earlier ON earlier.market_id = later.market_id AND earlier.quarter =
 
 def actor_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every actor's net adds and growth, quarter by quarter."""
-    return trend.actor_growth(screened_panel(spark, data_dir))
+    quarantine = quarantine_folder(spark, "actor_growth")
+    return trend.actor_growth(read_panel(spark, data_dir), quarantine_dir=quarantine)
 
 
 ACTOR_GROWTH_SQL = f"""WITH {USABLE_FIGURES_CTE}
@@ -116,12 +117,18 @@ def unit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNIT_ERRORS_SQL = f"""WITH {USABLE_FIGURES_CTE}, compared AS (
     SELECT *, median(subscribers) OVER s AS typical, count(*) OVER s AS n_figures,
-           lag(subscribers) OVER (s ORDER BY quarter) AS earlier, lead(subscribers) OVER (s ORDER BY quarter) AS later
+           lag(subscribers) OVER (s ORDER BY quarter) AS earlier
     FROM usable WHERE subscribers > 0 WINDOW s AS (PARTITION BY market_id, actor)
+), runs AS (
+    SELECT *, count(*) FILTER (subscribers >= 100.0 * earlier OR earlier >= 100.0 * subscribers)
+                  OVER (PARTITION BY market_id, actor ORDER BY quarter) AS run
+    FROM compared WHERE n_figures >= 3
 )
 SELECT market_id, actor, quarter, subscribers, typical, round(log10(subscribers / typical))::INT AS power_of_ten
-FROM (SELECT *, unnest([typical, earlier, later]) AS other FROM compared WHERE n_figures >= 3)
-GROUP BY ALL HAVING bool_and(subscribers >= 100 * other OR other >= 100.0 * subscribers)"""
+FROM runs
+QUALIFY (subscribers >= 100 * typical OR typical >= 100.0 * subscribers)
+    AND (count(*) OVER (PARTITION BY market_id, actor, run) = 1
+         OR run BETWEEN 1 AND max(run) OVER (PARTITION BY market_id, actor) - 1)"""
 
 
 def entries_exits(spark: SparkSession, data_dir: str) -> DataFrame:

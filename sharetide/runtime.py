@@ -16,6 +16,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.sharetide.rowsPerTask"
 POINTS_PER_TASK = "spark.sharetide.pointsPerTask"
 BROADCAST_ROWS = "spark.sharetide.broadcastRows"
+STORE_BUCKETS = "spark.sharetide.storeBuckets"
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -33,6 +34,11 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS, "100000"))
 
 
+def store_buckets(spark: SparkSession) -> int:
+    """Into how many buckets a new table that is kept current is divided: by default one per shuffle partition."""
+    return int(spark.conf.get(STORE_BUCKETS, None) or task_count(spark))
+
+
 def task_count(spark: SparkSession, worth: int | None = None) -> int:
     """Partitions for a stage whose cost lies in computing, which adaptive execution would merge by byte size.
 

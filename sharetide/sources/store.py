@@ -8,20 +8,38 @@ One job at a time may write to a path.
 
 from __future__ import annotations
 
+import json
+import re
+import time
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import partial, reduce
+from functools import cached_property, partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sharetide.conventions import Keys
 from sharetide.operators.groups import attach
-from sharetide.runtime import run_together
+from sharetide.runtime import run_together, store_buckets
 
 _FULL, _CHANGE = "full", "change"
 _MOST_CHANGES = 16
+_VERSION_NAME = re.compile(r"\d{10}-(full|change)-\w+-[0-9a-f]{8}")
+_LAYOUT_FILE = "_layout.json"
+
+
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system for ``path``, and the path as that knows it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def _number(name: str) -> int:
+    return int(name.split("-")[0])
 
 
 class _Versions:
@@ -30,121 +48,188 @@ class _Versions:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        commits = self._hadoop_path(f"{self.path}/_commits")
-        self._files = commits.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        markers = self._files.listStatus(commits) if self._files.exists(commits) else []
-        self.names = sorted(marker.getPath().getName() for marker in markers)
-        self._schemas: dict[str, StructType] = {}
+        self._files, _ = locate(spark, self.path)
+        self.names = sorted(self.listing("_commits"))
 
     @property
     def exists(self) -> bool:
         return bool(self.names)
 
+    def listing(self, folder: str = "") -> dict[str, Any]:
+        """The status of each entry of a folder under the path, by name."""
+        location = self._hadoop_path(f"{self.path}/{folder}")
+        entries = self._files.listStatus(location) if self._files.exists(location) else []
+        return {entry.getPath().getName(): entry for entry in entries}
+
+    @cached_property
+    def _layout(self) -> dict | None:
+        """What the last version of a table says about the whole table. A batch job's runs have no layout."""
+        file = self._hadoop_path(f"{self.path}/{self.names[-1]}/{_LAYOUT_FILE}") if self.exists else None
+        if file is None or not self._files.exists(file):
+            return None
+        stream = self._files.open(file)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def live_folders(self) -> list[str]:
-        """The last full version and the changes since, oldest first."""
+        """The versions that are still read, oldest first."""
         if not self.exists:
             raise FileNotFoundError(f"Nothing has been committed under {self.path}")
-        first = max((i for i, name in enumerate(self.names) if name.split("-")[1] == _FULL), default=0)
-        return [f"{self.path}/{name}" for name in self.names[first:]]
+        return [f"{self.path}/{name}" for name in (self._layout["layers"] if self._layout else self.names[-1:])]
 
     def _is_replay(self, batch_id: int | None) -> bool:
         """Spark only ever replays the last micro-batch."""
         return batch_id is not None and self.exists and self.names[-1].split("-")[2] == f"batch{batch_id}"
 
-    def _has_piled_up(self) -> bool:
-        return self.exists and len(self.live_folders()) > _MOST_CHANGES
-
     @contextmanager
     def committing(self, kind: str, batch_id: int | None = None) -> Iterator[str]:
         origin = "run" if batch_id is None else f"batch{batch_id}"
-        number = int(self.names[-1].split("-")[0]) + 1 if self.exists else 1
-        name = f"{number:010d}-{kind}-{origin}-{uuid.uuid4().hex[:8]}"
+        name = f"{_number(self.names[-1]) + 1 if self.exists else 1:010d}-{kind}-{origin}-{uuid.uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
         self._files.create(self._hadoop_path(f"{self.path}/_commits/{name}"), False).close()
         self.names.append(name)
 
-    def _commit(self, kind: str, rows: DataFrame, batch_id: int | None = None) -> None:
-        with self.committing(kind, batch_id) as folder:
-            self._write(rows, folder, "rows")
 
-    def _write(self, rows: DataFrame, folder: str, part: str) -> None:
-        rows.write.parquet(f"{folder}/{part}")
-        self._schemas[part] = rows.schema
-
-    def _read(self, folders: list[str], part: str) -> DataFrame:
-        reader = self.spark.read.schema(self._schemas[part]) if part in self._schemas else self.spark.read
-        rows = reader.parquet(*[f"{folder}/{part}" for folder in folders])
-        self._schemas[part] = rows.schema
-        return rows
+class _Table(_Versions):
+    """Layers of changes, each divided into buckets by a hash of the columns ``bucket_by``.
 
+    Buckets are read and compacted independently, so a batch costs what it touches. The first write fixes the columns
+    and the number of buckets, and readers need not know them.
+    """
 
-class Log(_Versions):
+    def __init__(self, spark: SparkSession, path: str, *, bucket_by: Keys = ()) -> None:
+        super().__init__(spark, path)
+        n_buckets = store_buckets(spark) if bucket_by else 1
+        self._layout = self._layout or {"by": list(bucket_by), "n_buckets": n_buckets, "schemas": {}, "layers": {}}
+
+    def _bucket(self) -> Column:
+        columns = [F.col(name).cast("string") for name in self._layout["by"]]
+        return F.pmod(F.xxhash64(F.lit(0), *columns), F.lit(self._layout["n_buckets"])).alias("_bucket")
+
+    def _buckets(self, near: DataFrame | None) -> set[int]:
+        if near is None or self._layout["n_buckets"] == 1:
+            return set(range(self._layout["n_buckets"]))
+        return {bucket for (bucket,) in near.select(self._bucket()).distinct().collect()}
+
+    def _piled_up(self) -> set[int]:
+        depths = Counter(bucket for layer in self._layout["layers"].values() for bucket in set().union(*layer.values()))
+        return {bucket for bucket, depth in depths.items() if depth > _MOST_CHANGES}
+
+    def _commit(self, parts: Mapping[str, DataFrame], batch_id: int | None, replacing: set[int] = frozenset()) -> None:
+        """Add a layer of ``parts``, which takes the place of all earlier ones in the buckets it is ``replacing``."""
+        older = {
+            name: {part: sorted(set(buckets) - replacing) for part, buckets in layer.items()}
+            for name, layer in self._layout["layers"].items()
+        }
+        layers = {name: layer for name, layer in older.items() if any(layer.values())}
+        schemas = self._layout["schemas"] | {part: rows.schema.jsonValue() for part, rows in parts.items()}
+        with self.committing(_FULL if replacing else _CHANGE, batch_id) as folder:
+            writes = [partial(self._write, rows, f"{folder}/{part}") for part, rows in parts.items()]
+            layers[folder.rpartition("/")[2]] = dict(zip(parts, run_together(self.spark, *writes), strict=True))
+            layout = self._layout | {"schemas": schemas, "layers": layers}
+            file = self._files.create(self._hadoop_path(f"{folder}/{_LAYOUT_FILE}"), False)
+            file.write(json.dumps(layout).encode())
+            file.close()
+        self._layout = layout
+
+    def _write(self, rows: DataFrame, folder: str) -> list[int]:
+        """Write rows by bucket and return the buckets that got any. Rebalancing shares a large one among tasks."""
+        bucketed = rows.select("*", self._bucket())
+        gathered = bucketed.hint("rebalance", "_bucket") if self._layout["by"] else bucketed
+        gathered.write.partitionBy("_bucket").parquet(folder)
+        names = self.listing(folder.removeprefix(self.path))
+        return [int(name.removeprefix("_bucket=")) for name in names if name.startswith("_bucket=")]
+
+    def _scan(self, part: str, buckets: set[int], folders: list[str] | None = None) -> DataFrame:
+        """One part of all layers, or of those in ``folders``, with the number of each row's ``_layer``."""
+        paths = [
+            f"{folder}/{part}/_bucket={bucket}"
+            for folder in folders or self.live_folders()
+            for bucket in buckets.intersection(self._layout["layers"][folder.rpartition("/")[2]].get(part, ()))
+        ]
+        rows = self.spark.read.schema(StructType.fromJson(self._layout["schemas"][part])).parquet(*paths)
+        return rows.withColumn("_layer", F.left(F.substring_index("_metadata.file_path", "/", -4), F.lit(10)))
+
+
+class Log(_Table):
     """A table that is only appended to.
 
     A log that is read again and again can be given a ``fold``, which reduces rows to those that still matter. Once
-    enough appends have piled up, they are replaced by one folded version.
+    enough appends have piled up in a bucket, they are replaced by one folded version.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+        *,
+        bucket_by: Keys = (),
+    ) -> None:
+        super().__init__(spark, path, bucket_by=bucket_by)
         self._fold = fold
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add ``rows``, unless this micro-batch already did, and return them as stored."""
         if not self._is_replay(batch_id):
-            if self._fold and self._has_piled_up():
-                self._commit(_FULL, self._fold(self.read()))
-            self._commit(_CHANGE, rows, batch_id)
-        return self._read(self.live_folders()[-1:], "rows")
+            if self._fold and (crowded := self._piled_up()):
+                self._commit({"rows": self._fold(self._scan("rows", crowded).drop("_layer"))}, None, crowded)
+            self._commit({"rows": rows}, batch_id)
+        return self._scan("rows", self._buckets(None), self.live_folders()[-1:]).drop("_layer")
 
-    def read(self) -> DataFrame:
-        return self._read(self.live_folders(), "rows")
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or only those in the buckets of the rows ``near``."""
+        return self._scan("rows", self._buckets(near)).drop("_layer")
 
 
-class KeyedTable(_Versions):
-    """A table in which the rows of some keys can be replaced without rewriting the others."""
+class KeyedTable(_Table):
+    """A table in which the rows of some keys can be replaced without rewriting the others.
+
+    The keys must include the columns ``bucket_by``.
+    """
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Let ``rows`` take the place of the whole table."""
-        self._commit(_FULL, rows, batch_id)
+        self._commit({"rows": rows}, batch_id, self._buckets(None))
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch_id: int | None = None) -> None:
         """Let ``rows`` take the place of all rows that match a row of ``keys``, unless this micro-batch already did.
 
-        A key without new rows disappears. Once enough changes have piled up, they are folded into a full version.
+        A key without new rows disappears. Once enough changes have piled up in a bucket, it is rewritten as one.
         """
         if self._is_replay(batch_id):
             return
         if not self.exists:
             self.overwrite(rows, batch_id)
             return
-        with self.committing(_CHANGE, batch_id) as folder:
-            parts = {"keys": keys, "rows": rows}
-            run_together(self.spark, *[partial(self._write, frame, folder, part) for part, frame in parts.items()])
-        if self._has_piled_up():
-            self.overwrite(self.read(), batch_id)
-
-    def read(self) -> DataFrame:
-        folders = self.live_folders()
-        if len(folders) == 1:
-            return self._read(folders, "rows")
-
-        def stacked(part: str, first: int) -> DataFrame:
-            layers = [self._read([folders[i]], part).withColumn("_layer", F.lit(i)) for i in range(first, len(folders))]
-            return reduce(DataFrame.unionByName, layers)
-
-        replaced = stacked("keys", 1)
+        self._commit({"keys": keys, "rows": rows}, batch_id)
+        if crowded := self._piled_up():
+            self._commit({"rows": self._current(crowded)}, batch_id, crowded)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or only those in the buckets of the rows ``near``."""
+        return self._current(self._buckets(near))
+
+    def _current(self, buckets: set[int]) -> DataFrame:
+        rows = self._scan("rows", buckets)
+        if not any(buckets.intersection(layer.get("keys", ())) for layer in self._layout["layers"].values()):
+            return rows.drop("_layer")
+        replaced = self._scan("keys", buckets)
         key = replaced.columns[:-1]
-        newest = replaced.groupBy(*key).agg(F.max("_layer").alias("_newest"))
-        rows = attach(stacked("rows", 0), newest, key, "left")
-        return rows.where(F.col("_layer") == F.coalesce("_newest", F.lit(0))).drop("_layer", "_newest")
+        rows = attach(rows, replaced.groupBy(*key).agg(F.max("_layer").alias("_newest")), key, "left")
+        return rows.where(F.col("_layer") == F.coalesce("_newest", "_layer")).drop("_layer", "_newest")
 
 
 class Run:
-    """The tables that one run of a batch job writes, each a Parquet folder under ``folder``."""
+    """The tables that one run of a batch job writes, each a Parquet folder under ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, folder
+    The ``constants`` are columns with a single value, which the tables are stored without.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, constants: Mapping[str, Column] | None = None) -> None:
+        self.spark, self.folder, self._constants = spark, folder, dict(constants or {})
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -154,8 +239,10 @@ class Run:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table and return it as stored, so that later steps don't compute it again."""
-        rows.write.parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        stored = rows.drop(*self._constants)
+        stored.write.parquet(self.path(name))
+        reread = self.spark.read.schema(stored.schema).parquet(self.path(name))
+        return reread.withColumns(self._constants).select(rows.columns) if self._constants else reread
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """`write` several tables at the same time."""
@@ -164,10 +251,10 @@ class Run:
 
 
 @contextmanager
-def publishing(spark: SparkSession, out_dir: str) -> Iterator[Run]:
+def publishing(spark: SparkSession, out_dir: str, constants: Mapping[str, Column] | None = None) -> Iterator[Run]:
     """A new run under ``out_dir``. If the block succeeds, it replaces the earlier run as a whole."""
     with _Versions(spark, out_dir).committing(_FULL) as folder:
-        yield Run(spark, folder)
+        yield Run(spark, folder, constants)
 
 
 def current_run(spark: SparkSession, out_dir: str) -> Run:
@@ -175,7 +262,17 @@ def current_run(spark: SparkSession, out_dir: str) -> Run:
     return Run(spark, _Versions(spark, out_dir).live_folders()[-1])
 
 
-def superseded_folders(spark: SparkSession, path: str) -> list[str]:
-    """The committed folders under an output folder or a table's path that new readers no longer use."""
+def superseded_folders(spark: SparkSession, path: str, *, abandoned_after_hours: float = 72) -> list[str]:
+    """The folders under an output folder or a table's path that new readers don't use, failed attempts included.
+
+    An attempt counts as failed once a later one has been committed or it has lain unchanged for the given time.
+    """
     versions = _Versions(spark, path)
-    return [f"{versions.path}/{name}" for name in versions.names[: -len(versions.live_folders())]]
+    live, newest = (versions.live_folders(), _number(versions.names[-1])) if versions.exists else ([], 0)
+    long_ago = 1000 * (time.time() - 3600 * abandoned_after_hours)
+    finished = [
+        f"{versions.path}/{name}"
+        for name, status in versions.listing().items()
+        if _VERSION_NAME.fullmatch(name) and (_number(name) <= newest or status.getModificationTime() <= long_ago)
+    ]
+    return sorted(set(finished).difference(live))

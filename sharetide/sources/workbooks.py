@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import batched
 from typing import Any
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,15 +56,22 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     Spark lists a folder in memory, so keep an archive of many millions of files as a table of deliveries instead.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", _FILE_PATTERN).load(str(folder))
-    # The scan skips files of no bytes, but they must be reported like any other unreadable file.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())}))
-    as_if_empty = listed.withColumns({"modificationTime": F.lit(None).cast("timestamp"), "content": F.lit(b"")})
-    scanned = _as_deliveries(files)
-    return scanned.union(_as_deliveries(as_if_empty).join(scanned, "file_name", "anti").select(scanned.columns))
+    # Spark has listed the folder already, and that list never leaves the JVM.
+    listed = spark._jvm.java.util.Arrays.asList(files._jdf.inputFiles())
+    paths = spark._jsparkSession.createDataset(listed, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return with_unscanned_files(_as_deliveries(files), DataFrame(paths, spark).toDF("path"))
+
+
+def with_unscanned_files(scanned: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add an empty delivery for every ``listed`` URI that a scan skipped, as it does with files of no bytes."""
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    as_if_empty = {"path": path, "modificationTime": F.lit(None).cast("timestamp"), "content": F.lit(b"")}
+    skipped = _as_deliveries(listed.withColumns(as_if_empty)).join(scanned, "file_name", "anti")
+    return scanned.unionByName(skipped)
 
 
 def stream_workbook_folder(spark: SparkSession, folder: str, *, files_per_batch: int = 100_000) -> DataFrame:
-    """The xlsx files that arrive in ``folder``, as a stream of deliveries. Files of no bytes are not seen."""
+    """The xlsx files that arrive in ``folder``, as a stream of deliveries; see also `with_unscanned_files`."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     files = reader.options(pathGlobFilter=_FILE_PATTERN, maxFilesPerTrigger=files_per_batch).load(str(folder))
     return _as_deliveries(files)

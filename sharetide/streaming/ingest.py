@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetide.conventions import EXPORT_MARKET, MARKET, WORKBOOK_MARKET, Keys
@@ -13,7 +15,7 @@ from sharetide.runtime import checkpoint, run_together
 from sharetide.sources import workbooks
 from sharetide.sources.export import invalid_rows, tidy_panel
 from sharetide.sources.store import KeyedTable, Log
-from sharetide.streaming.job import StreamingJob, writer
+from sharetide.streaming.job import StreamingJob, files_of_batch, writer
 
 
 def ingest_workbooks(deliveries: DataFrame, folder: str, *, every: str | None = None) -> StreamingJob:
@@ -21,11 +23,26 @@ def ingest_workbooks(deliveries: DataFrame, folder: str, *, every: str | None =
 
     A workbook arrives whole, so the job needs no state.
     """
+    return _ingest(deliveries, lambda batch, batch_id: batch, folder, every)
+
+
+def ingest_workbook_folder(spark: SparkSession, inbox: str, folder: str, *, every: str | None = None) -> StreamingJob:
+    """`ingest_workbooks` for the xlsx files that arrive in ``inbox``. Files of no bytes are refused like any others."""
+
+    def with_empty_files(batch: DataFrame, batch_id: int) -> DataFrame:
+        return workbooks.with_unscanned_files(batch, files_of_batch(spark, folder, "workbooks", batch_id))
+
+    return _ingest(workbooks.stream_workbook_folder(spark, inbox), with_empty_files, folder, every)
+
+
+def _ingest(
+    deliveries: DataFrame, completed: Callable[[DataFrame, int], DataFrame], folder: str, every: str | None
+) -> StreamingJob:
     spark = deliveries.sparkSession
     panel, totals, refused = (Log(spark, f"{folder}/{name}") for name in ("panel", "totals", "refused"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        sheets = checkpoint(workbooks.extract_sheets(batch))
+        sheets = checkpoint(workbooks.extract_sheets(completed(batch, batch_id)))
         verdicts = workbooks.validate_workbooks(sheets)
         rows = workbooks.workbook_panels(sheets, refused.append(workbooks.refused_workbooks(verdicts), batch_id))
         run_together(
@@ -43,13 +60,13 @@ def keep_market_summary(export: DataFrame, folder: str, *, every: str | None = N
     The state is one total per market and quarter. A changed total also moves the growth of later quarters, so the
     whole series of each touched market is replaced.
     """
-    summary = KeyedTable(export.sparkSession, f"{folder}/summary")
+    summary = KeyedTable(export.sparkSession, f"{folder}/summary", bucket_by=EXPORT_MARKET)
 
     def update(changed: DataFrame, batch_id: int) -> None:
         totals = changed = checkpoint(changed)
         touched = changed.select(*EXPORT_MARKET).distinct()
         if summary.exists:
-            stored = summary.read().select(changed.columns).join(touched, list(EXPORT_MARKET), "semi")
+            stored = summary.read(touched).select(changed.columns).join(touched, list(EXPORT_MARKET), "semi")
             totals = stored.join(changed, [*EXPORT_MARKET, "quarter"], "anti").unionByName(changed)
         summary.replace(touched, with_growth(totals, by=EXPORT_MARKET), batch_id)
 
@@ -79,13 +96,14 @@ def keep_quality_counts(panel: DataFrame, folder: str, *, by: Keys = MARKET, eve
     The state is a bitmap of quarters per actor, which catches a repeat however long after the first copy it comes.
     It is mirrored in the table ``actors``, from which the touched markets are counted again.
     """
-    actors, quality = (KeyedTable(panel.sparkSession, f"{folder}/{name}") for name in ("actors", "quality"))
+    spark = panel.sparkSession
+    actors, quality = (KeyedTable(spark, f"{folder}/{name}", bucket_by=by) for name in ("actors", "quality"))
 
     def update(changed: DataFrame, batch_id: int) -> None:
         changed = checkpoint(changed)
         actors.replace(changed.select(*by, "actor", "span"), changed, batch_id)
         touched = changed.select(*by).distinct()
-        quality.replace(touched, _quality_counts(attach(actors.read(), touched, by, "semi"), by), batch_id)
+        quality.replace(touched, _quality_counts(attach(actors.read(touched), touched, by, "semi"), by), batch_id)
 
     bitmaps = writer(quarter_bitmaps(panel, by), folder, "quality", every)
     return StreamingJob([bitmaps.outputMode("update").foreachBatch(update).start()], quality)

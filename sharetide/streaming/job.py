@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sharetide.sources.store import KeyedTable, Log
@@ -17,6 +17,12 @@ def writer(stream: DataFrame, folder: str, name: str, every: str | None) -> Data
     return resumable.trigger(processingTime=every) if every else resumable.trigger(availableNow=True)
 
 
+def files_of_batch(spark: SparkSession, folder: str, name: str, batch_id: int) -> DataFrame:
+    """The ``path`` of every file that a `writer`'s file source took into a micro-batch, from the source's own log."""
+    log = f"{folder}/_progress/{name}/sources/0/{{{batch_id},{batch_id}.compact}}"
+    return spark.read.schema("path string, batchId long").json(log).where(f"batchId = {batch_id}").select("path")
+
+
 @dataclass(frozen=True)
 class StreamingJob:
     """The running ``queries`` of a job, and the main ``table`` that they keep current."""

@@ -1,8 +1,8 @@
 """Streams of updates: new, restated and withdrawn figures, with replays and late messages.
 
 An update can take back a figure that was among the largest, so top lists and ratios cannot be advanced from their
-own state. Each micro-batch is appended to a log instead, and whatever it touches is computed again from the stored
-panel and that log. The log is a table rather than streaming state because a task could not hold a large market.
+own state. Each micro-batch is appended to a log instead, and whatever it touches is computed again from its buckets of
+the panel and that log. The log is a table rather than streaming state because a task could not hold a large market.
 """
 
 from __future__ import annotations
@@ -26,12 +26,12 @@ from sharetide.streaming.job import StreamingJob, writer
 def keep_latest_figures(updates: DataFrame, folder: str, *, every: str | None = None) -> StreamingJob:
     """Keep the table ``figures`` current: the winning version of every updated key, and its number of versions."""
     key = [*MARKET, "actor", "quarter"]
-    versions = Log(updates.sparkSession, f"{folder}/versions", fold=lambda rows: rows.distinct())
-    figures = KeyedTable(updates.sparkSession, f"{folder}/figures")
+    versions = Log(updates.sparkSession, f"{folder}/versions", fold=lambda rows: rows.distinct(), bucket_by=key[:-1])
+    figures = KeyedTable(updates.sparkSession, f"{folder}/figures", bucket_by=key[:-1])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         touched = versions.append(batch.select(*key, *VERSION).distinct(), batch_id).select(*key).distinct()
-        figures.replace(touched, latest_figures(attach(versions.read(), touched, key, "semi")), batch_id)
+        figures.replace(touched, latest_figures(attach(versions.read(touched), touched, key, "semi")), batch_id)
 
     return StreamingJob([writer(updates, folder, "figures", every).foreachBatch(upsert).start()], figures)
 
@@ -62,7 +62,7 @@ def keep_concentration(panel: DataFrame, updates: DataFrame, folder: str, *, eve
         figures = checkpoint(rows.select(*MARKET, "quarter", "subscribers"))
         return concentration(figures).withColumn("highly_concentrated", highly_concentrated())
 
-    table = KeyedTable(panel.sparkSession, f"{folder}/concentration")
+    table = KeyedTable(panel.sparkSession, f"{folder}/concentration", bucket_by=MARKET)
     return _keep_derived(table, derive, [*MARKET, "quarter"], panel, updates, folder, every)
 
 
@@ -78,7 +78,8 @@ def keep_top_gainers(
         gainers = largest_gainers(cohort(rows, start=start, end=end), top=top)
         return gainers.select(*MARKET, "position", "actor", "net_adds")
 
-    table = KeyedTable(panel.sparkSession, f"{folder}/gainers")
+    table = KeyedTable(panel.sparkSession, f"{folder}/gainers", bucket_by=MARKET)
+    panel, updates = (period_slice(rows, [start, end]) for rows in (panel, updates))
     if not table.exists:
         table.overwrite(derive(panel))
-    return _keep_derived(table, derive, MARKET, panel, period_slice(updates, [start, end]), folder, every)
+    return _keep_derived(table, derive, MARKET, panel, updates, folder, every)

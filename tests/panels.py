@@ -1,4 +1,4 @@
-"""Small panels written out by hand. All actors and figures are made up for the tests."""
+"""Small panels, the main one as FIXTURES.md gives it. All actors and figures are made up for the tests."""
 
 from __future__ import annotations
 

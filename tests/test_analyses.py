@@ -32,10 +32,8 @@ from sharetide.operators.features import feature_exclusions
 from sharetide.operators.quality import actor_coverage, actor_name_variants
 from sharetide.operators.reshape import panel_pivot
 from sharetide.operators.trend import steepest_deceleration, unit_errors
-from sharetide.plans.ingest import quarantine_repeated_keys
 from sharetide.queries import geography
 from sharetide.runtime import checkpoint
-from sharetide.sources.store import current_run
 from sharetide.sources.tables import read_panel
 from tests.compare import assert_same_rows, open_tables
 from tests.panels import QUARTERS, frame, panel_of
@@ -43,8 +41,8 @@ from tests.panels import QUARTERS, frame, panel_of
 COMPARED = ["2021Q4", "2022Q4"]
 
 
-def explained(panel):
-    return explain_segments(cluster_actors(actor_features(panel)))
+def explained(panel, **market):
+    return explain_segments(cluster_actors(actor_features(panel, **market), **market), **market)
 
 
 def test_quality_report(six_actors):
@@ -79,9 +77,11 @@ def test_unit_errors_are_told_from_steep_growth_and_lasting_jumps(spark):
         "Steep": [1, 20, 400, 8000, 160_000],
         "Merged": [5, 5, 5, 9000, 9000],
         "Too short": [1, 1000],
+        "Twice": [500, 510, 520, 530_000, 540_000, 550, 560, 570],
     }
     found = unit_errors(panel_of(spark, series)).drop("market_id")
-    assert_same_rows(found, [("Spike", "2021Q3", 5_200_000, 520.0, 4), ("In thousands", "2021Q3", 51, 48_000.0, -3)])
+    once = [("Spike", "2021Q3", 5_200_000, 520.0, 4), ("In thousands", "2021Q3", 51, 48_000.0, -3)]
+    assert_same_rows(found, [*once, ("Twice", "2021Q4", 530_000, 555.0, 3), ("Twice", "2022Q1", 540_000, 555.0, 3)])
 
 
 @pytest.mark.parametrize(
@@ -153,9 +153,8 @@ def test_other_anchors_and_market_columns(spark):
 
 
 @pytest.mark.parametrize("analysis", [qc_report, market_summary, concentration, net_adds, share_shift, explained])
-def test_a_single_market_can_be_named_by_a_constant(six_actors, analysis):
-    constant = checkpoint(six_actors).withColumn("market_id", F.lit(1))
-    assert_same_rows(analysis(constant), analysis(six_actors))
+def test_a_single_market_needs_no_market_column(six_actors, analysis):
+    assert_same_rows(analysis(checkpoint(six_actors.drop("market_id")), by=[]), analysis(six_actors).drop("market_id"))
 
 
 STRICT_ANALYSES = [net_adds, share_shift, two_period_cohort, actor_features]
@@ -180,11 +179,11 @@ def test_an_absent_quarter_gives_no_rows_or_fails_a_strict_analysis(six_actors,
         analysis(panel, strict=True)
 
 
-def test_repeated_keys_are_quarantined(spark, six_actors, tmp_path):
-    panel = six_actors.unionByName(six_actors.where("actor = 'Partial'"))
-    quarantine_repeated_keys(panel, tmp_path, quarters=COMPARED)
-    stored = current_run(spark, tmp_path).read("repeated_keys")
-    assert_same_rows(stored, [(1, "Partial", "2022Q4", 2)])
+def test_strict_features_also_fail_on_a_repeat_that_hides_no_gap(spark, six_actors):
+    panel = six_actors.union(panel_of(spark, {"Giant A": [7]}, ["2022Q4"]))
+    assert actor_features(panel).count() == 5
+    with pytest.raises(DataQualityError, match="repeat.*Giant A"):
+        actor_features(panel, strict=True)
 
 
 @hypothesis_settings(max_examples=8, deadline=None, database=None)

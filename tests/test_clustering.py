@@ -10,11 +10,13 @@ from pytest import approx
 from sharetide import DataQualityError, Search, actor_features, cluster_actors, current_run
 from sharetide.conventions import FEATURES
 from sharetide.operators.clustering import cluster_all_markets, kmeans_labels, segment_stability, select_k
-from sharetide.operators.segments import kmeans_refine
+from sharetide.operators.segments import assign_segments, kmeans_refine
 from sharetide.operators.silhouette import silhouette, silhouette_estimate
 from sharetide.plans import models
+from sharetide.queries import clustering as queries
 from sharetide.queries.inputs import analyst_labels, feature_rows, labelled_points
 from sharetide.runtime import POINTS_PER_TASK
+from sharetide.sources.tables import read_panel
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.panels import feature_frame, panel_of, settings
@@ -82,7 +84,7 @@ def test_markets_are_clustered_as_well_as_by_brute_force(spark, request, folder,
 
 
 @pytest.mark.parametrize(("sizes", "spread"), [([4000, 1500, 500, 8], 1.0), ([3000, 2000, 1000], 0.001)])
-def test_candidates_fitted_from_a_grid_match_brute_force(spark, tmp_path, sizes, spread):
+def test_candidates_fitted_across_the_cluster_match_brute_force(spark, tmp_path, sizes, spread):
     raw = blobs(sizes, spread)
     scores = models.compare_segment_counts(feature_frame(spark, raw), tmp_path).orderBy("k").collect()
     centres = current_run(spark, tmp_path).read("centers").toPandas()
@@ -98,6 +100,41 @@ def test_candidates_fitted_from_a_grid_match_brute_force(spark, tmp_path, sizes,
         assert row.silhouette == approx(brute_force.silhouette_scores(points, labels).mean(), abs=0.01)
 
 
+@pytest.mark.parametrize("columns", [COLUMNS, [*COLUMNS, "churn"]], ids=["four", "five"])
+def test_a_market_gets_the_same_segments_in_one_task_and_across_the_cluster(spark, columns):
+    raw = blobs([160, 90, 50], 0.2)
+    features = feature_frame(spark, raw, churn=raw.sum(axis=1))
+    fits = []
+    for limit in (300, 299):
+        with settings(spark, {POINTS_PER_TASK: limit}):
+            fits.append(cluster_actors(features, columns=columns).collect())
+    assert_same_rows(*fits, tolerance=1e-6)
+
+
+def test_any_number_of_segments_can_be_assigned(spark):
+    raw = blobs([1_300], 1.0)
+    points = feature_frame(spark, raw, segment=np.arange(1_300, dtype=np.int32))
+    rows = assign_segments(points.drop("segment"), points.where("segment <= 1000")).orderBy("actor").toPandas()
+    scaled = brute_force.z_scores(raw)
+    distances = brute_force.distances_to(scaled[1_001:], scaled[:1_001])
+    assert list(rows["segment"]) == list(distances.argmin(axis=1))
+    assert rows["distance"].to_numpy() == approx(distances.min(axis=1))
+
+
+def test_earlier_features_go_to_the_nearest_current_centre(spark, small_dir):
+    earlier = actor_features(read_panel(spark, small_dir), anchors=queries.A_YEAR_EARLIER).toDF(*KEY, *"abcd")
+    rows = queries.segment_migration(spark, small_dir).join(feature_rows(spark, small_dir), KEY)
+    rows = rows.join(earlier, KEY, "left").toPandas()
+    assert rows["moved"].dropna().any() and rows["moved"].isna().any()
+    assert (rows["moved"].isna() == rows["a"].isna()).all()
+    for _, market in rows.groupby("market_id"):
+        now, known = market[COLUMNS].to_numpy(), market.dropna()
+        before = (known[list("abcd")].to_numpy() - now.mean(0)) / np.where(now.std(0) < 1e-9, np.inf, now.std(0))
+        centres = brute_force.segment_means(*check_labelling(market))
+        assert list(known["earlier_segment"]) == list(brute_force.distances_to(before, centres).argmin(axis=1))
+        assert list(known["moved"]) == list(known["earlier_segment"] != known["segment"])
+
+
 def test_pooled_labels_and_distances(spark, medium_dir):
     features = feature_rows(spark, medium_dir)
     rows = kmeans_labels(features, 4).join(features, KEY).toPandas().sort_values(KEY)

@@ -12,14 +12,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from sharetide.plans.maintenance import merge_workbook_deliveries, refresh_market_metrics, upsert_panel
+from sharetide.plans.maintenance import RevisedPanel, merge_workbook_deliveries, refresh_market_metrics, upsert_panel
 from sharetide.queries import ingest as ingest_queries
 from sharetide.queries import streams
 from sharetide.queries.revisions import PANEL_UPSERT_SQL, REFRESH_MARKET_METRICS_SQL
 from sharetide.sources.export import invalid_rows
 from sharetide.sources.store import KeyedTable, Log
 from sharetide.sources.tables import read_export, read_panel, read_table, stream_table, table_path
-from sharetide.sources.workbooks import stream_workbook_folder
 from sharetide.streaming import ingest, revisions
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.panels import QUARTERS, frame
@@ -105,27 +104,29 @@ def test_workbook_stream_equals_the_batch_load(spark, medium_dir, tmp_path):
 
 def test_a_running_stream_picks_up_new_xlsx_files(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
-    job = ingest.ingest_workbooks(stream_workbook_folder(spark, tmp_path / "inbox"), tmp_path / "job", every="1 second")
+    job = ingest.ingest_workbook_folder(spark, tmp_path / "inbox", tmp_path / "job", every="1 second")
     try:
-        for figure in (3, 4):
-            (tmp_path / "next").write_bytes(market_workbook({"A": [figure]}, QUARTERS))
-            (tmp_path / "next").rename(tmp_path / "inbox" / f"{figure}.xlsx")
+        for figure in (3, None, 4):
+            (tmp_path / "next").write_bytes(market_workbook({"A": [figure]}, QUARTERS) if figure else b"")
+            (tmp_path / "next").rename(tmp_path / "inbox" / f"{figure} é+.xlsx")
             job.queries[0].processAllAvailable()
     finally:
         job.stop()
     assert_same_rows(job.table.read().drop("workbook_id"), [("2021Q1", 3, 1), ("2021Q1", 4, 1)])
+    refused = Log(spark, tmp_path / "job" / "refused").read()
+    assert_same_rows(refused.select("file_name", "status"), [("None é+.xlsx", "unreadable")])
 
 
 @pytest.mark.parametrize(
-    ("job", "write", "sql"),
-    [(upsert_panel, "overwrite", PANEL_UPSERT_SQL), (refresh_market_metrics, "replace", REFRESH_MARKET_METRICS_SQL)],
+    ("job", "sql"),
+    [(upsert_panel, PANEL_UPSERT_SQL), (refresh_market_metrics, REFRESH_MARKET_METRICS_SQL)],
     ids=["upsert", "refresh"],
 )
-def test_newer_updates_first_then_a_stop_then_a_replay(spark, awkward_dir, tmp_path, job, write, sql):
+def test_newer_updates_first_then_a_stop_then_a_replay(spark, awkward_dir, tmp_path, job, sql):
     panel, updates = read_panel(spark, awkward_dir), read_table(spark, awkward_dir, "panel_updates")
     newer, older = updates.where("month(published_at) > 1"), updates.where("month(published_at) = 1")
     job(panel, newer, tmp_path)
-    with stopping_before(KeyedTable, write), pytest.raises(InterruptedError):
+    with stopping_before(KeyedTable, "replace"), pytest.raises(InterruptedError):
         job(panel, older, tmp_path)
     job(panel, older, tmp_path)
     assert_matches_sql(job(panel, older.where("market_id = 2"), tmp_path), sql, awkward_dir)
@@ -135,7 +136,27 @@ def test_a_refresh_rewrites_only_the_touched_markets(spark, awkward_dir, tmp_pat
     updates = read_table(spark, awkward_dir, "panel_updates").where("market_id = 2")
     metrics = refresh_market_metrics(read_panel(spark, awkward_dir), updates, tmp_path)
     change = spark.read.parquet(KeyedTable(spark, tmp_path / "metrics").live_folders()[-1] + "/rows")
-    assert_same_rows(change, metrics.where("market_id = 2"))
+    assert_same_rows(change.drop("_bucket"), metrics.where("market_id = 2"))
+
+
+def test_a_batch_of_many_markets_reads_only_the_buckets_that_it_touches(spark, tmp_path):
+    panel = spark.range(2_000).selectExpr("id AS market_id", "'A' AS actor", "'2021Q1' AS quarter", "1L AS subscribers")
+    revised = RevisedPanel(panel, tmp_path, ["market_id"])
+    [bucket] = tmp_path.glob("base/*/rows/_bucket=1")
+    version = {"subscribers": 2, "update_id": 1, "withdrawn": False, "published_at": datetime(2023, 1, 1)}
+    updates = spark.read.parquet(str(bucket)).withColumns({name: F.lit(value) for name, value in version.items()})
+    touched, rows = revised.revise(updates)
+    assert touched.count() == rows.where("subscribers = 2").count() == rows.count() == updates.count() > 200
+    assert {Path(file).parent.name for file in rows.inputFiles() if str(tmp_path) in file} == {"_bucket=1"}
+
+
+def test_a_later_upsert_writes_only_its_keys(spark, awkward_dir, tmp_path):
+    panel, updates = read_panel(spark, awkward_dir), read_table(spark, awkward_dir, "panel_updates")
+    before = set(upsert_panel(panel, updates.where("market_id != 2"), tmp_path).inputFiles())
+    merged = upsert_panel(panel, updates.where("market_id = 2"), tmp_path)
+    assert before < set(merged.inputFiles())
+    added = spark.read.parquet(*[file for file in set(merged.inputFiles()) - before if "/rows/" in file])
+    assert_same_rows(added, merged.where("market_id = 2 AND update_id IS NOT NULL"))
 
 
 @pytest.mark.parametrize("batches", [[range(8)], [[0, 3, 5], [1, 2, 4, 6, 7]], [[6, 2], [7, 5, 4, 1], [0, 3, 2]]])

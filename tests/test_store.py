@@ -32,6 +32,10 @@ def test_a_run_replaces_the_last_one_whole_and_only_if_it_completes(spark, tmp_p
     assert run.read("kept").count() == 2
     assert not Path(run.path("dropped")).exists()
     assert superseded_folders(spark, tmp_path) == [first.folder]
+    assert superseded_folders(spark, tmp_path, abandoned_after_hours=0) == [first.folder, third.folder]
+    with publishing(spark, tmp_path) as fourth:
+        fourth.write("kept", spark.range(4))
+    assert superseded_folders(spark, tmp_path) == [first.folder, second.folder, third.folder]
 
 
 def test_a_replayed_batch_is_appended_once(spark, tmp_path):
@@ -78,6 +82,19 @@ def test_many_changes_are_folded_into_one_version(spark, tmp_path):
     assert_same_rows(KeyedTable(spark, tmp_path).read(), expected.items())
 
 
+def test_only_the_bucket_in_which_changes_pile_up_is_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sharetide.sources.store._MOST_CHANGES", 2)
+    table = KeyedTable(spark, tmp_path, bucket_by=["key"])
+    table.overwrite(frame(spark, [(str(key), 0) for key in range(40)], SCHEMA))
+    files, changed = set(table.read().inputFiles()), frame(spark, [("7",)], "key string")
+    for value in (1, 2):
+        table.replace(changed, frame(spark, [("7", value)], SCHEMA))
+    reopened = KeyedTable(spark, tmp_path)
+    assert len(files - set(reopened.read().inputFiles())) == len(reopened.read(changed).inputFiles()) == 1 < len(files)
+    assert_same_rows(reopened.read(), [(str(key), 2 * (key == 7)) for key in range(40)])
+    assert len(superseded_folders(spark, tmp_path)) == 2
+
+
 def test_scratch_output_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {CHECKPOINT_DIR: tmp_path}):
