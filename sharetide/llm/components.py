@@ -9,18 +9,19 @@ from sharetide.llm.staging import Staged, stage
 from sharetide.operators.groups import attach
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, n_edges: int | None = None) -> DataFrame:
     """For every ``node`` that two-column ``edges`` link to another one, the smallest node of its component: ``root``.
 
     In each pass a node takes its smallest lower neighbour as its parent. Its edge to the parent moves on to the
     grandparent and all other edges move to the parents of their ends, until only stars are left. The number of edges
     never grows, and a hub's edges meet only in a partial aggregate and in joins that can be split.
     """
-    links = _staged_links(edges, *map(F.col, edges.columns))
+    links = _staged_links(edges, *map(F.col, edges.columns), n_edges)
     while True:
         ends = links.rows.selectExpr("stack(2, high, low, low, NULL) AS (node, lower)")
         parents = ends.groupBy("node").agg(F.min("lower").alias("parent"), F.count("*").alias("degree"))
-        inner = stage(parents.where("parent IS NOT NULL AND degree > 1").drop("degree"), "component-parents")
+        unsettled = parents.where("parent IS NOT NULL AND degree > 1").drop("degree")
+        inner = stage(unsettled, "component-parents", work=2 * links.n_rows)
         if inner.n_rows == 0:
             roots = links.rows.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct()
             return links.rows.toDF("node", "root").unionByName(roots)
@@ -30,11 +31,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             moved = attach(moved, lookup._replace(rows=lookup.rows.toDF(end, f"above_{end}")), [end], "left")
         above_high, above_low = F.coalesce("above_high", "low"), F.coalesce("above_low", "low")
         start = F.when(above_high == F.col("low"), F.col("high")).otherwise(above_high)
-        earlier, links = links, _staged_links(moved, start, above_low)
+        earlier, links = links, _staged_links(moved, start, above_low, links.n_rows)
         earlier.discard()
         inner.discard()
 
 
-def _staged_links(edges: DataFrame, one: Column, other: Column) -> Staged:
+def _staged_links(edges: DataFrame, one: Column, other: Column, n_edges: int | None) -> Staged:
     ordered = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    return stage(ordered.where("high > low").distinct(), "component-links")
+    return stage(ordered.where("high > low").distinct(), "component-links", work=n_edges)

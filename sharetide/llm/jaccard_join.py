@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sharetide.llm.columns import carried, restored, text_or_empty, with_working_columns
 from sharetide.llm.components import connected_components
 from sharetide.llm.metric_join import join_regions, mass, task_mass
-from sharetide.llm.staging import common_values, stage, with_key_totals, with_sorted_key_totals
+from sharetide.llm.staging import Staged, common_values, stage, with_key_totals, with_sorted_key_totals
 from sharetide.llm.words import blank_separated_words, chunk_bounds, distinct, shingle_hashes
 from sharetide.operators.groups import attach
 
@@ -62,18 +62,20 @@ def jaccard_join(
     described = texts.select("doc_id", "text_hash", _profile(shingle_words, similarity).alias("set"))
     numbered = described.select("doc_id", "text_hash", "set.*", F.monotonically_increasing_id().alias("row"))
     profiles = stage(numbered, "join-profiles", n_tokens=F.sum(F.size("tokens")))
-    members = _with_nodes(profiles.rows.drop("tokens", "needed"))
-    repeats = stage(members.where("row != node").select("row"), "join-repeats")
+    n_docs = profiles.n_rows
+    members = stage(_with_nodes(profiles.rows.drop("tokens", "needed")), "join-members", work=n_docs).rows
+    repeats = stage(members.where("row != node").select("row"), "join-repeats", work=n_docs)
     prefixes = attach(profiles.rows, repeats.lookup, ["row"], "anti").withColumnRenamed("row", "node")
     islands = _islands(prefixes, profiles.totals["n_tokens"] or 0)
     profiles.discard()
 
     wanted = members.where("row = node").select("doc_id", "text_hash", "node", "copies").join(islands, "node")
-    chosen = attach(texts, stage(wanted, "join-islands").lookup, ["doc_id", "text_hash"]).dropDuplicates(["node"])
+    wanted = stage(wanted, "join-islands", work=n_docs)
+    chosen = attach(texts, wanted.lookup, ["doc_id", "text_hash"]).dropDuplicates(["node"])
     sets = stage(chosen.select("region", "node", "copies", _shingles(shingle_words).alias("shingles")), "join-sets")
-    found = stage(join_regions(_refined(sets.rows, similarity), similarity), "join-links").rows
+    found = stage(join_regions(_refined(sets, similarity), similarity), "join-links")
     sets.discard()
-    return _per_document(members, found)
+    return _per_document(members, n_docs, found)
 
 
 def drop_near_duplicates(
@@ -137,9 +139,9 @@ def _as_lists(sets: list[np.ndarray]) -> pa.Array:
 
 def _with_nodes(profiles: DataFrame) -> DataFrame:
     """Rows with the same non-empty set are one ``node`` of the join, which stands for that many ``copies``."""
-    grouped = with_key_totals(profiles.where("n_shingles > 0"), "digest", {"node": F.min("row"), "copies": F.count("*")})
+    totals = {"node": F.min("row"), "copies": F.count("*")}
     wordless = profiles.where("n_shingles = 0").withColumns({"node": F.col("row"), "copies": F.lit(1)})
-    return stage(grouped.unionByName(wordless).drop("digest"), "join-members").rows
+    return with_key_totals(profiles.where("n_shingles > 0"), "digest", totals).unionByName(wordless).drop("digest")
 
 
 def _islands(sets: DataFrame, n_tokens: int) -> DataFrame:
@@ -157,10 +159,12 @@ def _islands(sets: DataFrame, n_tokens: int) -> DataFrame:
     return connected_components(edges).select("node", F.col("root").cast("string").alias("region"))
 
 
-def _refined(sets: DataFrame, similarity: Fraction) -> DataFrame:
+def _refined(staged: Staged, similarity: Fraction) -> DataFrame:
     """Cut the islands that are beyond a task again by their whole sets, which discounts far more boilerplate."""
+    sets = staged.rows
     sizes = sets.groupBy("region").agg(F.sum(mass()).alias("mass"), F.sum(F.size("shingles")).alias("n_tokens"))
-    large = stage(sizes.where(F.col("mass") > task_mass(sets.sparkSession)), "join-large", n_tokens=F.sum("n_tokens"))
+    too_large = sizes.where(F.col("mass") > task_mass(sets.sparkSession))
+    large = stage(too_large, "join-large", work=staged.n_rows, n_tokens=F.sum("n_tokens"))
     if large.n_rows == 0:
         return sets
     fitting, crowded = (attach(sets, large.lookup, ["region"], how) for how in ("anti", "semi"))
@@ -169,12 +173,13 @@ def _refined(sets: DataFrame, similarity: Fraction) -> DataFrame:
     return fitting.unionByName(stage(crowded.drop("region").join(finer, "node"), "join-refined").rows)
 
 
-def _per_document(members: DataFrame, found: DataFrame) -> DataFrame:
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = connected_components(found.select("node", "root")).join(links, "node")
+def _per_document(members: DataFrame, n_docs: int, found: Staged) -> DataFrame:
+    links = found.rows.groupBy("node").agg(F.sum("links").alias("links"))
+    linked = connected_components(found.rows.select("node", "root"), found.n_rows).join(links, "node")
     rows = attach(members, linked, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
     preference = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "row")
-    return with_key_totals(stage(rows, "join-components").rows, "root", {"best": F.min(preference)}).select(
+    rows = stage(rows, "join-components", work=n_docs).rows
+    return with_key_totals(rows, "root", {"best": F.min(preference)}).select(
         "doc_id",
         "n_shingles",
         F.col("best.doc_id").alias("component_id"),

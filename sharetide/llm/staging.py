@@ -13,6 +13,7 @@ from sharetide.runtime import broadcast_rows, rows_per_task, scratch_folder, tas
 
 _BROADCAST_BYTES = 8 << 20
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_ROWS_WORTH_A_TASK = 20_000
 
 
 class Staged(NamedTuple):
@@ -42,9 +43,14 @@ class Staged(NamedTuple):
         return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
-def stage(rows: DataFrame, name: str, **totals: Column) -> Staged:
-    """Compute ``rows`` once into a new folder, where they outlive any executor. ``totals`` are aggregates of them."""
+def stage(rows: DataFrame, name: str, *, work: int | None = None, **totals: Column) -> Staged:
+    """Compute ``rows`` once into a new folder, where they outlive any executor. ``totals`` are aggregates of them.
+
+    ``work`` bounds the number of narrow rows that the last stage reads, so that a small step starts few tasks.
+    """
     spark, seen = rows.sparkSession, Observation()
+    if work is not None:
+        rows = rows.coalesce(1 + work // _ROWS_WORTH_A_TASK)
     folder = scratch_folder(spark, name)
     aggregates = [total.alias(label) for label, total in totals.items()]
     rows.observe(seen, F.count("*").alias("n_rows"), *aggregates).write.parquet(folder)
@@ -60,7 +66,8 @@ def common_values(values: DataFrame, n_rows: int) -> Staged:
     share = min(rows_per_task(spark), max(n_rows // task_count(spark), _SAMPLED_ROWS_PER_HOT_KEY))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / share)
     counted = values.sample(fraction, seed=0).groupBy(*values.columns).count()
-    return stage(counted.where(F.col("count") > fraction * share).drop("count"), "common-values")
+    common = counted.where(F.col("count") > fraction * share).drop("count")
+    return stage(common, "common-values", work=round(fraction * n_rows))
 
 
 def with_key_totals(rows: DataFrame, key: str, totals: Mapping[str, Column]) -> DataFrame:
