@@ -8,6 +8,7 @@ the toxic share's part in it, and that estimate is never allowed to turn negativ
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,11 +32,16 @@ _EVERY_TEXT = ""
 
 @dataclass(frozen=True)
 class Training:
-    """The fit sees at most ``max_toxic`` confirmed and ``max_unlabelled`` other documents, both chosen by hash."""
+    """Bounds and settings of the fit.
+
+    It sees at most ``max_toxic`` confirmed and ``max_unlabelled`` other documents, both chosen by hash, and fewer if
+    either sample would have more than about ``max_values`` non-zero features.
+    """
 
     max_toxic: int = 20_000
     max_unlabelled: int = 50_000
     max_features: int = 4_096
+    max_values: int = 5_000_000
     steps: int = 300
     learning_rate: float = 0.2
     sparsity: float = 0.02
@@ -89,7 +95,7 @@ def train_toxicity(
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     rows = texts.join(confirmed, "doc_id", "left").fillna({"toxic": False})
 
-    terms, n_docs = _telling_terms(rows, training.max_features)
+    terms, n_docs = _telling_terms(rows, prior, training.max_features)
     if not terms or prior == 0:
         return ToxicityModel((), (), -30.0)
     weights, bias = _fit(_examples(rows, terms, n_docs, training), len(terms), prior, training)
@@ -116,7 +122,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([terms.dictionary, *counts], names=["term", "n", "n_toxic"])
 
 
-def _telling_terms(rows: DataFrame, most: int) -> tuple[tuple[str, ...], int]:
+def _telling_terms(rows: DataFrame, prior: float, most: int) -> tuple[tuple[str, ...], int]:
     """The terms that are most clearly over-represented in confirmed documents, and the number of all documents."""
     partial = rows.select("text", "toxic").mapInArrow(_count_terms, "term string, n long, n_toxic long")
     counts = partial.groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
@@ -129,7 +135,8 @@ def _telling_terms(rows: DataFrame, most: int) -> tuple[tuple[str, ...], int]:
 
     n, n_toxic, rate = F.col("n"), F.col("n_toxic"), seen.totals["n_toxic"] / seen.totals["n"]
     evidence = surprise(n_toxic, rate * n) + surprise(n - n_toxic, (1 - rate) * n)
-    telling = seen.rows.where((n_toxic > rate * n) & (evidence >= _LEAST_EVIDENCE))
+    # In a large corpus even the slight leanings of everyday words are significant. A term must double the odds.
+    telling = seen.rows.where((n_toxic >= 2 / (1 + prior) * rate * n) & (evidence >= _LEAST_EVIDENCE))
     return tuple(row.term for row in telling.orderBy(evidence.desc(), "term").limit(most).collect()), seen.totals["n"]
 
 
@@ -160,9 +167,15 @@ def _examples(rows: DataFrame, terms: tuple[str, ...], n_docs: int, training: Tr
     lot = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / F.lit(2.0**53)
     drawn = F.col("lot") < training.max_unlabelled / n_docs
     chosen = rows.withColumn("lot", lot).where(F.col("toxic") | drawn)
-    vectors = stage(chosen.select("toxic", "lot", vector("text").alias("vector")), "toxic-examples").rows
-    samples = ((F.col("toxic"), training.max_toxic), (drawn, training.max_unlabelled))
-    return [vectors.where(member).orderBy("lot").limit(most).select("vector.*").toArrow() for member, most in samples]
+    samples = {"toxic": (F.col("toxic"), training.max_toxic), "unlabelled": (drawn, training.max_unlabelled)}
+    widths = {name: F.avg(F.when(member, F.size("vector.values"))) for name, (member, _) in samples.items()}
+    vectors = stage(chosen.select("toxic", "lot", vector("text").alias("vector")), "toxic-examples", **widths)
+
+    def collected(name: str, member: Column, most: int) -> pa.Table:
+        affordable = math.ceil(training.max_values / (vectors.totals[name] or 1))
+        return vectors.rows.where(member).orderBy("lot").limit(min(most, affordable)).select("vector.*").toArrow()
+
+    return [collected(name, *sample) for name, sample in samples.items()]
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
