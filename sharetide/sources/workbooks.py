@@ -57,7 +57,7 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", _FILE_PATTERN).load(str(folder))
     # Spark has listed the folder already, and that list never leaves the JVM.
-    listed = spark._jvm.java.util.Arrays.asList(files._jdf.inputFiles())
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
     paths = spark._jsparkSession.createDataset(listed, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
     return with_unscanned_files(_as_deliveries(files), DataFrame(paths, spark).toDF("path"))
 
