@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 
 from sharetide.llm.columns import restored, text_or_empty, with_working_columns
 from sharetide.llm.staging import stage
-from sharetide.llm.words import chunk_bounds, distinct, expand_ranges, folded_words, shingle_hashes, utf8
+from sharetide.llm.words import (
+    chunk_bounds,
+    distinct,
+    expand_ranges,
+    folded_words,
+    shingle_hashes,
+    use_small_batches,
+    utf8,
+)
 from sharetide.operators.groups import attach
 
 _BLOCKS = 8
@@ -220,6 +228,7 @@ def decontaminate(
 
 
 def _searched(rows: DataFrame, benchmark: DataFrame, matching: Matching, portion_bytes: int) -> DataFrame:
+    use_small_batches(rows.sparkSession)
     first, *further = (_search(rows, portion, matching) for portion in _portions(benchmark, portion_bytes))
     if not further:
         return rows.withColumn("matches", F.sort_array(first))

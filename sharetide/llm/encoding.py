@@ -20,17 +20,9 @@ _CACHE_BYTES = 48 << 20
 _LONGEST_CACHED_WORD = 48
 _PER_CALL = 1_024
 _STOPS = ".,;:!?"
-
-
-def _byte_set(members: bytes | range) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
-_IS_PRINTABLE = _byte_set(range(0x21, 0x7F))
-_IS_LETTER = _byte_set(string.ascii_letters.encode())
-_IS_STOP = _byte_set(_STOPS.encode())
+_PRINTABLE = bytes(range(0x21, 0x7F))
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
-_MAY_BE_BLANK = _byte_set(b"\x80\x81\x9a\xa0\xc2")
+_MAY_BE_BLANK = b"\x80\x81\x9a\xa0\xc2"
 
 
 class _Pool:
@@ -102,7 +94,7 @@ class Encoder:
         data, offsets = utf8(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_word:
-            is_cut[2:-1] = _word_starts(np.frombuffer(data, np.uint8))
+            is_cut[2:-1] = _word_starts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
@@ -113,16 +105,20 @@ class Encoder:
         return np.frombuffer(ids, np.uint32), ends[np.searchsorted(cuts, offsets)] // 4
 
     def _packed_ids(self, pieces: pa.Array) -> pa.Array:
-        texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
-        calls = (self._tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in batched(texts, _PER_CALL))
+        parts = batched((piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)), _PER_CALL)
+        calls = (self._tokenizer.encode_batch_fast(texts, add_special_tokens=False) for texts in parts)
         return pa.array([array("I", encoding.ids).tobytes() for call in calls for encoding in call], pa.binary())
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
+def _word_starts(data: bytes) -> np.ndarray:
     """For each byte from the third on, whether a token is sure to start there."""
-    earlier, previous, current = data[:-2], data[1:-1], data[2:]
-    non_blank = _IS_PRINTABLE.take(previous) | ((previous > 0x7F) & ~_MAY_BE_BLANK.take(earlier))
-    return ((current == 0x20) & non_blank) | (_IS_STOP.take(current) & _IS_LETTER.take(previous))
+
+    def is_among(members: bytes | range, back: int) -> np.ndarray:
+        found = np.frombuffer(data.translate(bytes(byte in members for byte in range(256))), bool)
+        return found[2 - back : max(len(data) - back, 0)]
+
+    non_blank = is_among(_PRINTABLE, 1) | (is_among(range(0x80, 0x100), 1) & ~is_among(_MAY_BE_BLANK, 2))
+    return (is_among(b" ", 0) & non_blank) | (is_among(_STOPS.encode(), 0) & is_among(string.ascii_letters.encode(), 1))
 
 
 def _splits_between_words(settings: dict) -> bool:

@@ -27,6 +27,7 @@ from pyspark.sql.types import DataType
 from sharetide.llm.columns import text_or_empty
 from sharetide.llm.html_tokens import CLOSE, OPEN, TEXT, Token, is_container, tokenize
 from sharetide.llm.staging import stage
+from sharetide.llm.words import use_small_batches
 from sharetide.operators.groups import attach
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
@@ -86,6 +87,7 @@ def extract_main_text(
     a URL count as one host, and pages with the same text count once. Ids may be null or repeated, an empty table gives
     no rows, and other columns are ignored.
     """
+    use_small_batches(pages.sparkSession)
     rows = pages.select(
         F.col(id_col).alias("page_id"),
         F.col(url_col).alias("url"),

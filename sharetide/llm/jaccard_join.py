@@ -21,7 +21,7 @@ from sharetide.llm.columns import carried, restored, text_or_empty, with_working
 from sharetide.llm.components import connected_components
 from sharetide.llm.metric_join import join_regions, mass, task_mass
 from sharetide.llm.staging import Staged, common_values, stage, with_key_totals, with_sorted_key_totals
-from sharetide.llm.words import blank_separated_words, chunk_bounds, distinct, shingle_hashes
+from sharetide.llm.words import blank_separated_words, chunk_bounds, distinct, shingle_hashes, use_small_batches
 from sharetide.operators.groups import attach
 
 # How much longer than necessary a set's prefix is. The longer, the more boilerplate two islands may have in common.
@@ -56,6 +56,7 @@ def jaccard_join(
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     if not 0 < similarity <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word")
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from sharetide.llm.columns import restored, text_or_empty, with_working_columns
 from sharetide.llm.license_notices import PHRASES, TEMPLATES
-from sharetide.llm.words import Words, alphanumeric_words, chunk_bounds, distinct
+from sharetide.llm.words import Words, alphanumeric_words, chunk_bounds, distinct, use_small_batches
 
 Notices = Sequence[tuple[str, str]]
 
@@ -149,6 +149,7 @@ def scan_licenses(
         raise ValueError("The threshold must be above 0 and at most 1")
     if sum(len(text) for _, text in (*templates, *phrases)) > _MOST_NOTICE_CHARACTERS:
         raise ValueError("These notices are too many to send to every task; scan for them in several calls")
+    use_small_batches(docs.sparkSession)
     catalogue = _Catalogue(templates, phrases)
     rows = with_working_columns(docs, text=text_or_empty(text_col))
     index = _PrefixIndex(catalogue, _token_frequencies(rows.select("text"), catalogue), threshold)

@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from sharetide.llm import shards
 from sharetide.llm.columns import in_hash_order, text_or_empty
 from sharetide.llm.encoding import Encoder
-from sharetide.llm.words import chunk_bounds
+from sharetide.llm.words import chunk_bounds, use_small_batches
 from sharetide.operators.groups import number_rows
 from sharetide.runtime import task_count
 
@@ -78,6 +78,7 @@ def write_token_records(
     rows give repeated records, an empty table gives an empty manifest, and other columns are ignored.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     folder = shards.new_folder(spark, out_dir)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     width = 2 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else 4
@@ -94,6 +95,7 @@ def write_token_records(
             for doc_id, start, stop in zip(chunk["doc_id"].to_pylist(), bounds, bounds[1:]):
                 header = struct.pack(_HEADER, width, doc_id is not None, doc_id or 0)
                 yield frame(header + ids[start:stop].tobytes() + end), (doc_id, stop - start + 1)
+            pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
     if sort_by_id:

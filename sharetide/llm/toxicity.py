@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sharetide.llm.columns import text_or_empty
 from sharetide.llm.staging import stage
-from sharetide.llm.words import Words, chunk_bounds, distinct, folded_words
+from sharetide.llm.words import Words, chunk_bounds, distinct, folded_words, use_small_batches
 
 _STEM_LENGTHS = (4, 6)
 # A G statistic of 15 comes about by chance once in ten thousand times.
@@ -70,6 +70,7 @@ class ToxicityModel:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, *, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, unchanged, that score below ``threshold``."""
+    use_small_batches(docs.sparkSession)
     return docs.where(model.score(text_col) < threshold)
 
 
@@ -90,6 +91,7 @@ def train_toxicity(
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"{prior} is no share of a corpus")
+    use_small_batches(docs.sparkSession)
     ids = toxic_ids.toDF("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_toxic)
     confirmed = F.broadcast(stage(ids.withColumn("toxic", F.lit(True)), "toxic-ids").rows)
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))

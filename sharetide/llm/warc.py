@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from sharetide.llm import shards
 from sharetide.llm.columns import count_at_most, text_or_empty
 from sharetide.llm.staging import stage
+from sharetide.llm.words import use_small_batches
 from sharetide.operators.groups import attach
 from sharetide.runtime import task_count
 
@@ -63,6 +64,7 @@ def write_warc(
     URL are percent-encoded. Payloads are never cut. An empty table gives an empty manifest; other columns are ignored.
     """
     spark = pages.sparkSession
+    use_small_batches(spark)
     folder = shards.new_folder(spark, out_dir)
     n_ranges = n_ranges or task_count(spark)
     rows = (

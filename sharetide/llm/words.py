@@ -10,8 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 _CHUNK_BYTES = 2 << 20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LETTERS_AND_DIGITS = (string.ascii_letters + string.digits).encode()
 _PUNCTUATION_TO_SPACE = bytes(b if b > 127 or b in _LETTERS_AND_DIGITS else 32 for b in range(256)).lower()
@@ -32,6 +34,15 @@ class Words(NamedTuple):
         return hash_strings(self.vocabulary)[self.codes]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python about a chunk at a time, unless the session names a batch size of its own.
+
+    By default a batch has up to 64 MB, of which both the executor and its Python worker keep several off-heap copies.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, str(_CHUNK_BYTES * 15 // 16))
+
+
 def chunk_bounds(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about two megabytes, which bounds the arrays made from them."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
