@@ -147,10 +147,14 @@ def is_held_out() -> Column:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train on the toxic rows that aren't held out. The other labels there only tell the toxic share of the corpus."""
+    """Train on the toxic rows that aren't held out. The other labels there only tell the toxic share of the corpus.
+
+    The prior is that share plus its standard error, because too low a prior teaches the model to let toxic texts pass.
+    """
     known = labels.select("doc_id", "toxic").dropna().where(~is_held_out())
     toxic = F.col("toxic") == 1
-    prior = known.agg(F.avg(toxic.cast("double"))).first()[0] or 0.0
+    share = F.avg(toxic.cast("double"))
+    prior = min(known.agg(share + F.sqrt(share * (1 - share) / F.count("*"))).first()[0] or 0.0, 1.0)
     return train_toxicity(docs, known.where(toxic).select("doc_id"), prior)
 
 

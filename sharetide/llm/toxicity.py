@@ -23,10 +23,10 @@ from sharetide.llm.staging import stage
 from sharetide.llm.words import Words, chunk_bounds, distinct, folded_words, use_small_batches
 
 _STEM_LENGTHS = (4, 6)
-# A G statistic of 15 comes about by chance once in ten thousand times.
-_LEAST_EVIDENCE = 15
+# A G statistic of 11 comes about by chance once in a thousand times.
+_LEAST_EVIDENCE = 11
 _DENSITY_WORDS = 100
-_HIGHEST_DENSITY = 2.0
+_HIGHEST_DENSITY = 4.0
 _EVERY_TEXT = ""
 
 
@@ -44,7 +44,7 @@ class Training:
     max_values: int = 5_000_000
     steps: int = 300
     learning_rate: float = 0.2
-    sparsity: float = 0.02
+    sparsity: float = 0.005
 
 
 @dataclass(frozen=True)
@@ -107,8 +107,8 @@ def train_toxicity(
 def _terms_of(words: Words) -> list[pa.Array]:
     """The vocabulary, and its stems of each length, which are null for words that are no longer than that."""
     lengths = pc.utf8_length(words.vocabulary)
-    stems = [pc.utf8_replace_slice(words.vocabulary, length, 1 << 30, "-") for length in _STEM_LENGTHS]
-    return [words.vocabulary, *(pc.if_else(pc.greater(lengths, n), stem, None) for n, stem in zip(_STEM_LENGTHS, stems))]
+    stems = {n: pc.utf8_replace_slice(words.vocabulary, n, 1 << 30, "-") for n in _STEM_LENGTHS}
+    return [words.vocabulary, *(pc.if_else(pc.greater(lengths, n), stem, None) for n, stem in stems.items())]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +143,7 @@ def _telling_terms(rows: DataFrame, prior: float, most: int) -> tuple[tuple[str,
 
 
 def _features(texts: pa.Array, terms: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sparse matrix of each term's occurrences per hundred words, as rows, columns and values."""
+    """The sparse matrix of the root of each term's occurrences per hundred words, as rows, columns and values."""
     wanted, parts = pa.array(terms, pa.string()), []
     for part in chunk_bounds(texts):
         words = folded_words(texts[part])
@@ -152,7 +152,7 @@ def _features(texts: pa.Array, terms: tuple[str, ...]) -> tuple[np.ndarray, np.n
         owners, found = np.searchsorted(words.bounds, places, side="right") - 1, of_word[:, words.codes[places]]
         pairs, counts = np.unique(((owners << 32) | found)[found >= 0], return_counts=True)
         density = counts * _DENSITY_WORDS / (np.diff(words.bounds)[pairs >> 32] + _DENSITY_WORDS)
-        parts.append(((pairs >> 32) + part.start, pairs & 0xFFFFFFFF, np.minimum(density, _HIGHEST_DENSITY)))
+        parts.append(((pairs >> 32) + part.start, pairs & 0xFFFFFFFF, np.sqrt(np.minimum(density, _HIGHEST_DENSITY))))
     return tuple(map(np.concatenate, zip(*parts, strict=True)))
 
 
