@@ -309,7 +309,5 @@ def _own_slots(page: _Outline, fills: list[tuple[int, int, list[int]]]) -> list[
     for i, slot, within in fills:
         places[slot].append(i)
         containers[slot] = within
-    return [
-        _Slot(slot, containers[slot], page.traits[at[0]], sum(page.chars[i] for i in at), sum(page.linked[i] for i in at))
-        for slot, at in places.items()
-    ]
+    sums = {slot: [sum(sizes[i] for i in at) for sizes in (page.chars, page.linked)] for slot, at in places.items()}
+    return [_Slot(slot, containers[slot], page.traits[at[0]], *sums[slot]) for slot, at in places.items()]

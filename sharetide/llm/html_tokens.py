@@ -70,8 +70,11 @@ def tokenize(html: str) -> list[Token]:
     for markup in _MARKUP.finditer(html):
         page.add_text(html[position : markup.start()])
         position = markup.end()
-        if markup[3]:
-            page.end(markup[3].lower()) if markup[2] else page.start(markup[3].lower(), markup[4])
+        _, is_end, tag, attributes = markup.groups()
+        if is_end:
+            page.end(tag.lower())
+        elif tag:
+            page.start(tag.lower(), attributes)
     page.add_text(html[position:])
     return page.finish()
 
@@ -158,6 +161,6 @@ class _Page:
 
     def _end_block(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
-            parent = self.open[-1]
-            self.tokens.append(Token(_key(f">{text}", parent.path), TEXT, parent.tag, text, min(self.linked, len(text))))
+            parent, linked = self.open[-1], min(self.linked, len(text))
+            self.tokens.append(Token(_key(f">{text}", parent.path), TEXT, parent.tag, text, linked))
         self.pieces, self.linked, self.muted, self.in_link = [], 0, [], False

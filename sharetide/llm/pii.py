@@ -181,7 +181,8 @@ def _seeds_and_mentions(rows: DataFrame) -> DataFrame:
 def _ordinary_fillers(texts: DataFrame, patterns: Staged) -> DataFrame:
     """How often, in all texts, an ordinary word fills each of the ``patterns``."""
     words = texts.select(F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0).alias("words"))
-    filled = words.select(F.inline(_in_context(F.col("words")))).select("w2", F.explode(_patterns(F.col)).alias("pattern"))
+    contexts = words.select(F.inline(_in_context(F.col("words"))))
+    filled = contexts.select("w2", F.explode(_patterns(F.col)).alias("pattern"))
     lookup = patterns.lookup
     if lookup.n_rows is not None:
         filled = attach(filled, lookup, ["pattern"], "semi")

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sharetide.runtime import task_count
+from sharetide.sources.store import locate
 
 # The bytes of a record, and its further columns in the index.
 Record = tuple[bytes, tuple]
@@ -50,8 +51,7 @@ def committed_folder(spark: SparkSession, path: str) -> str:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[str, bool]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    files, location = locate(spark, path)
     return files.makeQualified(location).toString(), files.exists(location)
 
 

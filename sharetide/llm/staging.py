@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sharetide.operators.groups import Measured, attach
 from sharetide.runtime import broadcast_rows, rows_per_task, scratch_folder, task_count
+from sharetide.sources.store import locate
 
 _BROADCAST_BYTES = 8 << 20
 _SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -27,21 +28,16 @@ class Staged(NamedTuple):
     @property
     def lookup(self) -> Measured:
         """The table as the small side of `attach`: broadcast if it has few rows and few bytes, else shuffled."""
-        files, path = self._location()
+        files, path = locate(self.rows.sparkSession, self.folder)
         few_rows = self.n_rows <= broadcast_rows(self.rows.sparkSession)
         small = few_rows and files.getContentSummary(path).getLength() <= _BROADCAST_BYTES
         return Measured(self.rows, self.n_rows if small else None)
 
     def discard(self) -> None:
         """Remove the files that `stage` wrote, once nothing will read them again."""
-        files, path = self._location()
+        files, path = locate(self.rows.sparkSession, self.folder)
         files.delete(path, True)
 
-    def _location(self) -> tuple[Any, Any]:
-        spark = self.rows.sparkSession
-        path = spark._jvm.org.apache.hadoop.fs.Path(self.folder)
-        return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
-
 
 def stage(rows: DataFrame, name: str, *, work: int | None = None, **totals: Column) -> Staged:
     """Compute ``rows`` once into a new folder, where they outlive any executor. ``totals`` are aggregates of them.

@@ -99,8 +99,9 @@ def write_token_records(
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
     if sort_by_id:
-        rows = rows.repartitionByRange(task_count(spark), "doc_id", F.xxhash64("text"))
-        rows = rows.sortWithinPartitions("doc_id", F.xxhash64("text"))
+        # Their partition of origin tells identical rows apart, so that even a mass of them spans several ranges.
+        order, traced = ["doc_id", F.xxhash64("text"), "origin"], rows.withColumn("origin", F.spark_partition_id())
+        rows = traced.repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order)
     index = shards.write_shards(
         rows, render, "doc_id long, n_tokens long", folder=folder, suffix=".tokens", file_bytes=file_bytes
     )

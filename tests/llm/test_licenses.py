@@ -43,7 +43,7 @@ def test_the_filters_lose_no_block(spark, threshold):
 
 def test_each_notice_gets_its_own_label_wherever_it_stands(spark):
     cases = [(label, text, before) for label, text in TEMPLATES for before in (0, 29, 58, 63)]
-    texts = [f"{prose(1, before)}\n * {text.upper().replace(' ', '\n * ')}. {prose(2, 40)}" for _, text, before in cases]
+    texts = [f"{prose(1, n)}\n * {text.upper().replace(' ', '\n * ')}. {prose(2, 40)}" for _, text, n in cases]
     scanned = scan_licenses(documents(spark, numbered(texts))).select("doc_id", "licenses.labels", "licenses.score")
     assert_same_rows(scanned, [(doc_id, [case[0]], 1.0) for doc_id, case in enumerate(cases)])
 

@@ -82,7 +82,8 @@ def test_reliable_contexts_discover_identifiers_step_by_step(spark, iterations,
     with settings(spark, limits):
         found = find_pii(documents(spark, numbered(texts)), Bootstrap(iterations=iterations))
         added = found.selectExpr("doc_id", "inline(pii)").where("kind = 'identifier'").collect()
-    assert sorted(row.value for row in added) == sorted([*handles * 2, "(202) 555-0143", *["@late_comer"][: iterations - 1]])
+    second_hand = ["@late_comer"] if iterations > 1 else []
+    assert sorted(row.value for row in added) == sorted([*handles * 2, "(202) 555-0143", *second_hand])
     assert all(texts[row.doc_id][row.start : row.end] == row.value and 0.6 < row.confidence < 1 for row in added)
 
 
