@@ -34,7 +34,7 @@ def ids_of(spark, ids):
 
 @pytest.mark.parametrize("training", [Training(), Training(max_toxic=40, max_unlabelled=500)])
 def test_a_few_confirmed_examples_find_the_unlabelled_ones(spark, training):
-    confirmed = ids_of(spark, [*range(0, 1_000, 20), 0, None, 10**9])
+    confirmed = ids_of(spark, [*range(5, 1_000, 20), 5, None, 10**9])
     model = train_toxicity(documents(spark, [*corpus(range(1_000)), *ODD_ROWS]), confirmed, 0.2, training)
     unseen = documents(spark, corpus(range(1_000, 1_500)))
     assert unseen.where((model.score() >= 0.5) != (F.col("doc_id") % 5 == 0)).count() <= 5
