@@ -27,7 +27,7 @@ from sharetide.operators.surrogate import explain_segments
 from sharetide.plans.documents import write_document_file, write_documents
 from sharetide.runtime import checkpoint, run_together
 from sharetide.sources import workbooks
-from sharetide.sources.export import invalid_rows, tidy_panel, validate_export
+from sharetide.sources.export import invalid_rows, tidy_panel, validation_from_parts
 from sharetide.sources.store import Run, publishing
 
 Tables = dict[str, DataFrame]
@@ -62,18 +62,15 @@ def build_report(export: DataFrame, work_dir: str, publish_dir: str, *, analysis
     """
     spark, by = export.sparkSession, EXPORT_MARKET
     with publishing(spark, publish_dir) as published, publishing(spark, work_dir) as work:
-        panel = work.write("panel", tidy_panel(export))
-        findings = {
-            "validation": validate_export(export),
-            "quarantine": invalid_rows(export),
-            "repeated_keys": quality.duplicate_keys(panel, by=by),
-        }
-        series, _ = run_together(
+        panel, invalid = work.write_all({"panel": tidy_panel(export), "quarantine": invalid_rows(export)}).values()
+        series = checkpoint(actor_series(panel, by=by, anchors=analysis.anchors))
+        results, *_ = run_together(
             spark,
-            lambda: checkpoint(actor_series(panel, by=by, anchors=analysis.anchors)),
-            lambda: work.write_all(findings),
+            lambda: _publish(panel, series, published, by, analysis),
+            lambda: work.write("validation", validation_from_parts(invalid, series)),
+            lambda: work.write("repeated_keys", quality.duplicate_keys(panel, by=by)),
         )
-        return published.write("summary", _publish(panel, series, published, by, analysis).headlines)
+        return published.write("summary", results.headlines)
 
 
 def analyze_workbooks(

@@ -86,6 +86,14 @@ def validate_export(export: DataFrame) -> DataFrame:
     )
 
 
+def validation_from_parts(invalid: DataFrame, valid: DataFrame) -> DataFrame:
+    """`validate_export` without reading the export again, from its `invalid_rows` and the ``n_rows`` of the rest."""
+    counts = validate_export(invalid).drop("accepted")
+    both = counts.unionByName(valid.select(*EXPORT_MARKET, "n_rows"), allowMissingColumns=True).fillna(0)
+    totals = both.groupBy(*EXPORT_MARKET).agg(*[F.sum(n).alias(n) for n in counts.drop(*EXPORT_MARKET).columns])
+    return totals.withColumn("accepted", F.col("bad_rows") == 0)
+
+
 def require_valid(export: DataFrame) -> None:
     """Raise, with the number of rows that have each fault, unless every row is valid."""
     counts = required_columns(export).agg(*[F.count_if(test).alias(name) for name, test in _faults().items()]).first()
