@@ -26,7 +26,7 @@ _CARD = r"[0-9](?:[ -]?[0-9])++"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _OCTET = r"^0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})$"
 _TOKEN = (
-    r"[+(]?[0-9](?:(?:\)[ -]?| \(|[ .-])?[0-9])++(?![\pL\pM_@]|[.-]\pL)"
+    r"[+(]?[0-9](?:(?:\)[ -]?| \(|[ .-])?[0-9]){1,39}+(?![\pL\pM\pN_@]|[.-]\pL)"
     r"|@?[\pL\pM\pN_]++(?:[.@%+/-][\pL\pM\pN_]++)*+"
 )
 _DIGIT_OR_AT = "[0-9@]"

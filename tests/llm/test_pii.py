@@ -59,7 +59,7 @@ def test_seed_spans_are_the_leftmost_valid_matches(spark):
 
 
 def test_odd_rows_and_very_long_runs(spark):
-    runs = ["7" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "x@" + "a." * 100_000 + "b", "1.1.1.1, " * 20_000]
+    runs = ["7" * 200_000, " 1" * 100_000 + "a", "a" * 200_000 + "@", "x@" + "a." * 100_000 + "b", "1.1.1.1, " * 20_000]
     found = find_pii(documents(spark, [*ODD_ROWS, *numbered(runs)]), keep=["doc_id", "row", "pii"])
     assert found.columns == ["doc_id", "row", "pii"]
     expected = [*((doc_id, 0) for doc_id, _ in ODD_ROWS), *numbered([0, 0, 0, 1, 20_000])]
