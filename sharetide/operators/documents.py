@@ -96,13 +96,16 @@ def document_entries(results: MarketResults, *, by: Keys = MARKET, columns: Sequ
         return rows.select(*by, F.inline(F.array(*made)))
 
     segments = results.segments
-    score = F.col("silhouette") if "silhouette" in segments.columns else F.lit(None).cast("double")
+    fitted = "silhouette" in segments.columns
+    score = F.col("silhouette") if fitted else F.lit(None).cast("double")
+    # A market without labels has 0 segments, but where no clustering was possible no k was chosen.
+    k = F.nullifzero(F.count("segment")) if fitted else F.count("segment")
     clusterings = (
         segments.select(*by, "segment", score.alias("silhouette"))
         .distinct()
         .unionByName(results.momentum.select(*by), allowMissingColumns=True)
         .groupBy(*by)
-        .agg(F.count("segment").alias("k"), F.max("silhouette").alias("silhouette"))
+        .agg(k.alias("k"), F.max("silhouette").alias("silhouette"))
     )
     coverage = F.when(
         F.col("coverage") == "full", _entry("/qc/full_coverage_actors", _scalar("actor"), label="actor")

@@ -101,6 +101,8 @@ class _Table(_Versions):
 
     def __init__(self, spark: SparkSession, path: str, *, bucket_by: Keys = ()) -> None:
         super().__init__(spark, path)
+        if self.exists and self._layout is None:
+            raise ValueError(f"{self.path} holds something other than a bucketed table; start the job on a new folder")
         n_buckets = store_buckets(spark) if bucket_by else 1
         self._layout = self._layout or {"by": list(bucket_by), "n_buckets": n_buckets, "schemas": {}, "layers": {}}
 

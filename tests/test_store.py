@@ -38,6 +38,13 @@ def test_a_run_replaces_the_last_one_whole_and_only_if_it_completes(spark, tmp_p
     assert superseded_folders(spark, tmp_path) == [first.folder, second.folder, third.folder]
 
 
+def test_other_output_is_not_mistaken_for_an_empty_table(spark, tmp_path):
+    with publishing(spark, tmp_path) as run:
+        run.write("rows", spark.range(1))
+    with pytest.raises(ValueError, match="new folder"):
+        KeyedTable(spark, tmp_path)
+
+
 def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     for batch_id in (0, 1, 1):
         assert Log(spark, tmp_path).append(spark.range(batch_id, batch_id + 1), batch_id).collect() == [(batch_id,)]
