@@ -73,8 +73,9 @@ def jaccard_join(
     wanted = members.where("row = node").select("doc_id", "text_hash", "node", "copies").join(islands, "node")
     wanted = stage(wanted, "join-islands", work=n_docs)
     chosen = attach(texts, wanted.lookup, ["doc_id", "text_hash"]).dropDuplicates(["node"])
-    sets = stage(chosen.select("region", "node", "copies", _shingles(shingle_words).alias("shingles")), "join-sets")
-    found = stage(join_regions(_refined(sets, similarity), similarity), "join-links")
+    shingled = chosen.select("region", "node", "copies", _shingles(shingle_words).alias("shingles"))
+    sets = stage(shingled, "join-sets", mass=F.sum(mass()))
+    found = stage(join_regions(_refined(sets, similarity), similarity, sets.totals["mass"] or 0), "join-links")
     sets.discard()
     return _per_document(members, n_docs, found)
 

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from sharetide.llm.staging import stage, with_key_totals
 from sharetide.llm.voronoi import PIVOT_SAMPLE, PROGRESS, RegionJoin, Sets, cells, choose_pivots
 from sharetide.operators.groups import attach, in_tasks, schema_with, top_rows
-from sharetide.runtime import rows_per_task
+from sharetide.runtime import rows_per_task, task_count
 
 _ROW = ["region", "node", "copies", "shingles", "probe", "target"]
 _MASS_OF_A_SET = 256
 _MASS_PER_ROW_OF_A_TASK = 8
+_LEAST_SHARE = 16_000
 
 
 def mass() -> Column:
@@ -29,24 +30,25 @@ def task_mass(spark: SparkSession) -> int:
     return _MASS_PER_ROW_OF_A_TASK * rows_per_task(spark)
 
 
-def join_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def join_regions(sets: DataFrame, threshold: Fraction, total_mass: int) -> DataFrame:
     """Join the non-empty ``shingles`` sets of each ``region``, where a ``node`` stands for ``copies`` documents.
 
     Returns rows of ``node``, ``root`` and ``links``. The node-root edges have the same components as all similar pairs
     would, and a node's ``links`` add up to the number of documents of other nodes that are similar to it.
 
-    A region that pivots no longer shrink is a crowd of mutually close sets. It is compared in bounded tiles.
+    A region that pivots no longer shrink is a crowd of mutually close sets. It is compared in bounded tiles, and so
+    is one that would fit in a task but has several times a task's share of the sets' ``total_mass``.
     """
-    limit = task_mass(sets.sparkSession)
+    limit, share = task_mass(sets.sparkSession), max(total_mass // task_count(sets.sparkSession), _LEAST_SHARE)
     rows = sets.withColumns({"probe": F.lit(True), "target": F.lit(True), "parent_mass": F.lit(None).cast("long")})
-    ready, found = [], []
+    ready, found, whole = [], [], F.lit(0).alias("tile")
     while True:
-        large = stage(_large_regions(rows, limit), "join-regions", n_to_split=F.count_if("split"))
+        large = stage(_large_regions(rows, limit, share), "join-regions", n_to_split=F.count_if("split"))
         if large.n_rows == 0:
-            ready.append(rows.select(_ROW))
+            ready.append(rows.select(*_ROW, whole))
             break
         sized = attach(rows, large.lookup, ["region"], "left")
-        ready += [sized.where("split IS NULL").select(_ROW), _tiles(sized.where("NOT split"))]
+        ready += [sized.where("split IS NULL").select(*_ROW, whole), _tiles(sized.where("NOT split"))]
         if not large.totals["n_to_split"]:
             break
         parts = stage(_split(sized.where("split"), threshold), "join-cells").rows
@@ -56,21 +58,22 @@ def join_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
-def _large_regions(rows: DataFrame, limit: int) -> DataFrame:
-    """The regions beyond a task: how many blocks their probes and targets fill, and whether to ``split`` them."""
+def _large_regions(rows: DataFrame, limit: int, share: int) -> DataFrame:
+    """The regions for several tasks: how many blocks their probes and targets fill, and whether to ``split``."""
 
     def side_mass(side: str) -> Column:
         return F.sum(F.when(F.col(side), mass()).otherwise(0))
 
     def blocks(side: str) -> Column:
-        return F.greatest(F.least(F.ceil(side_mass(side) / limit), F.count_if(side)), F.lit(1))
+        wanted = F.greatest(F.ceil(side_mass(side) / limit), F.floor(F.sqrt(side_mass(side) / share)))
+        return F.greatest(F.least(wanted, F.count_if(side)), F.lit(1))
 
     shrank = F.coalesce(side_mass("target") <= PROGRESS * F.max("parent_mass"), F.lit(True))
     sizes = rows.groupBy("region").agg(
         blocks("probe").alias("probe_blocks"),
         blocks("target").alias("target_blocks"),
         side_mass("target").alias("target_mass"),
-        (shrank & (blocks("probe") > 1) & (blocks("target") > 1)).alias("split"),
+        (shrank & (F.least(side_mass("probe"), side_mass("target")) > limit)).alias("split"),
     )
     return sizes.where("probe_blocks > 1 OR target_blocks > 1")
 
@@ -84,13 +87,13 @@ def _every_block(n_blocks: str) -> Column:
 
 
 def _tiles(rows: DataFrame) -> DataFrame:
-    """One region for every block of probes with every block of targets."""
+    """A region's ``tile`` for every block of its probes with every block of its targets."""
     probes = rows.where("probe").select("*", _every_block("target_blocks").alias("j"))
     targets = rows.where("target").select("*", _every_block("probe_blocks").alias("i"))
     tiled = probes.withColumns({"i": _own_block("probe_blocks"), "target": F.lit(False)}).unionByName(
         targets.withColumns({"j": _own_block("target_blocks"), "probe": F.lit(False)})
     )
-    return tiled.withColumn("region", F.concat_ws(":", "region", "i", "j")).select(_ROW)
+    return tiled.select(*_ROW, (F.col("i") * F.col("target_blocks") + F.col("j")).alias("tile"))
 
 
 def _split(rows: DataFrame, threshold: Fraction) -> DataFrame:
@@ -136,7 +139,7 @@ def _join_in_tasks(rows: DataFrame, threshold: Fraction) -> DataFrame:
         news = (roots != nodes) | (joined.links > 0)
         return pa.table({"node": nodes[news], "root": roots[news], "links": joined.links[news]})
 
-    return in_tasks(rows, ["region"], join, schema_with(rows, [], "node long, root long, links long"))
+    return in_tasks(rows, ["region"], join, schema_with(rows, [], "node long, root long, links long"), part="tile")
 
 
 def _sets(block: pa.Table) -> Sets:

@@ -85,12 +85,13 @@ def test_a_tight_crowd_is_linked_without_comparing_its_pairs(monkeypatch):
     assert sum(compared) < 10_000
 
 
-def test_regions_split_across_tasks_find_the_same_links(spark):
+@pytest.mark.parametrize("rows_per_task", [700, 250_000], ids=["cells", "tiles"])
+def test_regions_split_across_tasks_find_the_same_links(spark, rows_per_task):
     sets = drifting_sets(7, 500)
     rows = [("all", i, 1 + i % 2, sorted(members)) for i, members in enumerate(sets)]
-    with settings(spark, {ROWS_PER_TASK: 700}):
+    with settings(spark, {ROWS_PER_TASK: rows_per_task}):
         table = frame(spark, rows, "region string, node long, copies long, shingles array<long>")
-        found = join_regions(table, Fraction(4, 5)).collect()
+        found = join_regions(table, Fraction(4, 5), total_mass=0).collect()
     neighbours, edges, links = neighbours_of(sets, Fraction(4, 5)), [[] for _ in sets], [0] * len(sets)
     for node, root, n_links in found:
         edges[node].append(root)
