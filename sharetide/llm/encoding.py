@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import string
 from array import array
 from collections.abc import Callable
@@ -18,7 +19,7 @@ from sharetide.llm.words import hash_strings, utf8
 _CACHE_SLOTS = 1 << 23
 _CACHE_BYTES = 48 << 20
 _LONGEST_CACHED_WORD = 48
-_PER_CALL = 1_024
+_PER_CALL = 64
 _STOPS = ".,;:!?"
 _PRINTABLE = bytes(range(0x21, 0x7F))
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
@@ -84,6 +85,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._by_word, self._cache = _splits_between_words(json.loads(definition)), WordCache()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
