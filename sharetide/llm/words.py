@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import string
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -10,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 _CHUNK_BYTES = 2 << 20
@@ -18,6 +22,8 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LETTERS_AND_DIGITS = (string.ascii_letters + string.digits).encode()
 _PUNCTUATION_TO_SPACE = bytes(b if b > 127 or b in _LETTERS_AND_DIGITS else 32 for b in range(256)).lower()
 
+_tidied_tasks: set[int] = set()
+
 
 class Words(NamedTuple):
     """The words of consecutive texts. Text ``i`` has the words ``vocabulary[codes[bounds[i]:bounds[i + 1]]]``."""
@@ -43,8 +49,21 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_BYTES, str(_CHUNK_BYTES * 15 // 16))
 
 
+def _return_free_memory() -> None:
+    """Once per task. A Python worker outlives its tasks, and its allocators would hold on to every earlier peak."""
+    task = TaskContext.get()
+    if task is None or task.taskAttemptId() in _tidied_tasks:
+        return
+    _tidied_tasks.add(task.taskAttemptId())
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def chunk_bounds(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about two megabytes, which bounds the arrays made from them."""
+    _return_free_memory()
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = [0, *(np.flatnonzero(np.diff(ends // _CHUNK_BYTES)) + 1).tolist(), len(texts)]
     return (slice(start, stop) for start, stop in zip(cuts, cuts[1:]) if stop > start)
