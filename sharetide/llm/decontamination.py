@@ -10,7 +10,6 @@ are not fingerprinted, which changes no result.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -37,17 +36,22 @@ _BLOCKS = 8
 _HEAVIEST_WORD = 12
 _FILTER_BITS = 24
 _WINDOWS_AT_ONCE = 200_000
-_CANDIDATES_AT_ONCE = 2_000_000
+_CANDIDATES_AT_ONCE = 500_000
+_INDEX_ENTRIES_PER_PORTION = 8_000_000
 _MATCHES = "array<struct<item_id long, first_word long, n_words long, similarity double>>"
 _MATCH = pa.struct({"item_id": pa.int64(), "first_word": pa.int64(), "n_words": pa.int64(), "similarity": pa.float64()})
 
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a leak. The defaults still find a short item in which a word was changed."""
+    """What counts as a leak. A verbatim item is always found, and an edited one if it stays within the ``radius``.
+
+    With the defaults that holds for over 99% of items with one word in fifteen changed, and for about nine in ten with
+    one in eight. A wider radius finds more of these and verifies more candidates; it never admits a dissimilar window.
+    """
 
     shingle_words: int = 2
-    radius: int = 15
+    radius: int = 19
     threshold: float = 0.5
 
     def __post_init__(self) -> None:
@@ -82,17 +86,39 @@ class Shingles(NamedTuple):
         first = np.searchsorted(covered, starts)
         return np.packbits(votes[first + stops - starts] > votes[first]).view(np.uint64)
 
-    def bag(self, start: int, stop: int) -> Counter:
-        bag: Counter = Counter()
-        for shingle, weight in zip(self.hashes[start:stop].tolist(), self.weights[start:stop].tolist(), strict=True):
-            bag[shingle] += weight
-        return bag
+
+class Bags(NamedTuple):
+    """The total weight of each shingle in each item. A key numbers an item together with one of the ``vocabulary``."""
+
+    vocabulary: np.ndarray
+    keys: np.ndarray
+    weights: np.ndarray
+    totals: np.ndarray
+
+    @classmethod
+    def of(cls, items: Shingles) -> Bags:
+        item, place = expand_ranges(items.starts, items.stops)
+        vocabulary, codes = np.unique(items.hashes[place], return_inverse=True)
+        keys, entry = np.unique(item * len(vocabulary) + codes, return_inverse=True)
+        return cls(vocabulary, keys, np.bincount(entry, items.weights[place]), np.bincount(item, items.weights[place]))
+
+    def similarities(self, docs: Shingles, starts: np.ndarray, stops: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """The weighted Jaccard similarity of each window with its item. A repeated shingle counts every time."""
+        pair, place = expand_ranges(starts, stops)
+        weights = docs.weights[place]
+        codes, in_benchmark = _look_up(self.vocabulary, docs.hashes[place])
+        entry, in_item = _look_up(self.keys, items[pair] * len(self.vocabulary) + codes)
+        shared = in_benchmark & in_item
+        cells, cell = np.unique(pair[shared] * len(self.keys) + entry[shared], return_inverse=True)
+        smaller = np.minimum(np.bincount(cell, weights[shared]), self.weights[cells % len(self.keys)])
+        common = np.bincount(cells // len(self.keys), smaller, len(items))
+        return common / (np.bincount(pair, weights, len(items)) + self.totals[items] - common)
 
 
 class HammingIndex(NamedTuple):
     """Finds all fingerprints of a class within a radius (Norouzi, Punjani and Fleet, 2012).
 
-    Two fingerprints within the radius differ by at most ``radius // 8`` bits in one of their eight byte-sized blocks.
+    Two fingerprints within the radius differ by at most ``(radius - b) // 8`` bits in some byte-sized block ``b``.
     So each is listed under every block value that near to its own, and a search looks up its eight blocks.
     """
 
@@ -103,16 +129,16 @@ class HammingIndex(NamedTuple):
 
     @classmethod
     def of(cls, fingerprints: np.ndarray, classes: np.ndarray, radius: int) -> HammingIndex:
-        flips = np.flatnonzero(np.bitwise_count(np.arange(256)) <= radius // _BLOCKS)
-        keys = (_block_keys(fingerprints, classes)[:, :, None] ^ flips).ravel()
+        blocks, flips = _block_flips(radius)
+        keys = (_block_keys(fingerprints, classes)[:, blocks] ^ flips).ravel()
         offsets = _prefix_sums(np.bincount(keys, minlength=(classes.max() + 1) * _BLOCKS * 256))
-        return cls(fingerprints, radius, offsets, (np.argsort(keys) // (_BLOCKS * len(flips))).astype(np.int32))
+        return cls(fingerprints, radius, offsets, (np.argsort(keys) // len(flips)).astype(np.int32))
 
     def search(self, fingerprints: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all pairs of a given and an indexed fingerprint that lie within the radius."""
         keys = _block_keys(fingerprints, classes).ravel()
         starts, stops, found = self.offsets[keys], self.offsets[keys + 1], []
-        for lookups in np.array_split(np.arange(len(keys)), 1 + (stops - starts).sum() // _CANDIDATES_AT_ONCE):
+        for lookups in _in_parts(stops - starts):
             lookup, place = expand_ranges(starts[lookups], stops[lookups])
             asked, listed = lookups[lookup] // _BLOCKS, self.entries[place]
             near = np.bitwise_count(fingerprints[asked] ^ self.fingerprints[listed]) <= self.radius
@@ -124,6 +150,22 @@ def _block_keys(fingerprints: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return (classes[:, None] * _BLOCKS + np.arange(_BLOCKS)) * 256 + fingerprints.view(np.uint8).reshape(-1, _BLOCKS)
 
 
+def _block_flips(radius: int) -> tuple[np.ndarray, ...]:
+    """The block and the changed bits of every listing of a fingerprint."""
+    return np.nonzero(np.bitwise_count(np.arange(256)) <= (radius - np.arange(_BLOCKS)[:, None]) // _BLOCKS)
+
+
+def _in_parts(sizes: np.ndarray) -> list[np.ndarray]:
+    """The numbers of ranges with these sizes, in runs that can be expanded at once."""
+    return np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes) // _CANDIDATES_AT_ONCE)) + 1)
+
+
+def _look_up(ascending: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place in a non-empty sorted array for each value, and whether the value is there."""
+    places = np.searchsorted(ascending, values) % len(ascending)
+    return places, ascending[places] == values
+
+
 def _prefix_sums(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
 
@@ -137,7 +179,8 @@ class _Scanner:
         self.matching, self.item_ids = matching, benchmark["item_id"].take(usable).to_pylist()
         if not self.item_ids:
             return
-        self.items = items = items._replace(starts=items.starts[usable], stops=items.stops[usable])
+        items = items._replace(starts=items.starts[usable], stops=items.stops[usable])
+        self.bags = Bags.of(items)
         self.lengths, classes = np.unique(items.stops - items.starts, return_inverse=True)
         groups = np.array_split(np.arange(len(usable)), min(1 + len(items.hashes) // _WINDOWS_AT_ONCE, len(usable)))
         fingerprints = np.concatenate([items.simhash(items.starts[group], items.stops[group]) for group in groups])
@@ -155,17 +198,19 @@ class _Scanner:
         docs, width = Shingles.of(texts, self.matching.shingle_words), self.matching.shingle_words
         for doc, start, stop, classes in self._possible_windows(docs):
             window, item = self.index.search(docs.simhash(start, stop), classes)
-            for d, a, b, i in zip(*(column.tolist() for column in (doc[window], start[window], stop[window], item))):
-                best = found[d][i][-1] if i in found[d] else 0
-                similarity = self._similarity(docs.bag(a, b), i) if best < 1 else 0
-                if similarity >= self.matching.threshold and similarity > best:
+            for d, a, b, i, similarity in self._verified(docs, doc[window], start[window], stop[window], item):
+                if i not in found[d] or similarity > found[d][i][-1]:
                     found[d][i] = (self.item_ids[i], a - int(docs.starts[d]), b - a + width - 1, similarity)
         return [list(by_item.values()) for by_item in found]
 
-    def _similarity(self, window: Counter, item: int) -> float:
-        other = self.items.bag(self.items.starts[item], self.items.stops[item])
-        common = (window & other).total()
-        return common / (window.total() + other.total() - common)
+    def _verified(
+        self, docs: Shingles, doc: np.ndarray, start: np.ndarray, stop: np.ndarray, item: np.ndarray
+    ) -> Iterator[tuple]:
+        """The candidates that reach the threshold, in order, each followed by its similarity."""
+        for part in _in_parts(stop - start):
+            similarity = self.bags.similarities(docs, start[part], stop[part], item[part])
+            columns = (doc[part], start[part], stop[part], item[part], similarity)
+            yield from zip(*(column[similarity >= self.matching.threshold].tolist() for column in columns))
 
     def _possible_windows(self, docs: Shingles) -> Iterator[tuple[np.ndarray, ...]]:
         """Text, start, stop and length class of the windows with enough weight in benchmark shingles for a match."""
@@ -205,10 +250,11 @@ def with_benchmark_matches(
 ) -> DataFrame:
     """Add or replace ``benchmark_matches``: per leaked item its ``item_id``, best window in words, and ``similarity``.
 
-    ``benchmark`` has ``item_id`` and ``text``. It is broadcast in portions of about ``portion_bytes``; the first needs
-    no shuffle, and each further one costs a pass over ``docs``. Whole texts are searched, ignoring case and
-    punctuation. A null text or item, or one too short for a shingle, matches nothing. Each row is judged by its text
-    alone, so ids and repeated rows don't matter, and repeated items count once. Either table may be empty.
+    ``benchmark`` has ``item_id`` and ``text``. It is broadcast in portions of about ``portion_bytes``, or smaller ones
+    if very many short items would swell the index; the first needs no shuffle, and each further one costs a pass over
+    ``docs``. Whole texts are searched, ignoring case and punctuation. A null text or item, or one too short for a
+    shingle, matches nothing. Each row is judged by its text alone, so ids and repeated rows don't matter, and repeated
+    items count once. Either table may be empty.
     """
     rows = with_working_columns(docs, text=text_or_empty(text_col))
     return restored(_searched(rows, benchmark, matching, portion_bytes), docs, benchmark_matches=F.col("matches"))
@@ -229,7 +275,7 @@ def decontaminate(
 
 def _searched(rows: DataFrame, benchmark: DataFrame, matching: Matching, portion_bytes: int) -> DataFrame:
     use_small_batches(rows.sparkSession)
-    first, *further = (_search(rows, portion, matching) for portion in _portions(benchmark, portion_bytes))
+    first, *further = (_search(rows, portion, matching) for portion in _portions(benchmark, matching, portion_bytes))
     if not further:
         return rows.withColumn("matches", F.sort_array(first))
     rows = rows.withColumn("digest", F.sha2("text", 256))
@@ -240,10 +286,11 @@ def _searched(rows: DataFrame, benchmark: DataFrame, matching: Matching, portion
     return joined.withColumn("matches", F.sort_array(F.concat(first, F.coalesce("further", F.array()))))
 
 
-def _portions(benchmark: DataFrame, portion_bytes: int) -> Iterator[pa.Table]:
+def _portions(benchmark: DataFrame, matching: Matching, portion_bytes: int) -> Iterator[pa.Table]:
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty("text").alias("text")).distinct()
     staged = stage(items, "benchmark-items", n_bytes=F.sum(F.octet_length("text") + 8))
-    n_portions = max(1, math.ceil((staged.totals["n_bytes"] or 0) / portion_bytes))
+    n_bytes, n_entries = staged.totals["n_bytes"] or 0, staged.n_rows * len(_block_flips(matching.radius)[0])
+    n_portions = math.ceil(max(1, n_bytes / portion_bytes, n_entries / _INDEX_ENTRIES_PER_PORTION))
     for number in range(n_portions):
         yield staged.rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_portions)) == number).toArrow()
 
