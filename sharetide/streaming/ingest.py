@@ -17,6 +17,9 @@ from sharetide.sources.export import invalid_rows, tidy_panel
 from sharetide.sources.store import KeyedTable, Log
 from sharetide.streaming.job import StreamingJob, files_of_batch, writer
 
+_QUALITY = ("n_rows", "n_actors", "n_quarters", "duplicates", "null_values")
+_ADDITIVE = ("n_rows", "n_actors", "duplicates", "null_values")
+
 
 def ingest_workbooks(deliveries: DataFrame, folder: str, *, every: str | None = None) -> StreamingJob:
     """Append each sound workbook to the logs ``panel`` and ``totals`` (the main table), and the others to ``refused``.
@@ -78,32 +81,59 @@ def keep_market_summary(export: DataFrame, folder: str, *, every: str | None = N
     return StreamingJob(queries, summary)
 
 
-def _quality_counts(bitmaps: DataFrame, by: Keys) -> DataFrame:
-    rows = bitmaps.groupBy(*by).agg(
+def _actor_counts(bitmaps: DataFrame, by: Keys) -> DataFrame:
+    """What the actors of ``bitmaps`` add to the `_ADDITIVE` counts of their markets."""
+    return bitmaps.groupBy(*by).agg(
         F.sum("n_rows").alias("n_rows"),
         F.count_distinct("actor").alias("n_actors"),
         F.sum(F.col("n_rows") - F.bit_count("seen")).alias("duplicates"),
         F.sum("null_values").alias("null_values"),
     )
-    spans = bitmaps.groupBy(*by, "span").agg(F.bit_count(F.bit_or("seen")).alias("n_quarters"))
-    quarters = spans.groupBy(*by).agg(F.sum("n_quarters").alias("n_quarters"))
-    return rows.join(quarters, list(by)).select(*by, "n_rows", "n_actors", "n_quarters", "duplicates", "null_values")
+
+
+def _moved_counts(changed: DataFrame, actors: DataFrame, counts: DataFrame, by: Keys) -> DataFrame:
+    """The stored ``counts`` less what the ``changed`` actors added to them so far, plus what they add now."""
+    actor, key = [*by, "actor"], [*by, "actor", "span"]
+    before = checkpoint(attach(actors, changed.select(actor).distinct(), actor, "semi"))
+    after = attach(before, changed.select(key), key, "anti").unionByName(changed)
+    taken_back = _actor_counts(before, by).withColumns({name: -F.col(name) for name in _ADDITIVE})
+    terms = counts.select(*by, *_ADDITIVE).unionByName(taken_back).unionByName(_actor_counts(after, by))
+    return terms.groupBy(*by).agg(*[F.sum(name).alias(name) for name in _ADDITIVE])
 
 
 def keep_quality_counts(panel: DataFrame, folder: str, *, by: Keys = MARKET, every: str | None = None) -> StreamingJob:
     """Keep the table ``quality`` current: rows, actors, quarters, repeats and nulls of each market, all exact.
 
     The state is a bitmap of quarters per actor, which catches a repeat however long after the first copy it comes.
-    It is mirrored in the table ``actors``, from which the touched markets are counted again.
+    It is mirrored in the table ``actors``, and merged per market in ``calendars``. Counts move by differences, so a
+    batch reads the buckets of its own actors and not the rest of their markets.
     """
     spark = panel.sparkSession
-    actors, quality = (KeyedTable(spark, f"{folder}/{name}", bucket_by=by) for name in ("actors", "quality"))
+    calendars, quality = (KeyedTable(spark, f"{folder}/{name}", bucket_by=by) for name in ("calendars", "quality"))
+    actors = KeyedTable(spark, f"{folder}/actors", bucket_by=[*by, "actor"])
+    if actors.exists and not calendars.exists:
+        raise ValueError(f"{folder} has actors but no calendars; start the job on a new folder")
 
     def update(changed: DataFrame, batch_id: int) -> None:
         changed = checkpoint(changed)
+        touched, seen = changed.select(*by).distinct(), changed.select(*by, "span", "seen")
+
+        def stored(table: KeyedTable) -> DataFrame:
+            return attach(table.read(touched), touched, by, "semi")
+
+        if calendars.exists:
+            seen = seen.unionByName(stored(calendars))
+        calendar = checkpoint(seen.groupBy(*by, "span").agg(F.bit_or("seen").alias("seen")))
+        calendars.replace(touched, calendar, batch_id)
+
+        if actors.exists:
+            counts = _moved_counts(changed, actors.read(changed), stored(quality), by)
+        else:
+            counts = _actor_counts(changed, by)
+        counts = attach(counts, calendar.groupBy(*by).agg(F.sum(F.bit_count("seen")).alias("n_quarters")), by)
+        quality.replace(touched, counts.select(*by, *_QUALITY), batch_id)
+        # Last, because a batch that is run again must still find the bitmaps from before it.
         actors.replace(changed.select(*by, "actor", "span"), changed, batch_id)
-        touched = changed.select(*by).distinct()
-        quality.replace(touched, _quality_counts(attach(actors.read(touched), touched, by, "semi"), by), batch_id)
 
     bitmaps = writer(quarter_bitmaps(panel, by), folder, "quality", every)
     return StreamingJob([bitmaps.outputMode("update").foreachBatch(update).start()], quality)

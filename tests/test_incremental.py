@@ -16,12 +16,13 @@ from sharetide.plans.maintenance import RevisedPanel, merge_workbook_deliveries,
 from sharetide.queries import ingest as ingest_queries
 from sharetide.queries import streams
 from sharetide.queries.revisions import PANEL_UPSERT_SQL, REFRESH_MARKET_METRICS_SQL
+from sharetide.runtime import STORE_BUCKETS
 from sharetide.sources.export import invalid_rows
 from sharetide.sources.store import KeyedTable, Log
 from sharetide.sources.tables import read_export, read_panel, read_table, stream_table, table_path
 from sharetide.streaming import ingest, revisions
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.panels import QUARTERS, frame
+from tests.panels import QUARTERS, frame, settings
 from tests.spreadsheets import market_workbook
 
 
@@ -72,6 +73,38 @@ def test_quality_stream(spark, awkward_dir, tmp_path):
     assert_matches_sql(counts, streams.STREAM_QC_REPORT_SQL, awkward_dir)
 
 
+@pytest.mark.parametrize("last_written", ["quality", "actors"])
+def test_quality_counts_move_once_and_without_reading_the_whole_market(spark, tmp_path, last_written):
+    inbox = Path(table_path(tmp_path, "subscriber_panel"))
+    inbox.mkdir()
+    read, replace, n_actors_read = KeyedTable.read, KeyedTable.replace, []
+
+    def run():
+        return ingest.keep_quality_counts(stream_table(spark, tmp_path, "subscriber_panel"), f"{tmp_path}/job").result()
+
+    def counting_read(table, near=None):
+        if table.path.endswith("actors"):
+            n_actors_read.append(read(table, near).count())
+        return read(table, near)
+
+    def stopping_replace(table, *args):
+        replace(table, *args)
+        if table.path.endswith(last_written):
+            raise InterruptedError
+
+    first = [(1, f"actor {number}", "2022Q4", 5) for number in range(400)]
+    later = [(1, "actor 0", "2022Q4", None), (1, "actor 1", "1980Q1", 6), (1, "newcomer", "2022Q4", 7)]
+    pq.write_table(frame(spark, first, "subscriber_panel").toArrow(), inbox / "first.parquet")
+    with settings(spark, {STORE_BUCKETS: 16}):
+        run()
+    pq.write_table(frame(spark, later, "subscriber_panel").toArrow(), inbox / "later.parquet")
+    with patch.multiple(KeyedTable, read=counting_read, replace=stopping_replace):
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            run()
+    assert_same_rows(run(), [(1, 403, 401, 2, 1, 1)])
+    assert 0 < sum(n_actors_read) < 120
+
+
 def test_latest_figures_stream(spark, awkward_dir, tmp_path):
     figures = run_with_stops(spark, awkward_dir, "panel_updates", tmp_path, revisions.keep_latest_figures)
     assert_matches_sql(figures, streams.STREAM_LATEST_FIGURES_SQL, awkward_dir)
