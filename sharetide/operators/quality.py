@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sharetide.conventions import ANCHORS, MARKET, Anchors, DataQualityError, Keys
 from sharetide.functions.names import with_plain_name
 from sharetide.functions.quarters import quarter_index, quarter_label
-from sharetide.operators.groups import attach, markets_optional
+from sharetide.operators.groups import attach, markets_optional, measured
 from sharetide.operators.series import absent_quarters, actor_series, market_calendars
 from sharetide.runtime import checkpoint
 
@@ -101,6 +101,13 @@ def duplicate_keys(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     )
 
 
+def duplicates_from_series(panel: DataFrame, series: DataFrame, by: Keys) -> DataFrame:
+    """`duplicate_keys` that shuffles only the actors whose `actor_series` shows repeats, if they can be broadcast."""
+    actor = [*by, "actor"]
+    repeating = measured(series.where(F.col("n_rows") > F.col("n_quarters")).select(actor))
+    return duplicate_keys(panel if repeating.n_rows is None else attach(panel, repeating, actor, "semi"), by=by)
+
+
 @markets_optional
 def market_periods(panel: DataFrame, *, by: Keys = MARKET) -> DataFrame:
     """Every calendar quarter from a market's first to its last. Absent ones have no rows and no ``period_index``."""

@@ -68,7 +68,7 @@ def build_report(export: DataFrame, work_dir: str, publish_dir: str, *, analysis
             spark,
             lambda: _publish(panel, series, published, by, analysis),
             lambda: work.write("validation", validation_from_parts(invalid, series)),
-            lambda: work.write("repeated_keys", quality.duplicate_keys(panel, by=by)),
+            lambda: work.write("repeated_keys", quality.duplicates_from_series(panel, series, by)),
         )
         return published.write("summary", results.headlines)
 
@@ -86,12 +86,12 @@ def analyze_workbooks(
     with publishing(spark, publish_dir) as published, publishing(spark, work_dir) as work:
         verdicts = work.write("validation", workbooks.validate_workbooks(sheets))
         panel = work.write("panel", workbooks.workbook_panels(sheets, workbooks.refused_workbooks(verdicts)))
-        series, _ = run_together(
+        series = checkpoint(actor_series(panel, by=by, anchors=analysis.anchors))
+        refused, _ = run_together(
             spark,
-            lambda: checkpoint(actor_series(panel, by=by, anchors=analysis.anchors)),
-            lambda: work.write("repeated_keys", quality.duplicate_keys(panel, by=by)),
+            lambda: published.write("refused", workbooks.refused_workbooks(_statuses(verdicts, series, analysis))),
+            lambda: work.write("repeated_keys", quality.duplicates_from_series(panel, series, by)),
         )
-        refused = published.write("refused", workbooks.refused_workbooks(_statuses(verdicts, series, analysis)))
         panel, series = (attach(rows, refused.select(*by), by, "anti") for rows in (panel, series))
         headlines = _publish(panel, checkpoint(series), published, by, analysis).headlines
 
