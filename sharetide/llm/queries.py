@@ -34,10 +34,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def encoded_digests(docs: DataFrame, *, sort_by_id: bool = True, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write ``docs`` as token records to the shared folder, and describe each record as it is read back."""
+def encoded_digests(
+    docs: DataFrame, *, sort_by_id: bool = True, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write ``docs`` as token records, by default to the shared folder, and describe each one as it is read back."""
     spark = docs.sparkSession
-    folder = scratch_folder(spark, "token-records")
+    folder = out_dir or scratch_folder(spark, "token-records")
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_token_records(docs, folder, tokenizer, end_id=END_OF_DOCUMENT, sort_by_id=sort_by_id)
     return read_token_records(spark, folder, packed=True).select(
