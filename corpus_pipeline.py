@@ -12,6 +12,7 @@ from sharetide.llm.decontamination import decontaminate
 from sharetide.llm.jaccard_join import drop_near_duplicates
 from sharetide.llm.mixing import mix_sources
 from sharetide.llm.queries import SOURCE_WEIGHTS, encoded_digests, read_table, toxicity_model
+from sharetide.llm.shards import new_folder
 from sharetide.llm.staging import stage
 from sharetide.llm.toxicity import drop_toxic
 
@@ -36,12 +37,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, SOURCE_WEIGHTS, annotate=False)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write a token record per row, and return each one's place, size and checksum and the ``folder`` of them all.
 
     Rows are written as they come: sorting by id would undo the shuffle and put a document's copies side by side.
     """
-    return encoded_digests(docs, sort_by_id=False)
+    return encoded_digests(docs, sort_by_id=False, out_dir=out_dir)
 
 
 STAGES = [
@@ -53,11 +54,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read by the next stage."""
+def run(spark: SparkSession, sf_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read by the next stage.
+
+    The token records go to ``out_dir``, or without one to the shared folder. If it exists, no stage is started.
+    """
+    out_dir = out_dir and new_folder(spark, out_dir)
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, apply in STAGES:
-        written = stage(apply(spark, docs, sf_dir), f"pipeline-{name}")
+        options = {"out_dir": out_dir} if apply is encode else {}
+        written = stage(apply(spark, docs, sf_dir, **options), f"pipeline-{name}")
         if previous is not None:
             previous.discard()
         docs, previous = written.rows, written
