@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from sharetide.llm.staging import stage
 from sharetide.llm.token_records import read_token_records
+from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tests.llm.test_token_records import expected_ids
 from tests.llm.test_toxicity import corpus
@@ -46,5 +49,15 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     assert sum(one.doc_id == other.doc_id for one, other in zip(records, records[1:])) < 10
 
 
+def test_records_go_to_the_named_folder_which_is_never_overwritten(spark, tmp_path):
+    data_dir = write_tables(spark, tmp_path, [(n, prose(n, 20), "web") for n in range(20)], [], [])
+    out_dir = f"{tmp_path}/tokens"
+    described = corpus_pipeline.run(spark, data_dir, out_dir=out_dir).select("doc_id", "start")
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, data_dir, out_dir=out_dir)
+    assert not described.isEmpty()
+    assert_same_rows(read_token_records(spark, out_dir).select("doc_id", "start"), described)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).isEmpty()
