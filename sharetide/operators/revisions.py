@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from sharetide.conventions import MARKET, Keys
 from sharetide.functions.arithmetic import or_zero
-from sharetide.operators.groups import attach_salted
+from sharetide.operators.groups import attach_salted, measured
+from sharetide.operators.sieve import without_keys
 
 VERSION = ("published_at", "update_id", "withdrawn", "subscribers")
 
@@ -51,8 +52,9 @@ def apply_updates(panel: DataFrame, updates: DataFrame, *, by: Keys = MARKET) ->
     Other rows stay as they are, with a null ``update_id``.
     """
     key = [*by, "actor", "quarter"]
-    untouched = attach_salted(panel, updates.select(*key).distinct(), key, "anti")
-    replacements = winning_updates(updates, by=by).where(~F.col("withdrawn")).select(*key, "subscribers", "update_id")
+    winners = measured(winning_updates(updates, by=by).drop("published_at"))
+    untouched = without_keys(panel, winners, key)
+    replacements = winners.rows.where(~F.col("withdrawn")).select(*key, "subscribers", "update_id")
     return untouched.unionByName(replacements, allowMissingColumns=True)
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetide.conventions import MARKET, WORKBOOK_MARKET, Keys
-from sharetide.operators.groups import attach, attach_salted, measured
+from sharetide.operators.groups import attach, measured
 from sharetide.operators.revisions import apply_updates, winning_updates
+from sharetide.operators.sieve import only_keys
 from sharetide.operators.structure import market_metrics
 from sharetide.runtime import checkpoint, run_together
 from sharetide.sources import workbooks
@@ -40,10 +41,11 @@ class RevisedPanel:
         """Record ``updates``. Returns the values of the scope that they touch, and all current rows within those."""
         touched = measured(self._updates.append(winning_updates(updates), batch_id).select(*self._scope).distinct())
         base, recorded = run_together(
-            updates.sparkSession, lambda: self._base.read(touched.rows), lambda: self._updates.read(touched.rows)
+            updates.sparkSession,
+            lambda: only_keys(self._base.read(touched.rows), touched, self._scope),
+            lambda: only_keys(self._updates.read(touched.rows), touched, self._scope),
         )
-        base = attach_salted(base, touched, self._scope, "semi")
-        return touched.rows, apply_updates(base, attach(recorded, touched, self._scope, "semi"))
+        return touched.rows, apply_updates(base, recorded)
 
 
 def _update_log(spark: SparkSession, folder: str, bucket_by: Keys) -> Log:
@@ -78,8 +80,7 @@ def refresh_market_metrics(panel: DataFrame, updates: DataFrame, folder: str) ->
             metrics.overwrite(market_metrics(panel).withColumn("refreshed", F.lit(False)))
 
     def revise_markets() -> tuple[DataFrame, DataFrame]:
-        markets, revised = RevisedPanel(panel, folder, MARKET).revise(updates)
-        return markets, checkpoint(revised.select(*MARKET, "quarter", "subscribers"))
+        return RevisedPanel(panel, folder, MARKET).revise(updates)
 
     _, (touched, rows) = run_together(panel.sparkSession, start_table, revise_markets)
     metrics.replace(touched, market_metrics(rows).withColumn("refreshed", F.lit(True)))
