@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sharetide.operators.groups import gathered
 from sharetide.operators.quality import duplicate_keys
+from sharetide.operators.reshape import panel_pivot
 from sharetide.runtime import ROWS_PER_TASK
 from tests.compare import assert_same_rows
 from tests.panels import settings
@@ -28,3 +29,7 @@ def test_a_key_with_many_copies_is_gathered_by_several_tasks(spark):
 
 def test_repeated_keys_are_found_in_bounded_tasks(spark):
     assert_flat_memory(spark, duplicate_keys)
+
+
+def test_a_panel_is_pivoted_in_bounded_tasks(spark, tmp_path):
+    assert_flat_memory(spark, lambda panel: panel_pivot(panel, ["2021Q1", "2021Q2"], quarantine_dir=tmp_path))
