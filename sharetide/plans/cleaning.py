@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharetide.conventions import MARKET, Keys
-from sharetide.operators.groups import attach_salted, measured
+from sharetide.operators.groups import attach_salted, gathered, measured
 from sharetide.operators.quality import actor_name_variants
 from sharetide.runtime import run_together
 from sharetide.sources.store import publishing
@@ -27,7 +27,8 @@ def clean_panel(panel: DataFrame, out_dir: str, quarantine_dir: str, *, by: Keys
 
     agree = (F.count("subscribers") == F.count("*")) & (F.min("subscribers") == F.max("subscribers"))
     status = F.when(F.count("subscribers") == 0, "missing").when(agree, "ok").otherwise("conflicting")
-    verdicts = respelled.groupBy(*key).agg(
+    by_key = gathered(respelled, key, sized_by=panel.withColumnRenamed("actor", "usual_actor"))
+    verdicts = by_key.groupBy(*key).agg(
         F.when(agree, F.max("subscribers")).alias("subscribers"),
         status.alias("status"),
         F.count("*").alias("source_rows"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from sharetide import clean_panel
 from sharetide.operators.groups import gathered
 from sharetide.operators.quality import duplicate_keys
 from sharetide.operators.reshape import panel_pivot
@@ -33,3 +34,7 @@ def test_repeated_keys_are_found_in_bounded_tasks(spark):
 
 def test_a_panel_is_pivoted_in_bounded_tasks(spark, tmp_path):
     assert_flat_memory(spark, lambda panel: panel_pivot(panel, ["2021Q1", "2021Q2"], quarantine_dir=tmp_path))
+
+
+def test_a_panel_is_cleaned_in_bounded_tasks(spark, tmp_path):
+    assert_flat_memory(spark, lambda panel: clean_panel(panel, tmp_path / "clean", tmp_path / "quarantine"))
