@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sharetide.conventions import MARKET, Keys
 from sharetide.functions.arithmetic import growth
 from sharetide.functions.quarters import QUARTERS_PER_YEAR, calendar_lag
-from sharetide.operators.groups import attach, attach_salted
+from sharetide.operators.groups import attach, attach_salted, gathered
 from sharetide.operators.series import per_quarter_seen, quarter_bitmaps
 from sharetide.operators.structure import concentration_with_totals
 from sharetide.operators.trend import period_totals
@@ -73,18 +73,18 @@ def country_concentration(panel: DataFrame, markets: DataFrame) -> DataFrame:
 
 def actor_footprint(panel: DataFrame) -> DataFrame:
     """Per actor and quarter: the markets it serves, those it leads (ties lead together) and its worldwide share."""
-    figures = panel.where(F.isnotnull("subscribers"))
     period = [*MARKET, "quarter"]
+    figures = panel.where(F.isnotnull("subscribers")).select(*period, "actor", "subscribers")
     highest = figures.groupBy(*period).agg(F.max("subscribers").alias("highest"))
-    presence = figures.groupBy(*period, "actor").agg(
-        F.sum("subscribers").alias("total"), F.max("subscribers").alias("best")
-    )
+    marked = attach_salted(figures, highest, period).withColumn("leads", F.col("subscribers") == F.col("highest"))
     reach = (
-        attach(presence, highest, period)
+        gathered(marked, ["actor", "quarter"], sized_by=figures)
+        .groupBy(*period, "actor")
+        .agg(F.sum("subscribers").alias("total"), F.bool_or("leads").alias("leads"))
         .groupBy("actor", "quarter")
         .agg(
             F.count("*").alias("n_markets"),
-            F.count_if(F.col("best") == F.col("highest")).alias("markets_led"),
+            F.count_if("leads").alias("markets_led"),
             F.sum("total").alias("total_subscribers"),
         )
     )

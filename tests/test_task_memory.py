@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from sharetide import clean_panel
+from sharetide.operators.geography import actor_footprint
 from sharetide.operators.groups import gathered
 from sharetide.operators.quality import duplicate_keys
 from sharetide.operators.reshape import panel_pivot
@@ -38,3 +39,7 @@ def test_a_panel_is_pivoted_in_bounded_tasks(spark, tmp_path):
 
 def test_a_panel_is_cleaned_in_bounded_tasks(spark, tmp_path):
     assert_flat_memory(spark, lambda panel: clean_panel(panel, tmp_path / "clean", tmp_path / "quarantine"))
+
+
+def test_footprints_are_summed_in_bounded_tasks(spark):
+    assert_flat_memory(spark, actor_footprint)
