@@ -18,7 +18,6 @@ from sharetide.operators.reshape import period_slice
 from sharetide.operators.revisions import VERSION, latest_figures
 from sharetide.operators.structure import concentration, highly_concentrated
 from sharetide.plans.maintenance import RevisedPanel
-from sharetide.runtime import checkpoint
 from sharetide.sources.store import KeyedTable, Log
 from sharetide.streaming.job import StreamingJob, writer
 
@@ -59,8 +58,7 @@ def keep_concentration(panel: DataFrame, updates: DataFrame, folder: str, *, eve
     """Keep the table ``concentration`` current for every market and quarter of ``panel`` that gets an update."""
 
     def derive(rows: DataFrame) -> DataFrame:
-        figures = checkpoint(rows.select(*MARKET, "quarter", "subscribers"))
-        return concentration(figures).withColumn("highly_concentrated", highly_concentrated())
+        return concentration(rows).withColumn("highly_concentrated", highly_concentrated())
 
     table = KeyedTable(panel.sparkSession, f"{folder}/concentration", bucket_by=MARKET)
     return _keep_derived(table, derive, [*MARKET, "quarter"], panel, updates, folder, every)

@@ -9,6 +9,7 @@ from sharetide.operators.groups import attach, measured
 from sharetide.operators.sieve import only_keys, without_keys
 from sharetide.plans.maintenance import refresh_market_metrics
 from sharetide.runtime import BROADCAST_ROWS
+from sharetide.streaming.revisions import keep_concentration
 from tests.compare import assert_same_rows
 from tests.panels import settings
 from tests.usage import long_panel, usage_of
@@ -36,3 +37,12 @@ def test_a_refresh_shuffles_the_panel_only_to_store_it(spark, tmp_path):
     with settings(spark, FEW_BROADCASTS):
         used = usage_of(spark, lambda: refresh_market_metrics(panel, restatements(panel), tmp_path))
     assert N_ROWS <= used.shuffled_rows < 1.3 * N_ROWS
+
+
+def test_streamed_concentration_shuffles_the_panel_only_to_store_it(spark, tmp_path):
+    panel, feed = long_panel(spark, N_ROWS), str(tmp_path / "feed")
+    restatements(panel).write.parquet(feed)
+    updates = spark.readStream.schema(restatements(panel).schema).parquet(feed)
+    with settings(spark, FEW_BROADCASTS):
+        used = usage_of(spark, lambda: keep_concentration(panel, updates, tmp_path / "job").result())
+    assert N_ROWS <= used.shuffled_rows < 1.3 * N_ROWS
