stream_qc_report: deal each batch out to its buckets once

Symptom: The quality stream wrote tasks x buckets small files per table and batch, so its CPU grew with the square of the shuffle partitions.
Evidence: A stream with state runs without adaptive execution, so its writes were not rebalanced; on 6.0M rows writing and rereading those files took 7.7 of 24.7 JVM CPU s, and shuffling the actors only to count them 3.0 s.
Fix: Shuffle the changed bitmaps once, by bucket, and use that both to write a file per task and to count each actor once; counts and calendar come from one grouping, without a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3419 -> 620 s, shuffle 0.70 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.38 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5077 -> 1466 s, shuffle 4.09 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.30 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 3483 -> 626 s, shuffle 0.93 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.41 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -9,6 +9,7 @@ One job at a time may write to a path.
 from __future__ import annotations
 
 import json
+import math
 import re
 import time
 import uuid
@@ -24,7 +25,9 @@ from pyspark.sql.types import StructType
 
 from sharetide.conventions import Keys
 from sharetide.operators.groups import attach
-from sharetide.runtime import run_together, store_buckets
+from sharetide.runtime import run_together, store_buckets, task_count
+
+PARTITION = "_partition"
 
 _FULL, _CHANGE = "full", "change"
 _MOST_CHANGES = 16
@@ -110,6 +113,17 @@ class _Table(_Versions):
         columns = [F.col(name).cast("string") for name in self._layout["by"]]
         return F.pmod(F.xxhash64(F.lit(0), *columns), F.lit(self._layout["n_buckets"])).alias("_bucket")
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in partitions that each lie within one bucket, with the number of their `PARTITION`.
+
+        This is for the batches of a stream with state. They run without adaptive execution, so a write is not
+        rebalanced, and every task would put a file into every bucket. If buckets are few, several tasks share each.
+        """
+        n_buckets = self._layout["n_buckets"]
+        shares = math.ceil(task_count(self.spark) / n_buckets)
+        number = self._bucket() * shares + F.pmod(F.hash(F.lit(0), *self._layout["by"]), F.lit(shares))
+        return rows.withColumn(PARTITION, number.cast("int")).repartitionById(n_buckets * shares, PARTITION)
+
     def _buckets(self, near: DataFrame | None) -> set[int]:
         if near is None or self._layout["n_buckets"] == 1:
             return set(range(self._layout["n_buckets"]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sharetide.conventions import EXPORT_MARKET, MARKET, WORKBOOK_MARKET, Keys
@@ -14,7 +14,7 @@ from sharetide.operators.trend import period_totals, with_growth
 from sharetide.runtime import checkpoint, run_together
 from sharetide.sources import workbooks
 from sharetide.sources.export import invalid_rows, tidy_panel
-from sharetide.sources.store import KeyedTable, Log
+from sharetide.sources.store import PARTITION, KeyedTable, Log
 from sharetide.streaming.job import StreamingJob, files_of_batch, writer
 
 _QUALITY = ("n_rows", "n_actors", "n_quarters", "duplicates", "null_values")
@@ -81,24 +81,33 @@ def keep_market_summary(export: DataFrame, folder: str, *, every: str | None = N
     return StreamingJob(queries, summary)
 
 
+def _with_first_span(bitmaps: DataFrame, by: Keys) -> DataFrame:
+    """Among arranged ``bitmaps``, mark one of each named actor as ``is_first``. That takes no further shuffle."""
+    is_first = F.row_number().over(Window.partitionBy(*by, "actor", PARTITION).orderBy("span")) == 1
+    return bitmaps.withColumn("is_first", is_first & F.isnotnull("actor")).drop(PARTITION)
+
+
 def _actor_counts(bitmaps: DataFrame, by: Keys) -> DataFrame:
-    """What the actors of ``bitmaps`` add to the `_ADDITIVE` counts of their markets."""
-    return bitmaps.groupBy(*by).agg(
+    """What ``bitmaps`` add to their markets' `_ADDITIVE` counts and calendars. Each ``is_first`` is an actor."""
+    return bitmaps.groupBy(*by, "span").agg(
         F.sum("n_rows").alias("n_rows"),
-        F.count_distinct("actor").alias("n_actors"),
+        F.count_if("is_first").alias("n_actors"),
         F.sum(F.col("n_rows") - F.bit_count("seen")).alias("duplicates"),
         F.sum("null_values").alias("null_values"),
+        F.bit_or("seen").alias("seen"),
     )
 
 
-def _moved_counts(changed: DataFrame, actors: DataFrame, counts: DataFrame, by: Keys) -> DataFrame:
-    """The stored ``counts`` less what the ``changed`` actors added to them so far, plus what they add now."""
-    actor, key = [*by, "actor"], [*by, "actor", "span"]
+def _moved_counts(changed: DataFrame, added: DataFrame, actors: DataFrame, counts: DataFrame, by: Keys) -> DataFrame:
+    """Terms that sum to the stored ``counts``, less what ``changed`` stood for so far, plus what it has ``added``."""
+    actor, key, columns = [*by, "actor"], [*by, "actor", "span"], [*by, *_ADDITIVE]
     before = checkpoint(attach(actors, changed.select(actor).distinct(), actor, "semi"))
-    after = attach(before, changed.select(key), key, "anti").unionByName(changed)
-    taken_back = _actor_counts(before, by).withColumns({name: -F.col(name) for name in _ADDITIVE})
-    terms = counts.select(*by, *_ADDITIVE).unionByName(taken_back).unionByName(_actor_counts(after, by))
-    return terms.groupBy(*by).agg(*[F.sum(name).alias(name) for name in _ADDITIVE])
+    replaced = attach(before, changed.select(key), key, "semi").withColumn("is_first", F.lit(False))
+    # An actor has been counted even if only another of its spans was there before.
+    known = before.groupBy(*by).agg(F.count_distinct("actor").alias("n_actors"))
+    so_far = _actor_counts(replaced, by).unionByName(known, allowMissingColumns=True)
+    taken_back = so_far.withColumns({name: -F.col(name) for name in _ADDITIVE})
+    return counts.select(columns).unionByName(taken_back.select(columns)).unionByName(added.select(columns))
 
 
 def keep_quality_counts(panel: DataFrame, folder: str, *, by: Keys = MARKET, every: str | None = None) -> StreamingJob:
@@ -115,23 +124,28 @@ def keep_quality_counts(panel: DataFrame, folder: str, *, by: Keys = MARKET, eve
         raise ValueError(f"{folder} has actors but no calendars; start the job on a new folder")
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        changed = checkpoint(changed)
-        touched, seen = changed.select(*by).distinct(), changed.select(*by, "span", "seen")
+        # One shuffle both deals the bitmaps out to their buckets and brings those of an actor together.
+        marked = checkpoint(_with_first_span(actors.arranged(changed), by))
+        changed = marked.drop("is_first")
+        terms = checkpoint(calendars.arranged(_actor_counts(marked, by)))
+        # Grouping by the partition too leaves arranged rows where they are.
+        market = [*by, PARTITION]
+        touched, calendar = terms.select(market).distinct().drop(PARTITION), terms.select(*by, "span", "seen")
 
         def stored(table: KeyedTable) -> DataFrame:
             return attach(table.read(touched), touched, by, "semi")
 
         if calendars.exists:
-            seen = seen.unionByName(stored(calendars))
-        calendar = checkpoint(seen.groupBy(*by, "span").agg(F.bit_or("seen").alias("seen")))
+            seen = calendars.arranged(calendar.unionByName(stored(calendars)))
+            calendar = checkpoint(seen.groupBy(*market, "span").agg(F.bit_or("seen").alias("seen")).drop(PARTITION))
         calendars.replace(touched, calendar, batch_id)
 
         if actors.exists:
-            counts = _moved_counts(changed, actors.read(changed), stored(quality), by)
-        else:
-            counts = _actor_counts(changed, by)
-        counts = attach(counts, calendar.groupBy(*by).agg(F.sum(F.bit_count("seen")).alias("n_quarters")), by)
-        quality.replace(touched, counts.select(*by, *_QUALITY), batch_id)
+            moved = _moved_counts(changed, terms, actors.read(changed), stored(quality), by)
+            terms = quality.arranged(moved.unionByName(calendar, allowMissingColumns=True))
+        terms = terms.withColumn("n_quarters", F.bit_count("seen"))
+        counts = terms.groupBy(market).agg(*[F.sum(name).alias(name) for name in _QUALITY])
+        quality.replace(touched, counts.drop(PARTITION), batch_id)
         # Last, because a batch that is run again must still find the bitmaps from before it.
         actors.replace(changed.select(*by, "actor", "span"), changed, batch_id)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -105,6 +106,38 @@ def test_quality_counts_move_once_and_without_reading_the_whole_market(spark, tm
     assert 0 < sum(n_actors_read) < 120
 
 
+def quality_after(spark, folder: Path, rows: list[tuple]):
+    """Deliver made-up panel ``rows`` as one more file, and run the quality stream on it."""
+    inbox = Path(table_path(folder, "subscriber_panel"))
+    inbox.mkdir(exist_ok=True)
+    pq.write_table(frame(spark, rows, "subscriber_panel").toArrow(), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    return ingest.keep_quality_counts(stream_table(spark, folder, "subscriber_panel"), f"{folder}/job").result()
+
+
+@pytest.mark.parametrize(("n_buckets", "tasks_per_bucket"), [(4, 1), (2, 2)])
+def test_each_task_of_a_quality_batch_writes_to_one_bucket(spark, tmp_path, n_buckets, tasks_per_bucket):
+    with settings(spark, {STORE_BUCKETS: n_buckets}):
+        for quarter in QUARTERS[:2]:
+            counts = quality_after(spark, tmp_path, [(n % 100, f"actor {n}", quarter, 5) for n in range(300)])
+    assert_same_rows(counts, [(market, 6, 3, 2, 0, 0) for market in range(100)])
+    for table in ("actors", "calendars", "quality"):
+        files = Counter(file.parent for file in tmp_path.glob(f"job/{table}/*/*/_bucket=*/*.parquet"))
+        assert max(files.values()) == tasks_per_bucket
+
+
+def test_quality_counts_of_null_keys_distant_quarters_and_empty_batches(spark, tmp_path):
+    assert quality_after(spark, tmp_path, []).isEmpty()
+    first = [(1, "A", "2022Q4", 1), (1, "A", "1980Q1", 2), (1, "B", "2022Q4", 3), (1, None, "2022Q4", None)]
+    first += [(None, "A", "2022Q4", 4), (None, "A", "2022Q4", 4), (2, "A", None, 5)]
+    expected = [(1, 4, 2, 2, 0, 1), (None, 2, 1, 1, 1, 0), (2, 1, 1, None, None, 0)]
+    assert_same_rows(quality_after(spark, tmp_path, first), expected)
+
+    later = [(1, "A", "2022Q4", None), (1, "B", "1960Q1", 6), (1, "", "1960Q1", 7), (1, "", "2022Q4", 8)]
+    later += [(1, None, "2022Q4", 9), (None, "B", "2022Q3", 1), (2, "A", "2022Q4", 2)]
+    expected = [(1, 9, 3, 3, 2, 2), (None, 3, 2, 2, 1, 0), (2, 2, 1, 1, 0, 0)]
+    assert_same_rows(quality_after(spark, tmp_path, later), expected)
+
+
 def test_latest_figures_stream(spark, awkward_dir, tmp_path):
     figures = run_with_stops(spark, awkward_dir, "panel_updates", tmp_path, revisions.keep_latest_figures)
     assert_matches_sql(figures, streams.STREAM_LATEST_FIGURES_SQL, awkward_dir)
