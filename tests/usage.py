@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class Usage(NamedTuple):
-    """The rows written to all shuffles, and the highest memory of a stage in bytes per task."""
+    """The rows written to all shuffles, the highest memory of a stage in bytes per task, and the rows of all scans."""
 
     shuffled_rows: int
     task_memory: float
+    rows_read: int
 
 
 def usage_of(spark: SparkSession, job: Callable[[], DataFrame]) -> Usage:
@@ -30,6 +31,7 @@ def usage_of(spark: SparkSession, job: Callable[[], DataFrame]) -> Usage:
     return Usage(
         sum(stage.shuffleWriteRecords() for stage in stages),
         max(stage.peakExecutionMemory() / max(stage.numTasks(), 1) for stage in stages),
+        sum(stage.inputRecords() for stage in stages),
     )
 
 
