@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sharetide.operators.documents import document_entries
-from sharetide.plans.documents import fetch_documents, publish_metrics_documents
+from sharetide.conventions import MARKET
+from sharetide.operators.documents import document_entries, document_values
+from sharetide.plans.documents import fetch_documents, publish_metrics_documents, write_documents
 from sharetide.runtime import ROWS_PER_TASK
-from sharetide.sources.store import current_run
+from sharetide.sources.store import current_run, publishing
 from tests.compare import assert_same_rows
 from tests.panels import frame, settings
 from tests.usage import long_panel, usage_of
@@ -46,6 +47,21 @@ def test_entries_are_read_once_and_once_more_for_large_markets(spark, uneven_pan
         assert usage_of(spark, write).rows_read < 3 * N_ROWS + (passes + 0.5) * N_ENTRIES
 
 
+def test_values_are_read_without_shuffling_the_entries_again(spark, uneven_panel, tmp_path):
+    values = publish_metrics_documents(uneven_panel, frame(spark, [], "segment_labels"), tmp_path)
+    assert usage_of(spark, lambda: values).shuffled_rows == 0
+
+
+def test_odd_rows_give_the_same_documents_and_values_as_from_stored_entries(spark, odd_tables, tmp_path):
+    with patch("sharetide.plans.documents.write_documents", wraps=write_documents) as write:
+        values = publish_metrics_documents(*odd_tables, tmp_path / "direct")
+    with publishing(spark, tmp_path / "stored") as run:
+        entries = write_documents(write.call_args.args[0], run, MARKET)
+    assert_same_rows(values, document_values(entries))
+    assert_same_rows(current_run(spark, tmp_path / "direct").read("documents"), run.read("documents"))
+    assert entries.count() <= write.call_args.kwargs["n_entries"]
+
+
 def test_odd_rows_are_stored_and_fetched_with_one_join_to_the_labels(spark, odd_tables, tmp_path, capsys):
     panel, labels = odd_tables
     with patch("sharetide.plans.documents.document_entries", wraps=document_entries) as made:
