@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from sharetide.conventions import MARKET
 from sharetide.operators.documents import document_entries, document_values
 from sharetide.plans.documents import fetch_documents, publish_metrics_documents, write_documents
+from sharetide.queries.reports import fetch_metrics_documents
 from sharetide.runtime import ROWS_PER_TASK
 from sharetide.sources.store import current_run, publishing
+from sharetide.sources.tables import table_path
 from tests.compare import assert_same_rows
 from tests.panels import frame, settings
 from tests.usage import long_panel, usage_of
@@ -52,9 +54,20 @@ def test_values_are_read_without_shuffling_the_entries_again(spark, uneven_panel
     assert usage_of(spark, lambda: values).shuffled_rows == 0
 
 
-def test_odd_rows_give_the_same_documents_and_values_as_from_stored_entries(spark, odd_tables, tmp_path):
+def test_storing_and_fetching_documents_makes_no_copy_of_the_entries(spark, uneven_panel, tmp_path):
+    uneven_panel.write.parquet(table_path(tmp_path, "subscriber_panel"))
+    for name in ("segment_labels", "markets"):
+        frame(spark, [], name).write.parquet(table_path(tmp_path, name))
+    spark.catalog.clearCache()
+    usage = usage_of(spark, lambda: fetch_metrics_documents(spark, tmp_path))
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    assert usage.rows_read < 4 * N_ROWS + N_ENTRIES / 2
+
+
+@pytest.mark.parametrize("keep", [True, False])
+def test_odd_rows_give_the_same_documents_and_values_as_from_stored_entries(spark, odd_tables, tmp_path, keep):
     with patch("sharetide.plans.documents.write_documents", wraps=write_documents) as write:
-        values = publish_metrics_documents(*odd_tables, tmp_path / "direct")
+        values = publish_metrics_documents(*odd_tables, tmp_path / "direct", keep_entries=keep)
     with publishing(spark, tmp_path / "stored") as run:
         entries = write_documents(write.call_args.args[0], run, MARKET)
     assert_same_rows(values, document_values(entries))
